@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-           "nullValue": "", "lineSep": "\n"}
+           "nullValue": "", "lineSep": "\n",
+           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> str:

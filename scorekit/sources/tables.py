@@ -44,7 +44,7 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
 def ensure_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """Create an empty typed table when absent; return the table."""
     path = table_path(root, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -56,7 +56,7 @@ def _fs(spark: SparkSession, path: str):
     return fs, hadoop_path, jvm
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
 
