@@ -32,4 +32,5 @@ def derive_key(c: Column | str, modulus: int, prefix: str = "S", width: int = 3)
 
     With modulus 40, prefix ``S`` and width 3, ``O1000001`` gives ``S002``.
     """
-    return F.format_string(f"{prefix}%0{width}d", key_mod(c, modulus) + F.lit(1))
+    n = key_mod(c, modulus) + F.lit(1)
+    return F.when(n.isNotNull(), F.format_string(f"{prefix}%0{width}d", n))

@@ -65,7 +65,8 @@ def _not_yet_in(target: str, batch: DataFrame, key: str, target_key: str | None
 
 
 def land_files_once(spark: SparkSession, source_dir: str, target: str, schema: StructType | str,
-                    glob: str = "*", fmt: str = "parquet", max_files: int | None = None) -> None:
+                    glob: str = "*", fmt: str = "parquet", max_files: int | None = None,
+                    checkpoint: str | None = None) -> None:
     """Append each raw drop file to a bronze table exactly once.
 
     Files are identified by their ``source_file``; repeats inside a file are
@@ -76,7 +77,7 @@ def land_files_once(spark: SparkSession, source_dir: str, target: str, schema: S
         bronze_ops.to_bronze(fresh).write.mode("append").parquet(target)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
-    run_until_caught_up(stream, write_batch, progress_dir(target))
+    run_until_caught_up(stream, write_batch, checkpoint or progress_dir(target))
 
 
 def load_serving_once(spark: SparkSession, source_dir: str, target: str,
