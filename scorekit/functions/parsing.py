@@ -9,7 +9,9 @@ raises.  All of it stays inside Spark's generated code: no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO date-time: date, space or T, hh:mm, optional :ss and fraction, optional
@@ -19,6 +21,8 @@ ISO_DATETIME = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-
 WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
 # Decimal text: optional minus, digits, optional point and digits.
 DECIMAL_TEXT = r"^\s*-?\d+(\.\d+)?\s*$"
+# Characters trimmed around a value (what ``\s`` matches).
+WHITESPACE = " \t\n\r\f\u000b"
 # Calendar date YYYY-MM-DD, nothing else.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -30,18 +34,53 @@ def _col(c: Column | str) -> Column:
 def parse_utc_timestamp(c: Column | str) -> Column:
     """ISO date-time text -> timestamp instant; text without a zone is UTC.
 
-    The text is rebuilt as ``yyyy-MM-ddTHH:mm:ss[.f]+hh:mm`` with an explicit
-    offset, so the cast never consults the session time zone.
+    One regular-expression match validates the text; the few accepted forms
+    Spark's cast does not read as UTC (no seconds before a zone, ``Z``, no
+    zone at all) are completed with plain string functions, so the cast
+    always sees an explicit offset and never consults the session time zone.
     """
     s = _col(c)
-
-    def g(group: int) -> Column:
-        return F.regexp_extract(s, ISO_DATETIME, group)
-
-    seconds = F.when(g(3) == "", F.lit(":00")).otherwise(g(3))
-    offset = F.when((g(5) == "") | (g(5) == "Z"), F.lit("+00:00")).otherwise(g(5))
-    canonical = F.concat(g(1), F.lit("T"), g(2), seconds, offset)
-    return F.when(s.rlike(ISO_DATETIME), canonical.try_cast("timestamp"))
+    t = F.btrim(s, F.lit(WHITESPACE))
+    no_seconds = (F.length(t) == 16) | F.substring(t, 17, 1).isin("Z", "+", "-")
+    full = F.when(no_seconds, F.concat(F.substring(t, 1, 16), F.lit(":00"),
+                                       F.substring(t, 17, 16))).otherwise(t)
+    has_offset = F.substring(full, -6, 1).isin("+", "-")
+    zoned = (F.when(F.endswith(full, F.lit("Z")),
+                    F.concat(F.substring(full, 1, F.length(full) - 1), F.lit("+00:00")))
+             .when(has_offset, full)
+             .otherwise(F.concat(full, F.lit("+00:00"))))
+    return F.when(s.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+
+
+def with_utc_timestamps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace text columns ``cols`` of ``df`` with parsed UTC timestamps.
+
+    Same result as :func:`parse_utc_timestamp` per column, computed in three
+    projections (trim and validate; complete the seconds; add the zone and
+    cast) so each intermediate text is computed once per row rather than once
+    per branch that reads it.
+    """
+    tmp = {c: (f"__t_{i}", f"__ok_{i}", f"__f_{i}") for i, c in enumerate(cols)}
+    staged = df.select("*", *[F.btrim(F.col(c), F.lit(WHITESPACE)).alias(tmp[c][0]) for c in cols],
+                       *[F.col(c).rlike(ISO_DATETIME).alias(tmp[c][1]) for c in cols])
+
+    def full(c: str) -> Column:
+        t = F.col(tmp[c][0])
+        no_seconds = (F.length(t) == 16) | F.substring(t, 17, 1).isin("Z", "+", "-")
+        return F.when(no_seconds, F.concat(F.substring(t, 1, 16), F.lit(":00"),
+                                           F.substring(t, 17, 16))).otherwise(t)
+
+    staged = staged.select("*", *[full(c).alias(tmp[c][2]) for c in cols])
+
+    def zoned(c: str) -> Column:
+        f = F.col(tmp[c][2])
+        text = (F.when(F.endswith(f, F.lit("Z")),
+                       F.concat(F.substring(f, 1, F.length(f) - 1), F.lit("+00:00")))
+                .when(F.substring(f, -6, 1).isin("+", "-"), f)
+                .otherwise(F.concat(f, F.lit("+00:00"))))
+        return F.when(F.col(tmp[c][1]), text.try_cast("timestamp"))
+
+    return staged.select(*[zoned(c).alias(c) if c in tmp else F.col(c) for c in df.columns])
 
 
 def parse_whole_number(c: Column | str, dtype: str = "int") -> Column:

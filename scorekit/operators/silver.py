@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekit.functions.parsing import (parse_decimal_text, parse_utc_timestamp,
-                                        parse_whole_number)
+from scorekit.functions.parsing import (parse_decimal_text, parse_whole_number,
+                                        with_utc_timestamps)
 
 REJECT_REASON = "seller_id not in master (orphan)"
 PROVENANCE = ("_source_file", "_landed_at", "_ingested_at", "_row_hash")
@@ -74,11 +74,11 @@ def latest_bronze_orders(bronze_orders: DataFrame) -> DataFrame:
 
 def type_orders(bronze_orders: DataFrame) -> DataFrame:
     """Bronze order text -> typed orders with ``late`` (no deduplication)."""
-    return bronze_orders.select(
-        "order_id", "customer_id", "seller_id", "order_status",
-        *[parse_utc_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS],
-        *PROVENANCE,
-    ).select(
+    typed = with_utc_timestamps(
+        bronze_orders.select("order_id", "customer_id", "seller_id", "order_status",
+                             *ORDER_TIMESTAMPS, *PROVENANCE),
+        ORDER_TIMESTAMPS)
+    return typed.select(
         "order_id", "customer_id", "seller_id", "order_status", *ORDER_TIMESTAMPS,
         flag_late().alias("late"), *PROVENANCE,
     )
@@ -132,11 +132,11 @@ def type_items_columns() -> list[str]:
 
 def silver_reviews(bronze_reviews: DataFrame) -> DataFrame:
     """Typed reviews: integer score (no range check) and UTC review time."""
-    return bronze_reviews.select(
+    return with_utc_timestamps(bronze_reviews.select(
         "review_id", "order_id",
         parse_whole_number("review_score").alias("review_score"),
-        parse_utc_timestamp("review_ts").alias("review_ts"),
-    )
+        "review_ts",
+    ), ["review_ts"])
 
 
 def silver_sellers(bronze_sellers: DataFrame) -> DataFrame:

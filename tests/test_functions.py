@@ -87,3 +87,15 @@ def test_seeded_hash_is_independent_of_partitioning(spark):
     assert one == seven
     import hashlib
     assert one[ids[5]] == int(hashlib.md5(f"{ids[5]}|42".encode()).hexdigest()[:8], 16)
+
+
+def test_staged_timestamp_parsing_equals_the_column_parser(spark):
+    from scorekit.functions import with_utc_timestamps
+    values = ["2025-01-31 23:30:00", "2025-01-31T23:30Z", " 2025-01-31T23:30:00-02:00 ",
+              "2025-01-31 23:30", "2025-01-31T23:30+05:30", "31/01/2025 23:30", "", None,
+              "2025-01-31T23:30:00.5Z"]
+    df = spark.createDataFrame([(v, v) for v in values], "a string, b string")
+    staged = with_utc_timestamps(df, ["a"]).select(F.unix_micros("a"), "b").collect()
+    direct = df.select(F.unix_micros(parse_utc_timestamp("a")), "b").collect()
+    assert staged == direct
+    assert with_utc_timestamps(df, ["a"]).columns == ["a", "b"]
