@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from scorekit.functions.hashing import row_hash
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import metrics, quality
+from scorekit.operators import serving as serving_ops
 from scorekit.operators import silver as silver_ops
 from scorekit.schemas import BRONZE_TABLES, GOLD_TABLE, RAW_LAYOUT
 from scorekit.session import workspace_dir
@@ -302,8 +303,16 @@ def run_all_layers(spark: SparkSession, raw_root: str, out_root: str) -> RunRepo
     report.checks["quarantine_audit"] = quality.quarantine_audit_counts(
         report.rows["bronze_order_items"], report.rows["silver_items"],
         report.rows["silver_rejects"], spark)
+    silver = read_silver(spark, out_root)
     gold = read_table(spark, out_root, GOLD_TABLE)
-    report.paths["export"] = csv_io.export_csv(gold, f"{out_root.rstrip('/')}/gold_export")
+    report.checks["null_counts"] = quality.null_counts(
+        {"silver_orders": silver.orders, "silver_items": silver.items,
+         "silver_reviews": silver.reviews, GOLD_TABLE: gold})
+    for name in ("dedupe_audit", "quarantine_audit", "null_counts"):
+        log.info("check %s: %s", name, [r.asDict() for r in report.checks[name].collect()])
+    log.info("rows per table: %s", report.rows)
+    report.paths["export"] = csv_io.export_csv(serving_ops.conform(gold),
+                                               f"{out_root.rstrip('/')}/gold_export")
     return report
 
 
