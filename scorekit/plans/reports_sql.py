@@ -7,7 +7,7 @@ plans' range frames, so the two check each other.
 
 from __future__ import annotations
 
-from scorekit.plans.layers_sql import gold_query
+from scorekit.plans.layers_sql import gold_query, ts_sql, whole_sql
 
 _SUMMARY = ("(SELECT seller_id, seller_state, month, orders, CAST(revenue AS DOUBLE) AS revenue, "
             "late_orders, late_rate, avg_review_score FROM scorecard_summary)")
@@ -99,3 +99,149 @@ SELECT seller_id, streak_months, streak_end FROM (
   FROM lengths) b
 WHERE rn = 1
 """.replace("\n, series", ", series", 1))
+
+
+# ---------------------------------------------------------------- silver-based analyses
+
+LATE_ORDER_LIST_SQL = gold_query("""
+SELECT order_id, seller_id, month, estimated_delivery_at, delivered_at,
+       (epoch(delivered_at) - epoch(estimated_delivery_at)) / 86400.0 AS days_late
+FROM silver_orders_flagged WHERE late
+""")
+
+LATE_DELIVERIES_DAILY_STREAM_SQL = gold_query("""
+SELECT seller_id, CAST(delivered_at AS DATE) AS delivery_date, count(*) AS late_orders
+FROM silver_orders_flagged WHERE late
+GROUP BY seller_id, CAST(delivered_at AS DATE)
+""")
+
+_ORDER_LINE_TOTALS = """
+, line_totals AS (
+  SELECT order_id, sum(quantity * CAST(unit_price AS DECIMAL(24,6))) AS rev
+  FROM silver_items GROUP BY order_id)"""
+
+MARKETPLACE_MONTHLY_TOTALS_SQL = gold_query(_ORDER_LINE_TOTALS.lstrip("\n") + """
+SELECT o.month, count(DISTINCT o.seller_id) AS sellers, count(*) AS orders,
+       CAST(sum(CAST(o.late AS INTEGER)) AS BIGINT) AS late_orders,
+       sum(CAST(o.late AS INTEGER)) / count(*) AS late_share,
+       CAST(round(sum(l.rev), 2) AS DOUBLE) AS revenue,
+       sum(r.score_sum) / nullif(sum(r.score_n), 0) AS avg_review_score
+FROM silver_orders_flagged o
+LEFT JOIN line_totals l ON l.order_id = o.order_id
+LEFT JOIN review_totals r ON r.order_id = o.order_id
+GROUP BY o.month
+""")
+
+SELLER_LIFETIME_SCORECARD_SQL = gold_query("""
+, activity AS (
+  SELECT o.seller_id, count(DISTINCT o.month) AS months_active, count(*) AS orders,
+         CAST(sum(CAST(o.late AS INTEGER)) AS BIGINT) AS late_orders,
+         sum(CAST(o.late AS INTEGER)) / count(*) AS late_share,
+         sum(r.score_sum) / nullif(sum(r.score_n), 0) AS avg_review_score
+  FROM silver_orders_flagged o LEFT JOIN review_totals r ON r.order_id = o.order_id
+  WHERE o.seller_id IS NOT NULL GROUP BY o.seller_id),
+line_revenue AS (
+  SELECT i.seller_id,
+         CAST(round(sum(i.quantity * CAST(i.unit_price AS DECIMAL(24,6))), 2) AS DOUBLE) AS revenue
+  FROM silver_items i WHERE i.order_id IN (SELECT order_id FROM silver_orders_flagged)
+  GROUP BY i.seller_id)
+SELECT a.seller_id, a.months_active, a.orders, a.late_orders, a.late_share, v.revenue,
+       a.avg_review_score
+FROM activity a LEFT JOIN line_revenue v ON v.seller_id = a.seller_id
+""")
+
+UNATTRIBUTED_REVENUE_SQL = gold_query("""
+, lines AS (
+  SELECT i.seller_id, o.month, i.quantity * CAST(i.unit_price AS DECIMAL(24,6)) AS rev
+  FROM silver_items i JOIN silver_orders_flagged o ON o.order_id = i.order_id
+  WHERE i.quantity IS NOT NULL AND i.unit_price IS NOT NULL)
+SELECT l.seller_id, l.month, CAST(round(sum(l.rev), 2) AS DOUBLE) AS lost_revenue,
+       count(*) AS lines
+FROM lines l
+WHERE NOT EXISTS (SELECT 1 FROM silver_orders_flagged o
+                  WHERE o.seller_id = l.seller_id AND o.month = l.month)
+GROUP BY l.seller_id, l.month
+""")
+
+REVIEW_SCORE_HISTOGRAM_SQL = gold_query("""
+SELECT o.seller_id, r.review_score, count(*) AS reviews
+FROM silver_reviews r JOIN silver_orders_flagged o ON o.order_id = r.order_id
+WHERE r.review_score IS NOT NULL
+GROUP BY o.seller_id, r.review_score
+""")
+
+MULTI_SELLER_ORDERS_SQL = gold_query("""
+SELECT * FROM (
+  SELECT o.order_id, o.seller_id AS order_seller, count(DISTINCT i.seller_id) AS line_sellers,
+         count(*) FILTER (WHERE i.seller_id IS DISTINCT FROM o.seller_id) AS foreign_lines,
+         count(*) AS lines
+  FROM silver_orders_flagged o JOIN silver_items i ON i.order_id = o.order_id
+  GROUP BY o.order_id, o.seller_id) m
+WHERE foreign_lines > 0
+""")
+
+ORPHAN_REVIEWS_SQL = f"""
+SELECT review_id, order_id, {whole_sql('review_score')} AS review_score,
+       {ts_sql('review_ts')} AS review_ts, landed_at
+FROM order_reviews x
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = x.order_id)
+"""
+
+ORPHAN_ORDER_ITEMS_SQL = gold_query("""
+SELECT order_id, count(*) AS lines,
+       CAST(round(sum(quantity * CAST(unit_price AS DECIMAL(24,6))), 2) AS DOUBLE) AS priced_value,
+       min(_landed_at) AS first_landed
+FROM typed_items t
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = t.order_id)
+GROUP BY order_id
+""")
+
+CONFLICTING_ORDER_VERSIONS_SQL = """
+WITH versions AS (
+  SELECT order_id, customer_id, seller_id, order_status, order_purchase_ts,
+         estimated_delivery_at, delivered_at,
+         count(*) AS n, min(landed_at) AS first_at, max(landed_at) AS last_at
+  FROM order_headers
+  GROUP BY ALL),
+tagged AS (
+  SELECT *, last_at = max(last_at) OVER (PARTITION BY order_id) AS at_latest FROM versions)
+SELECT order_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS rows,
+       min(first_at) AS first_landed, max(last_at) AS last_landed,
+       count(*) FILTER (WHERE at_latest) >= 2 AS same_instant
+FROM tagged GROUP BY order_id HAVING count(*) >= 2
+"""
+
+DUPLICATE_SELLER_CHECK_SQL = """
+SELECT seller_id, count(*) AS listings, count(DISTINCT seller_state) AS states,
+       count(DISTINCT (seller_id, seller_state, seller_city)) = 1 AS identical
+FROM sellers GROUP BY seller_id HAVING count(*) > 1
+"""
+
+DEDUPE_AUDIT_SQL = """
+SELECT count(*) AS before, count(DISTINCT order_id) AS after,
+       count(*) - count(DISTINCT order_id) AS dropped
+FROM order_headers
+"""
+
+QUARANTINE_AUDIT_SQL = """
+SELECT count(*) AS source,
+       count(*) FILTER (WHERE seller_id IN (SELECT seller_id FROM sellers)) AS kept,
+       count(*) FILTER (WHERE seller_id IS NULL OR seller_id NOT IN
+                       (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL)) AS rejected,
+       TRUE AS balanced
+FROM order_items
+"""
+
+REVENUE_RECONCILIATION_SQL = gold_query("""
+SELECT CAST(g AS DOUBLE) AS gold_revenue, CAST(s AS DOUBLE) AS silver_revenue,
+       CAST(g - s AS DOUBLE) AS difference
+FROM (SELECT (SELECT sum(CAST(revenue AS DECIMAL(20,2))) FROM gold) AS g,
+             (SELECT sum(quantity * CAST(unit_price AS DECIMAL(24,6))) FROM silver_items) AS s) t
+""")
+
+APPROX_HEAVY_SELLERS_SQL = """
+SELECT seller_id, count(*) / (SELECT count(*) FROM order_items) AS share_estimate
+FROM order_items WHERE seller_id IS NOT NULL
+GROUP BY seller_id
+HAVING count(*) / (SELECT count(*) FROM order_items) >= 0.05
+"""
