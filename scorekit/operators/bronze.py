@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.hashing import row_hash
+from scorekit.functions.hashing import null_safe_hash, row_hash
 from scorekit.schemas import LANDED_AT, RAW_PROVENANCE, SOURCE_FILE
 
 
@@ -48,9 +48,14 @@ def add_provenance(df: DataFrame, ingested_at: dt.datetime | Column | None = Non
               .withColumn("_ingested_at", ingest_time(ingested_at)))
 
 
-def add_row_hash(df: DataFrame, cols: Sequence[str], out: str = "_row_hash") -> DataFrame:
-    """Add the landing hash of ``cols`` (NULLs skipped, joined with ``|``)."""
-    return df.withColumn(out, row_hash(cols))
+def add_row_hash(df: DataFrame, cols: Sequence[str], null_safe: bool = False,
+                 out: str = "_row_hash") -> DataFrame:
+    """Add a SHA-256 hash of ``cols``.
+
+    By default the landing hash (NULLs skipped, values joined with ``|``);
+    with ``null_safe`` the hash of a JSON array that keeps NULL positions.
+    """
+    return df.withColumn(out, null_safe_hash(cols) if null_safe else row_hash(cols))
 
 
 def to_bronze(raw: DataFrame, ingested_at: dt.datetime | Column | None = None) -> DataFrame:

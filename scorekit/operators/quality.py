@@ -34,6 +34,16 @@ def raw_schema_validation(raws: Mapping[str, DataFrame],
     return spark.createDataFrame(rows, "dataset string, missing string, extra string, valid boolean")
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, rows`` for each table (repeats counted), one scan each."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def group_range(df: DataFrame, keys: Sequence[str] = ("month",), measure: str = "orders") -> DataFrame:
     """Smallest and largest ``measure`` per group (NULL keys form a group)."""
     return (df.groupBy(*keys)
@@ -41,20 +51,33 @@ def group_range(df: DataFrame, keys: Sequence[str] = ("month",), measure: str =
               .orderBy(*keys))
 
 
-def revenue_reconciliation(gold: DataFrame, items: DataFrame) -> DataFrame:
-    """Total gold revenue against total priced line revenue in silver.
+def reconcile(summary: DataFrame, summary_expr: Column, detail: DataFrame, detail_expr: Column,
+              names: tuple[str, str] = ("summary_total", "detail_total"),
+              tolerance: float | None = None, exact_type: str = "decimal(34,6)") -> DataFrame:
+    """Total of ``summary_expr`` over ``summary`` against ``detail_expr`` over ``detail``.
 
-    Both totals are summed exactly as decimals in one aggregation over a
-    tagged union; ``difference`` is gold minus silver.
+    Both totals are summed exactly (as ``exact_type``) in one aggregation over
+    a tagged union, so each input is scanned once and nothing is joined.
+    Returns the two totals and their ``difference`` (summary minus detail),
+    plus ``within_tolerance`` when a tolerance is given.
     """
-    g = gold.select(F.col("revenue").cast("decimal(20,2)").cast("decimal(24,6)").alias("_g"),
-                    F.lit(None).cast("decimal(34,6)").alias("_s"))
-    s = items.select(F.lit(None).cast("decimal(24,6)").alias("_g"),
-                     line_revenue().alias("_s"))
-    totals = g.unionByName(s).agg(F.sum("_g").alias("g"), F.sum("_s").alias("s"))
-    return totals.select(F.col("g").cast("double").alias("gold_revenue"),
-                         F.col("s").cast("double").alias("silver_revenue"),
-                         (F.col("g") - F.col("s")).cast("double").alias("difference"))
+    a = summary.select(summary_expr.cast(exact_type).alias("_a"),
+                       F.lit(None).cast(exact_type).alias("_b"))
+    b = detail.select(F.lit(None).cast(exact_type).alias("_a"),
+                      detail_expr.cast(exact_type).alias("_b"))
+    totals = a.unionByName(b).agg(F.sum("_a").alias("a"), F.sum("_b").alias("b"))
+    out = totals.select(F.col("a").cast("double").alias(names[0]),
+                        F.col("b").cast("double").alias(names[1]),
+                        (F.col("a") - F.col("b")).cast("double").alias("difference"))
+    if tolerance is not None:
+        out = out.withColumn("within_tolerance", F.abs(F.col("difference")) <= tolerance)
+    return out
+
+
+def revenue_reconciliation(gold: DataFrame, items: DataFrame) -> DataFrame:
+    """Total gold revenue against total priced line revenue in silver."""
+    return reconcile(gold, F.col("revenue").cast("decimal(20,2)"), items, line_revenue(),
+                     names=("gold_revenue", "silver_revenue"))
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

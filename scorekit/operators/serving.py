@@ -167,6 +167,32 @@ def pending_changes(summary: DataFrame, source: DataFrame, keys: Sequence[str] =
             .select(*columns, "change"))
 
 
+def table_changes(current: DataFrame, previous: DataFrame, keys: Sequence[str] = SCORECARD_KEYS,
+                  compare: Sequence[str] = SCORECARD_MEASURES) -> DataFrame:
+    """Rows changed between two snapshots of a keyed table.
+
+    ``insert``: key only in ``current``; ``delete``: key only in ``previous``
+    (its old values are returned); ``update``: a ``compare`` column differs
+    (NULL equals NULL).  Unchanged keys yield nothing.
+    """
+    cols = [c for c in current.columns]
+    now = current.select(*[F.col(c).alias(c) for c in cols], F.lit(True).alias("_now"))
+    before = previous.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in cols if c not in keys],
+                             F.lit(True).alias("_before"))
+    joined = now.join(before, list(keys), "full_outer")
+    differs = F.lit(False)
+    for c in compare:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    change = (F.when(F.col("_before").isNull(), F.lit("insert"))
+              .when(F.col("_now").isNull(), F.lit("delete"))
+              .when(differs, F.lit("update")))
+    values = [F.col(c) if c in keys else
+              F.when(F.col("_now").isNull(), F.col(f"_p_{c}")).otherwise(F.col(c)).alias(c)
+              for c in cols]
+    return (joined.select(*values, change.alias("change"))
+            .where(F.col("change").isNotNull()))
+
+
 def replay_files(summary: DataFrame, lines: DataFrame, keys: Sequence[str] = SCORECARD_KEYS,
                  update_cols: Sequence[str] = SCORECARD_MEASURES,
                  columns: Sequence[str] = SCORECARD_COLUMNS) -> DataFrame:

@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekit.functions.parsing import (parse_decimal_text, parse_whole_number,
-                                        with_utc_timestamps)
+from scorekit.functions.parsing import (parse_decimal_text, parse_iso_date,
+                                        parse_whole_number, with_utc_timestamps)
 
 REJECT_REASON = "seller_id not in master (orphan)"
 PROVENANCE = ("_source_file", "_landed_at", "_ingested_at", "_row_hash")
@@ -89,6 +89,33 @@ def silver_orders(bronze_orders: DataFrame) -> DataFrame:
     return type_orders(latest_bronze_orders(bronze_orders))
 
 
+def safe_cast(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Type text columns in place; text that does not parse becomes NULL.
+
+    ``types`` maps a column to ``"int"``, ``"bigint"``, ``"double"``,
+    ``"timestamp"`` (ISO, UTC unless zoned) or ``"date"`` (``YYYY-MM-DD``);
+    other columns pass through.  Rows are never dropped.
+    """
+    stamps = [c for c, t in types.items() if t == "timestamp"]
+    out = []
+    for c in df.columns:
+        kind = types.get(c)
+        if kind in ("int", "bigint"):
+            out.append(parse_whole_number(c, kind).alias(c))
+        elif kind == "double":
+            out.append(parse_decimal_text(c).alias(c))
+        elif kind == "date":
+            out.append(parse_iso_date(c).alias(c))
+        else:
+            out.append(F.col(c))
+    return with_utc_timestamps(df.select(*out), stamps)
+
+
+def attach_parent(child: DataFrame, parent: DataFrame, on: str, cols: Sequence[str]) -> DataFrame:
+    """Give each child row columns of its parent; children without a parent drop out."""
+    return child.join(parent.select(on, *cols), on, "inner")
+
+
 def type_items(bronze_items: DataFrame) -> DataFrame:
     """Bronze order-line text -> typed lines, in silver column order."""
     return bronze_items.select(

@@ -8,9 +8,12 @@ every column as text and accept quoted fields that span lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorekit.operators.serving import load_lines_strict
+from scorekit.schemas import SCORECARD_COLUMNS
+
 DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
            "nullValue": "", "lineSep": "\n",
            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -68,3 +71,18 @@ def read_csv_positional(spark: SparkSession, path: str, columns: list[str],
     return df.select(*columns,
                      F.col("_metadata.file_path").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("file_modified_at"))
+
+
+def read_serving_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Load staged scorecard CSV files strictly into the serving schema.
+
+    Fields are taken by position (the header line is skipped); empty fields
+    and the text ``NULL`` are NULL; one unparseable field fails the load.
+    Adds ``file_name``, ``file_modified_at`` and the data line number
+    ``row_no`` within each file.
+    """
+    lines = read_csv_positional(spark, path, list(SCORECARD_COLUMNS), glob)
+    lines = lines.select("*", F.monotonically_increasing_id().alias("_pos"))
+    numbered = lines.withColumn(
+        "row_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_pos")))
+    return load_lines_strict(numbered.drop("_pos"))
