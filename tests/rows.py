@@ -1,4 +1,7 @@
-"""Building small raw tables by hand, in the raw datasets' own layouts."""
+"""Building small raw tables by hand, in the raw datasets' own layouts.
+
+Every id, name, price and timestamp built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

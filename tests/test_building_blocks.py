@@ -65,6 +65,7 @@ def test_exported_csv_loads_back_strictly_by_position(spark, sf0001, scratch_dir
 def test_staged_csv_with_a_bad_field_loads_nothing(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "staged")
     os.makedirs(folder)
+    # A made-up staged file whose second line carries an impossible month.
     with open(os.path.join(folder, "a.csv"), "w") as f:
         f.write("seller_id,seller_state,month,orders,revenue,late_orders,late_rate,avg_review_score\n"
                 'S1,VR,2025-01-01,3,10.00,NULL,,"4.5"\n'

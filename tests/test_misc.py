@@ -30,6 +30,7 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
 def test_csv_line_with_an_extra_field_fails_the_read(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad")
     os.makedirs(path)
+    # A made-up drop with one line that has a field too many.
     with open(os.path.join(path, "part.csv"), "w") as f:
         f.write("a,b\n1,2\n3,4,5\n")
     with pytest.raises(Exception):
