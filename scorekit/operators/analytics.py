@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.functions.parsing import parse_utc_timestamp, parse_whole_number
-from scorekit.functions.periods import seconds_between, utc_date, utc_month
+from scorekit.functions.periods import seconds_between, utc_month
 from scorekit.operators.metrics import line_revenue, money_total, review_totals_by_order
 from scorekit.schemas import RAW_LAYOUT
 
@@ -188,7 +188,3 @@ def heavy_sellers(order_items: DataFrame, min_share: float = 0.05) -> DataFrame:
     return (counts.select("seller_id", (F.col("_n") / total).alias("share_estimate"))
             .where(F.col("share_estimate") >= min_share))
 
-
-def delivery_dates(orders: DataFrame) -> DataFrame:
-    """UTC delivery date of each delivered order."""
-    return orders.withColumn("delivery_date", utc_date("delivered_at"))

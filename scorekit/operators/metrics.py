@@ -23,7 +23,6 @@ from scorekit.functions.periods import utc_month
 
 # Line revenue is summed as an exact decimal: prices hold at most six places.
 LINE_PRICE_TYPE = "decimal(24,6)"
-PERIOD_KEYS = ("seller_id", "month")
 
 
 def with_month(df: DataFrame, ts: str = "order_purchase_ts", out: str = "month") -> DataFrame:

@@ -110,6 +110,7 @@ def dedupe_audit(order_headers: DataFrame, key: str = "order_id") -> DataFrame:
 
 
 def dedupe_audit_counts(before: int, after: int, spark: SparkSession) -> DataFrame:
+    """The dedupe audit from counts already observed during writes."""
     return spark.createDataFrame([(before, after, before - after)],
                                  "before bigint, after bigint, dropped bigint")
 
@@ -125,6 +126,7 @@ def quarantine_audit(items: DataFrame, sellers: DataFrame, key: str = "seller_id
 
 
 def quarantine_audit_counts(source: int, kept: int, rejected: int, spark: SparkSession) -> DataFrame:
+    """The quarantine audit from counts already observed during writes."""
     return spark.createDataFrame([(source, kept, rejected, kept + rejected == source)],
                                  "source bigint, kept bigint, rejected bigint, balanced boolean")
 

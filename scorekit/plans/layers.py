@@ -17,7 +17,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.functions.hashing import row_hash
@@ -177,7 +177,7 @@ class RunReport:
 
 
 def _write_counted(df: DataFrame, root: str, name: str, report: RunReport,
-                   extra_counts: dict[str, F.Column] | None = None) -> dict:
+                   extra_counts: dict[str, Column] | None = None) -> dict:
     """Write ``df`` as ``root/name`` and record its row count from the write."""
     obs = Observation(name)
     exprs = [F.count(F.lit(1)).alias("rows")]
