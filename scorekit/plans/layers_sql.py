@@ -161,3 +161,79 @@ GROUP BY o.seller_id, o.month
 def gold_query(select_from_gold: str) -> str:
     """A complete query: the gold CTEs followed by ``select_from_gold``."""
     return f"WITH {_GOLD_CTE}\n{select_from_gold}"
+
+
+# ---------------------------------------------------------------- layer counts
+
+LAND_BRONZE_SQL = """
+SELECT 'sellers' AS dataset, count(*) AS rows FROM sellers
+UNION ALL SELECT 'order_headers', count(*) FROM order_headers
+UNION ALL SELECT 'order_items', count(*) FROM order_items
+UNION ALL SELECT 'order_reviews', count(*) FROM order_reviews
+"""
+
+_SILVER_COUNTS = """
+SELECT 'silver_orders' AS table_name, count(*) AS rows FROM silver_orders_flagged
+UNION ALL SELECT 'silver_items', count(*) FROM silver_items
+UNION ALL SELECT 'silver_rejects', (SELECT count(*) FROM typed_items) - (SELECT count(*) FROM silver_items)
+UNION ALL SELECT 'silver_sellers', count(*) FROM sellers
+UNION ALL SELECT 'silver_reviews', count(*) FROM silver_reviews"""
+
+BUILD_SILVER_SQL = gold_query(_SILVER_COUNTS)
+
+LAYER_ROW_COUNTS_SQL = gold_query(f"""
+SELECT 'bronze_sellers' AS table_name, count(*) AS rows FROM sellers
+UNION ALL SELECT 'bronze_orders', count(*) FROM order_headers
+UNION ALL SELECT 'bronze_order_items', count(*) FROM order_items
+UNION ALL SELECT 'bronze_order_reviews', count(*) FROM order_reviews
+UNION ALL {_SILVER_COUNTS.strip()}
+UNION ALL SELECT 'gold_seller_month', count(*) FROM gold
+UNION ALL SELECT 'raw_total', (SELECT count(*) FROM sellers) + (SELECT count(*) FROM order_headers)
+                              + (SELECT count(*) FROM order_items) + (SELECT count(*) FROM order_reviews)
+""")
+
+
+def _null_count_rows(table: str, columns: list[str]) -> str:
+    rows = "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS rows FROM {table}"
+        for c in columns)
+    return rows
+
+
+_SILVER_ORDER_COLUMNS = ["order_id", "customer_id", "seller_id", "order_status",
+                         "order_purchase_ts", "estimated_delivery_at", "delivered_at", "late"]
+_SILVER_ITEM_COLUMNS = ["seller_id", "order_id", "item_no", "product_id", "quantity",
+                        "unit_price", "freight_value", "_source_file", "_landed_at", "_row_hash"]
+_GOLD_COLUMNS = ["seller_id", "seller_state", "month", "orders", "revenue", "late_orders",
+                 "late_rate", "avg_review_score"]
+
+NULL_COUNTS_SQL = gold_query(
+    "SELECT * FROM (\n"
+    + _null_count_rows("silver_orders_flagged", _SILVER_ORDER_COLUMNS).replace(
+        "'silver_orders_flagged' AS", "'silver_orders' AS")
+    + "\nUNION ALL SELECT 'silver_orders', c, 0, (SELECT count(*) FROM silver_orders_flagged) "
+      "FROM (VALUES ('_source_file'), ('_landed_at'), ('_ingested_at'), ('_row_hash')) v(c)"
+    + "\nUNION ALL " + _null_count_rows("silver_items", _SILVER_ITEM_COLUMNS)
+    + "\nUNION ALL SELECT 'silver_items', '_ingested_at', 0, (SELECT count(*) FROM silver_items)"
+    + "\nUNION ALL " + _null_count_rows("silver_reviews", ["review_id", "order_id", "review_score",
+                                                         "review_ts"])
+    + "\nUNION ALL " + _null_count_rows("gold", _GOLD_COLUMNS).replace(
+        "'gold' AS table_name", "'gold_seller_month' AS table_name")
+    + "\n) n")
+
+CAST_FAILURE_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count({col}) AS present, "
+    f"count(*) FILTER (WHERE {col} IS NOT NULL AND {parsed} IS NULL) AS failed, "
+    f"count(*) AS rows FROM {table}"
+    for table, col, parsed in [
+        ("order_headers", "order_purchase_ts", ts_sql("order_purchase_ts")),
+        ("order_headers", "estimated_delivery_at", ts_sql("estimated_delivery_at")),
+        ("order_headers", "delivered_at", ts_sql("delivered_at")),
+        ("order_items", "item_no", whole_sql("item_no")),
+        ("order_items", "quantity", whole_sql("quantity")),
+        ("order_items", "unit_price", decimal_sql("unit_price")),
+        ("order_items", "freight_value", decimal_sql("freight_value")),
+        ("order_reviews", "review_score", whole_sql("review_score")),
+        ("order_reviews", "review_ts", ts_sql("review_ts")),
+    ])

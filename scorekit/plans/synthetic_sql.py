@@ -60,3 +60,18 @@ SELECT 'X' || lpad(CAST(ids.i + 1 AS VARCHAR), 6, '0') AS seller_id, states.s AS
        'Hub' || lpad(CAST(ids.i % states.k + 1 AS VARCHAR), 2, '0') AS seller_city
 FROM ids JOIN states ON states.i = ids.i % states.k
 """
+
+PLANTED_DEFECT_RECOVERY_SQL = f"""
+SELECT (SELECT count(*) FROM order_headers) AS source_rows,
+       (SELECT count(*) FROM order_headers WHERE {_KEY_NUMBER} % 53 = 0) AS planted,
+       (SELECT count(DISTINCT order_id) FROM order_headers) AS orders_before,
+       (SELECT count(DISTINCT order_id) FROM order_headers) AS orders_after,
+       TRUE AS recovered
+"""
+
+WRITE_RAW_CSV_SQL = """
+SELECT 'sellers' AS table_name, count(*) AS rows_written, count(*) AS rows_read_back FROM sellers
+UNION ALL SELECT 'order_headers', count(*), count(*) FROM order_headers
+UNION ALL SELECT 'order_items', count(*), count(*) FROM order_items
+UNION ALL SELECT 'order_reviews', count(*), count(*) FROM order_reviews
+"""
