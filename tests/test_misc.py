@@ -133,3 +133,31 @@ def test_core_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
     assert items_scan and all("freight_value" not in line for line in items_scan)
     dedupe = layers.silver_orders(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in dedupe
+
+
+def test_delivery_percentiles_fall_between_exact_rank_bounds(spark, sf001):
+    import math
+    s = layers.silver_frames(spark, sf001)
+    approx = {r["seller_id"]: r for r in analytics.approx_delivery_delay_quantiles(s.orders).collect()}
+    hours = (s.orders.where(F.col("seller_id").isNotNull() & F.col("delivered_at").isNotNull()
+                            & F.col("order_purchase_ts").isNotNull())
+             .select("seller_id", ((F.unix_micros("delivered_at") - F.unix_micros("order_purchase_ts"))
+                                   / 3.6e9).alias("h"))
+             .groupBy("seller_id").agg(F.sort_array(F.collect_list("h")).alias("v")).collect())
+    assert hours
+    for row in hours:
+        values, got = row["v"], approx[row["seller_id"]]
+        n = len(values)
+        assert got["orders_measured"] == n
+        for q, name in ((0.5, "p50_hours"), (0.9, "p90_hours"), (0.99, "p99_hours")):
+            lo = values[max(0, math.ceil((q - 0.01) * n) - 1)]
+            hi = values[min(n - 1, math.ceil((q + 0.01) * n) - 1)]
+            assert lo - 1e-9 <= got[name] <= hi + 1e-9
+
+
+def test_bronze_matches_the_raw_text_and_hash(spark, sf001):
+    from frames import assert_matches_sql
+    sql = ("SELECT order_id, item_no, seller_id, product_id, quantity, unit_price, freight_value, "
+           "source_file, landed_at, sha256(concat_ws('|', order_id, item_no, seller_id, product_id, "
+           "quantity, unit_price, freight_value)) FROM order_items")
+    assert_matches_sql(layers.bronze_order_items(spark, sf001).drop("_ingested_at"), sql, sf001)
