@@ -19,15 +19,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.periods import utc_month
+from scorekit.functions.periods import utc_date, utc_month
 
 # Line revenue is summed as an exact decimal: prices hold at most six places.
 LINE_PRICE_TYPE = "decimal(24,6)"
 
 
+def add_period(df: DataFrame, ts: str, unit: str = "month", out: str | None = None) -> DataFrame:
+    """Add the UTC calendar period of ``ts`` as a date: ``day``, ``month`` or ``year``.
+
+    Month and year are their first day.  Computed from the instant, so the
+    session time zone never shifts a row into another period.
+    """
+    if unit == "day":
+        period = utc_date(ts)
+    elif unit in ("month", "year"):
+        period = F.trunc(utc_date(ts), unit)
+    else:
+        raise ValueError(f"unsupported period unit: {unit}")
+    return df.withColumn(out or unit, period)
+
+
 def with_month(df: DataFrame, ts: str = "order_purchase_ts", out: str = "month") -> DataFrame:
     """Add the first day of the UTC month of ``ts``."""
-    return df.withColumn(out, utc_month(ts))
+    return add_period(df, ts, "month", out)
 
 
 def line_revenue(quantity: Column | str = "quantity",

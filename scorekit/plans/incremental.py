@@ -34,6 +34,18 @@ def _landed(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
+def _append_new_drops(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Append landed rows, skipping drops (file and landing time) already held.
+
+    A rerun after a failure therefore appends nothing twice.
+    """
+    drop = ["_source_file", "_landed_at"]
+    if path_exists(spark, target):
+        held = spark.read.parquet(target).select(*drop).distinct()
+        rows = rows.join(held, [rows[c].eqNullSafe(held[c]) for c in drop], "left_anti")
+    rows.write.mode("append").parquet(target)
+
+
 def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFrame]) -> None:
     """Fold one batch of landed raw rows into the maintained gold table.
 
@@ -49,7 +61,7 @@ def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFr
     orders_after = silver_ops.type_orders(read_latest(spark, orders_root))
 
     for name in ("bronze_order_items", "bronze_order_reviews", "bronze_sellers"):
-        bronze[name].write.mode("append").parquet(os.path.join(state_dir, name))
+        _append_new_drops(spark, bronze[name], os.path.join(state_dir, name))
     sellers = silver_ops.silver_sellers(_landed(spark, state_dir, "bronze_sellers"))
     items = silver_ops.silver_items(_landed(spark, state_dir, "bronze_order_items"), sellers)
     reviews = silver_ops.silver_reviews(_landed(spark, state_dir, "bronze_order_reviews"))

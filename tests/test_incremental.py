@@ -43,3 +43,15 @@ def test_each_arrival_recomputes_only_what_it_touches(spark, scratch_dir):
         got = read_latest(spark, f"{scratch_dir}/gold")
         expected = full_gold(spark, batches[: i + 1])
         assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_rerunning_an_arrival_changes_nothing(spark, scratch_dir):
+    empty = {"sellers": [], "order_headers": [], "order_items": [], "order_reviews": []}
+    batch = {"sellers": [seller("S1")], "order_headers": [order("O1")],
+             "order_items": [item("O1"), item("O1")], "order_reviews": [review("R1", "O1", "4")]}
+    arrived = {n: raw(spark, n, {**empty, **batch}[n]) for n in empty}
+    incremental_jobs.apply_arrival(spark, scratch_dir, arrived)
+    first = sorted(read_latest(spark, f"{scratch_dir}/gold").collect(), key=repr)
+    incremental_jobs.apply_arrival(spark, scratch_dir, arrived)
+    again = sorted(read_latest(spark, f"{scratch_dir}/gold").collect(), key=repr)
+    assert first == again and first[0]["revenue"] == 20.0
