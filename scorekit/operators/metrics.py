@@ -1,7 +1,7 @@
 """Gold: the seller-month scorecard and its parts.
 
-Each fact is aggregated to its grain before anything is joined, so order
-lines and reviews can never multiply each other:
+Each fact is aggregated to its grain before it meets orders, so order lines
+and reviews can never multiply each other:
 
 * orders and late orders by the **order's** seller and purchase month;
 * average review by the same order group, via reviews pre-aggregated per
@@ -16,13 +16,15 @@ Money is summed exactly as decimals and rounded half-up once, to two places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.functions.periods import utc_date, utc_month
 
 # Line revenue is summed as an exact decimal: prices hold at most six places.
 LINE_PRICE_TYPE = "decimal(24,6)"
+# Per-order revenue facts keep full precision until the final rounding.
+FACT_MONEY_TYPE = "decimal(38,6)"
 
 
 def add_period(df: DataFrame, ts: str, unit: str = "month", out: str | None = None) -> DataFrame:
@@ -109,20 +111,78 @@ def review_score_by_period(reviews: DataFrame, orders: DataFrame) -> DataFrame:
             .agg(F.try_divide(F.sum("_score_sum"), F.sum("_score_n")).alias("avg_review_score")))
 
 
+def order_facts(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per-order facts as one tagged stream keyed by ``order_id``.
+
+    Kind 0: the order's review totals.  Kind 1: the order's priced-line
+    revenue per line seller.  Exactly one fact per order is its ``_anchor``,
+    which later carries the order's own count, so an order with several line
+    sellers is still counted once - without collecting anything per order.
+    Lines are hashed on (order, line seller) before they are summed, so a
+    seller holding a large share of lines is spread over many tasks.
+    """
+    reviews_ = (review_totals_by_order(reviews)
+                .select("order_id", F.lit(0).alias("_kind"),
+                        F.lit(None).cast("string").alias("_line_seller"),
+                        F.lit(None).cast(FACT_MONEY_TYPE).alias("_rev"),
+                        "_score_sum", "_score_n"))
+    lines = (items.where(F.col("unit_price").isNotNull())
+             .repartition("order_id", "seller_id")
+             .groupBy("order_id", "seller_id")
+             .agg(F.sum(line_revenue()).cast(FACT_MONEY_TYPE).alias("_rev"))
+             .select("order_id", F.lit(1).alias("_kind"),
+                     F.col("seller_id").alias("_line_seller"), "_rev",
+                     F.lit(None).cast("bigint").alias("_score_sum"),
+                     F.lit(None).cast("bigint").alias("_score_n")))
+    first = Window.partitionBy("order_id").orderBy("_kind", "_line_seller")
+    return (reviews_.unionByName(lines)
+            .withColumn("_anchor", F.row_number().over(first) == 1))
+
+
 def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
                      sellers: DataFrame) -> DataFrame:
     """The gold seller-month scorecard.
 
     One row per order group ``(seller_id, month)``, repeated once per master
     listing of the seller (none gives one row with NULL ``seller_state``).
+
+    Plan: orders (one row each) are joined once with :func:`order_facts` on
+    ``order_id``.  Each joined row contributes to its order's group (count,
+    lateness and reviews, counted on the anchor row or the lone row of an
+    order without facts) and, for a line fact, revenue to the line seller's
+    group in the order's month.  One aggregation over ``(seller_id, month)``
+    then builds every group; groups without orders are dropped, and revenue
+    never lands on a NULL seller or month.
     """
-    groups = order_group_metrics(orders, reviews)
-    revenue = revenue_by_period(items, orders)
+    keyed = orders.select("order_id", F.col("seller_id").alias("_order_seller"), "late",
+                          utc_month("order_purchase_ts").alias("month"))
+    joined = keyed.join(order_facts(items, reviews), "order_id", "left")
+    counts_order = F.coalesce(F.col("_anchor"), F.lit(True))
+    as_order = F.struct(
+        F.col("_order_seller").alias("seller_id"), F.col("month"),
+        F.when(counts_order, 1).otherwise(0).alias("_o"),
+        F.when(counts_order, F.col("late").cast("int")).alias("_l"),
+        F.col("_score_sum").alias("_ss"), F.col("_score_n").alias("_sn"),
+        F.lit(None).cast(FACT_MONEY_TYPE).alias("_r"))
+    as_line = F.struct(
+        F.col("_line_seller").alias("seller_id"), F.col("month"), F.lit(0).alias("_o"),
+        F.lit(None).cast("int").alias("_l"), F.lit(None).cast("bigint").alias("_ss"),
+        F.lit(None).cast("bigint").alias("_sn"), F.col("_rev").alias("_r"))
+    has_line_group = (F.col("_kind") == 1) & F.col("month").isNotNull()
+    contributions = (joined
+                     .select(F.explode(F.when(has_line_group, F.array(as_order, as_line))
+                                       .otherwise(F.array(as_order))).alias("_c"))
+                     .select("_c.*"))
+    groups = (contributions.groupBy("seller_id", "month")
+              .agg(F.sum("_o").alias("orders"), F.sum("_l").alias("late_orders"),
+                   F.try_divide(F.sum("_ss"), F.sum("_sn")).alias("avg_review_score"),
+                   F.round(F.sum("_r"), 2).cast("double").alias("revenue"))
+              .where(F.col("orders") > 0)
+              .withColumn("late_rate", F.try_divide(F.col("late_orders"), F.col("orders"))))
     states = sellers.select("seller_id", "seller_state")
-    return (groups.join(revenue, ["seller_id", "month"], "left")
-                  .join(states, "seller_id", "left")
-                  .select("seller_id", "seller_state", "month", "orders", "revenue",
-                          "late_orders", "late_rate", "avg_review_score"))
+    return (groups.join(states, "seller_id", "left")
+            .select("seller_id", "seller_state", "month", "orders", "revenue",
+                    "late_orders", "late_rate", "avg_review_score"))
 
 
 def order_group_metrics(orders: DataFrame, reviews: DataFrame) -> DataFrame:
