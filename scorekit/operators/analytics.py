@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.parsing import parse_utc_timestamp, parse_whole_number
 from scorekit.functions.periods import seconds_between, utc_month
-from scorekit.operators.metrics import line_revenue, money_total, review_totals_by_order
+from scorekit.operators.metrics import (line_revenue, money_total, review_totals_by_order,
+                                        scorecard_contributions)
 from scorekit.schemas import RAW_LAYOUT
 
 
@@ -44,22 +45,20 @@ def marketplace_monthly_totals(orders: DataFrame, items: DataFrame, reviews: Dat
 def seller_lifetime_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order seller over all months.
 
-    Revenue follows the *line's* seller (lines of known orders); reviews follow
-    the order's seller and are averaged over reviews, not over months.
+    Built from the scorecard's one-pass contributions: activity, lateness and
+    reviews follow the order's seller (reviews averaged over reviews, not
+    over months); revenue follows the *line's* seller, over lines of known
+    orders in any month.
     """
-    keyed = (orders.where(F.col("seller_id").isNotNull())
-             .select("order_id", "seller_id", "late", utc_month("order_purchase_ts").alias("month")))
-    activity = (keyed.join(review_totals_by_order(reviews), "order_id", "left")
-                .groupBy("seller_id")
-                .agg(F.count_distinct("month").alias("months_active"),
-                     F.count(F.lit(1)).alias("orders"),
-                     F.sum(F.col("late").cast("int")).alias("late_orders"),
-                     F.try_divide(F.sum("_score_sum"), F.sum("_score_n")).alias("avg_review_score"))
-                .withColumn("late_share", F.try_divide(F.col("late_orders"), F.col("orders"))))
-    lines = items.join(orders.select("order_id"), "order_id", "left_semi")
-    revenue = (lines.groupBy("seller_id")
-               .agg(money_total(line_revenue()).alias("revenue")))
-    return (activity.join(revenue, "seller_id", "left")
+    return (scorecard_contributions(orders, items, reviews)
+            .where(F.col("seller_id").isNotNull())
+            .groupBy("seller_id")
+            .agg(F.count_distinct(F.when(F.col("_o") > 0, F.col("month"))).alias("months_active"),
+                 F.sum("_o").alias("orders"), F.sum("_l").alias("late_orders"),
+                 F.try_divide(F.sum("_ss"), F.sum("_sn")).alias("avg_review_score"),
+                 F.round(F.sum("_r"), 2).cast("double").alias("revenue"))
+            .where(F.col("orders") > 0)
+            .withColumn("late_share", F.try_divide(F.col("late_orders"), F.col("orders")))
             .select("seller_id", "months_active", "orders", "late_orders", "late_share",
                     "revenue", "avg_review_score"))
 

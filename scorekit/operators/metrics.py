@@ -139,20 +139,17 @@ def order_facts(items: DataFrame, reviews: DataFrame) -> DataFrame:
             .withColumn("_anchor", F.row_number().over(first) == 1))
 
 
-def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
-                     sellers: DataFrame) -> DataFrame:
-    """The gold seller-month scorecard.
-
-    One row per order group ``(seller_id, month)``, repeated once per master
-    listing of the seller (none gives one row with NULL ``seller_state``).
-
-    Plan: orders (one row each) are joined once with :func:`order_facts` on
-    ``order_id``.  Each joined row contributes to its order's group (count,
-    lateness and reviews, counted on the anchor row or the lone row of an
-    order without facts) and, for a line fact, revenue to the line seller's
-    group in the order's month.  One aggregation over ``(seller_id, month)``
-    then builds every group; groups without orders are dropped, and revenue
-    never lands on a NULL seller or month.
+def scorecard_contributions(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What each order adds to seller totals, in one pass over orders.
+
+    Orders (one row each) are joined once with :func:`order_facts` on
+    ``order_id``.  Every joined row yields an *order* contribution to its
+    order's seller and month - the count and lateness on the anchor row (or
+    the lone row of an order without facts), review totals on the review
+    fact - and every line fact also yields a *line* contribution: revenue to
+    the line's own seller in the order's month.  Columns: ``seller_id, month,
+    _o`` (orders), ``_l`` (late orders), ``_ss``/``_sn`` (review sum/count),
+    ``_r`` (exact revenue) and ``_line`` (1 for line contributions).
     """
     keyed = orders.select("order_id", F.col("seller_id").alias("_order_seller"), "late",
                           utc_month("order_purchase_ts").alias("month"))
@@ -163,17 +160,30 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
         F.when(counts_order, 1).otherwise(0).alias("_o"),
         F.when(counts_order, F.col("late").cast("int")).alias("_l"),
         F.col("_score_sum").alias("_ss"), F.col("_score_n").alias("_sn"),
-        F.lit(None).cast(FACT_MONEY_TYPE).alias("_r"))
+        F.lit(None).cast(FACT_MONEY_TYPE).alias("_r"), F.lit(0).alias("_line"))
     as_line = F.struct(
         F.col("_line_seller").alias("seller_id"), F.col("month"), F.lit(0).alias("_o"),
         F.lit(None).cast("int").alias("_l"), F.lit(None).cast("bigint").alias("_ss"),
-        F.lit(None).cast("bigint").alias("_sn"), F.col("_rev").alias("_r"))
-    has_line_group = (F.col("_kind") == 1) & F.col("month").isNotNull()
-    contributions = (joined
-                     .select(F.explode(F.when(has_line_group, F.array(as_order, as_line))
-                                       .otherwise(F.array(as_order))).alias("_c"))
-                     .select("_c.*"))
-    groups = (contributions.groupBy("seller_id", "month")
+        F.lit(None).cast("bigint").alias("_sn"), F.col("_rev").alias("_r"),
+        F.lit(1).alias("_line"))
+    both = F.when(F.col("_kind") == 1, F.array(as_order, as_line)).otherwise(F.array(as_order))
+    return joined.select(F.explode(both).alias("_c")).select("_c.*")
+
+
+def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
+                     sellers: DataFrame) -> DataFrame:
+    """The gold seller-month scorecard.
+
+    One row per order group ``(seller_id, month)``, repeated once per master
+    listing of the seller (none gives one row with NULL ``seller_state``).
+    One aggregation of :func:`scorecard_contributions` builds every group;
+    groups without orders are dropped, and line revenue never lands on a NULL
+    seller or month (NULL keys never match).
+    """
+    attachable = (F.col("_line") == 0) | (F.col("seller_id").isNotNull() & F.col("month").isNotNull())
+    groups = (scorecard_contributions(orders, items, reviews)
+              .where(attachable)
+              .groupBy("seller_id", "month")
               .agg(F.sum("_o").alias("orders"), F.sum("_l").alias("late_orders"),
                    F.try_divide(F.sum("_ss"), F.sum("_sn")).alias("avg_review_score"),
                    F.round(F.sum("_r"), 2).cast("double").alias("revenue"))
