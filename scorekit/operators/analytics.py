@@ -66,18 +66,19 @@ def seller_lifetime_scorecard(orders: DataFrame, items: DataFrame, reviews: Data
 def unattributed_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Line revenue whose (line seller, month) has no order group of its own.
 
-    NULL seller or month never matches an order group, so such groups always
-    appear.
+    One aggregation of the scorecard contributions: a group loses its
+    revenue when it has lines but no orders.  Line contributions with a NULL
+    seller or month get a group of their own, since NULL never matches an
+    order group; such groups always appear.
     """
-    months = orders.select("order_id", utc_month("order_purchase_ts").alias("month"))
-    lines = (items.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
-             .select("order_id", "seller_id", line_revenue().alias("_rev"))
-             .join(months, "order_id"))
-    groups = (lines.groupBy("seller_id", "month")
-              .agg(money_total(F.col("_rev")).alias("lost_revenue"),
-                   F.count(F.lit(1)).alias("lines")))
-    own = orders.select("seller_id", utc_month("order_purchase_ts").alias("month"))
-    return groups.join(own, ["seller_id", "month"], "left_anti")
+    reviews = orders.sparkSession.createDataFrame([], "order_id string, review_score int")
+    c = scorecard_contributions(orders, items, reviews)
+    apart = ((F.col("_line") == 1) & (F.col("seller_id").isNull() | F.col("month").isNull()))
+    return (c.groupBy("seller_id", "month", apart.alias("_apart"))
+            .agg(F.sum("_o").alias("_orders"), F.sum("_n").alias("lines"),
+                 F.round(F.sum("_r"), 2).cast("double").alias("lost_revenue"))
+            .where((F.col("_orders") == 0) & (F.col("lines") > 0))
+            .select("seller_id", "month", "lost_revenue", "lines"))
 
 
 def orphan_reviews(order_reviews: DataFrame, order_headers: DataFrame) -> DataFrame:

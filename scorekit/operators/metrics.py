@@ -115,7 +115,8 @@ def order_facts(items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per-order facts as one tagged stream keyed by ``order_id``.
 
     Kind 0: the order's review totals.  Kind 1: the order's priced-line
-    revenue per line seller.  Exactly one fact per order is its ``_anchor``,
+    revenue per line seller, with ``_lines``, the number of those lines that
+    also have a quantity.  Exactly one fact per order is its ``_anchor``,
     which later carries the order's own count, so an order with several line
     sellers is still counted once - without collecting anything per order.
     Lines are hashed on (order, line seller) before they are summed, so a
@@ -125,13 +126,14 @@ def order_facts(items: DataFrame, reviews: DataFrame) -> DataFrame:
                 .select("order_id", F.lit(0).alias("_kind"),
                         F.lit(None).cast("string").alias("_line_seller"),
                         F.lit(None).cast(FACT_MONEY_TYPE).alias("_rev"),
-                        "_score_sum", "_score_n"))
+                        F.lit(0).cast("bigint").alias("_lines"), "_score_sum", "_score_n"))
     lines = (items.where(F.col("unit_price").isNotNull())
              .repartition("order_id", "seller_id")
              .groupBy("order_id", "seller_id")
-             .agg(F.sum(line_revenue()).cast(FACT_MONEY_TYPE).alias("_rev"))
+             .agg(F.sum(line_revenue()).cast(FACT_MONEY_TYPE).alias("_rev"),
+                  F.count(line_revenue()).alias("_lines"))
              .select("order_id", F.lit(1).alias("_kind"),
-                     F.col("seller_id").alias("_line_seller"), "_rev",
+                     F.col("seller_id").alias("_line_seller"), "_rev", "_lines",
                      F.lit(None).cast("bigint").alias("_score_sum"),
                      F.lit(None).cast("bigint").alias("_score_n")))
     first = Window.partitionBy("order_id").orderBy("_kind", "_line_seller")
@@ -149,7 +151,8 @@ def scorecard_contributions(orders: DataFrame, items: DataFrame, reviews: DataFr
     fact - and every line fact also yields a *line* contribution: revenue to
     the line's own seller in the order's month.  Columns: ``seller_id, month,
     _o`` (orders), ``_l`` (late orders), ``_ss``/``_sn`` (review sum/count),
-    ``_r`` (exact revenue) and ``_line`` (1 for line contributions).
+    ``_r`` (exact revenue), ``_n`` (lines with quantity and price) and
+    ``_line`` (1 for line contributions).
     """
     keyed = orders.select("order_id", F.col("seller_id").alias("_order_seller"), "late",
                           utc_month("order_purchase_ts").alias("month"))
@@ -160,12 +163,13 @@ def scorecard_contributions(orders: DataFrame, items: DataFrame, reviews: DataFr
         F.when(counts_order, 1).otherwise(0).alias("_o"),
         F.when(counts_order, F.col("late").cast("int")).alias("_l"),
         F.col("_score_sum").alias("_ss"), F.col("_score_n").alias("_sn"),
-        F.lit(None).cast(FACT_MONEY_TYPE).alias("_r"), F.lit(0).alias("_line"))
+        F.lit(None).cast(FACT_MONEY_TYPE).alias("_r"), F.lit(0).cast("bigint").alias("_n"),
+        F.lit(0).alias("_line"))
     as_line = F.struct(
         F.col("_line_seller").alias("seller_id"), F.col("month"), F.lit(0).alias("_o"),
         F.lit(None).cast("int").alias("_l"), F.lit(None).cast("bigint").alias("_ss"),
         F.lit(None).cast("bigint").alias("_sn"), F.col("_rev").alias("_r"),
-        F.lit(1).alias("_line"))
+        F.col("_lines").alias("_n"), F.lit(1).alias("_line"))
     both = F.when(F.col("_kind") == 1, F.array(as_order, as_line)).otherwise(F.array(as_order))
     return joined.select(F.explode(both).alias("_c")).select("_c.*")
 
