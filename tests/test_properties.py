@@ -100,3 +100,69 @@ def test_no_window_or_join_runs_in_a_single_partition(spark, sf001, job):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+SUMMARY_SCHEMA = ("seller_id string, seller_state string, month date, orders bigint, "
+                  "revenue decimal(12,2), late_orders bigint, late_rate double, avg_review_score double")
+
+
+def summary_rows():
+    import datetime as dt
+    import decimal
+    key = st.tuples(st.sampled_from(["S1", "S2", "S3", "S4", "S5"]),
+                    st.sampled_from([dt.date(2025, m, 1) for m in (1, 2, 3, 5, 6)]))
+    values = st.tuples(st.sampled_from(["VR", "MEN"]), st.integers(1, 9),
+                       st.sampled_from([None, decimal.Decimal("5.00"), decimal.Decimal("7.50"),
+                                        decimal.Decimal("9.99")]),
+                       st.sampled_from([None, 0, 1, 2]), st.sampled_from([None, 0.1, 0.2, 0.5]),
+                       st.sampled_from([None, 2.0, 3.5, 4.0]))
+    return st.dictionaries(key, values, max_size=14).map(
+        lambda d: [(k[0], v[0], k[1], v[1], v[2], v[3], v[4], v[5]) for k, v in d.items()])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=summary_rows())
+def test_random_summaries_rank_and_trend_like_the_reference_sql(spark, rows):
+    from scorekit.plans import reports_sql
+    root = tempfile.mkdtemp(prefix="scorekit-prop-")
+    spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(root, "scorecard_summary.parquet"))
+    assert_matches_sql(reports.top_sellers_from_summary(spark, root),
+                       reports_sql.TOP_SELLERS_FROM_SUMMARY_SQL, root)
+    assert_matches_sql(reports.review_drop_from_summary(spark, root),
+                       reports_sql.REVIEW_DROP_FROM_SUMMARY_SQL, root)
+
+
+def staged_lines():
+    import datetime as dt
+    line = st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.integers(1, 4),
+                     st.sampled_from(["S1", "S2", "S3"]), st.sampled_from(["VR", "MEN", "OSK"]),
+                     st.sampled_from(["2025-01-01", "2025-02-01"]), st.integers(0, 9))
+    minutes = {"f1": 0, "f2": 5, "f3": 5}
+    return st.lists(line, max_size=12).map(lambda ls: [
+        (f, dt.datetime(2025, 6, 1, 0, minutes[f]), r, s, state, m, str(o), f"{o}.00", "0", "0.0", "4.0")
+        for f, r, s, state, m, o in ls])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=staged_lines())
+def test_random_staged_files_replay_like_applying_them_one_by_one(spark, lines):
+    import datetime as dt
+    import decimal
+
+    from test_serving import LINES, _apply_files_one_by_one, _feed_one_by_one
+    from scorekit.operators import serving
+
+    # Lines sharing (file, row) are copies of one staged line, as when a file is staged twice.
+    first = {}
+    for ln in lines:
+        first.setdefault((ln[0], ln[2]), ln)
+    lines = [first[(ln[0], ln[2])] for ln in lines]
+    summary = [("S1", "VR", dt.date(2025, 1, 1), 1, decimal.Decimal("1.00"), 0, 0.0, None)]
+    sdf = spark.createDataFrame(summary, SUMMARY_SCHEMA)
+    typed = serving.load_lines_strict(spark.createDataFrame(lines, LINES))
+    got = [tuple(r) for r in serving.replay_files(sdf, typed).collect()]
+    expected = _apply_files_one_by_one(summary, lines)
+    assert_same_rows(got, expected)
+    feed = [tuple(r) for r in serving.change_feed(sdf, typed).collect()]
+    assert_same_rows(feed, _feed_one_by_one({("S1", "2025-01-01")}, lines))
