@@ -120,16 +120,30 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str] = SCORECARD_KEYS,
     return keep_newest(rows, keys, [F.col(c).desc_nulls_last() for c in order])
 
 
+class DuplicateKeyError(ValueError):
+    """An upsert source holds more than one row for a key."""
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = SCORECARD_KEYS,
            update_cols: Sequence[str] = SCORECARD_MEASURES,
-           columns: Sequence[str] = SCORECARD_COLUMNS) -> DataFrame:
+           columns: Sequence[str] = SCORECARD_COLUMNS, check_unique: bool = False) -> DataFrame:
     """Merge ``source`` (one row per key) into ``target``.
 
     Matched keys take the source's ``update_cols`` (NULLs included) and keep
     the target's other columns; source-only keys are inserted whole;
     target-only keys stay.  Presence markers, not ``coalesce``, choose each
     value, so a NULL source measure overwrites.  Keys match by ``=``.
+
+    With ``check_unique`` the source is checked first (one aggregation) and a
+    key held twice raises :class:`DuplicateKeyError`; otherwise the caller
+    guarantees uniqueness, as :func:`newest_per_key` does.
     """
+    if check_unique:
+        dup = (source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > 1).limit(3).collect())
+        if dup:
+            shown = ", ".join(str(tuple(r[k] for k in keys)) for r in dup)
+            raise DuplicateKeyError(f"upsert source repeats keys: {shown}")
     others = [c for c in columns if c not in keys]
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in others],
                       F.lit(True).alias("_in_t"))

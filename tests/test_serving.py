@@ -161,3 +161,12 @@ def test_summary_refresh_loads_once_and_skips_writes_when_nothing_is_pending(spa
     assert sorted(first, key=repr) == sorted(second, key=repr)
     assert sorted(os.listdir(os.path.join(scratch_dir, "summary"))) == versions
     assert_matches_sql(spark.createDataFrame(second, SUMMARY), serving_sql.SUMMARY_REFRESH_SQL, root)
+
+
+def test_upsert_can_refuse_a_source_that_repeats_a_key(spark):
+    target = spark.createDataFrame([], SUMMARY)
+    twice = spark.createDataFrame([("S1", "VR", dt.date(2025, 1, 1), 1, None, 0, 0.0, None),
+                                   ("S1", "VR", dt.date(2025, 1, 1), 2, None, 0, 0.0, None)], SUMMARY)
+    with pytest.raises(serving.DuplicateKeyError):
+        serving.upsert(target, twice, check_unique=True)
+    assert serving.upsert(target, twice.limit(1), check_unique=True).count() == 1
