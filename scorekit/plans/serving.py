@@ -18,7 +18,7 @@ from scorekit.schemas import SCORECARD_COLUMNS
 from scorekit.session import workspace_dir
 from scorekit.sources import csv as csv_io
 from scorekit.sources.tables import publish_version, read_latest, read_raw
-from scorekit.streaming import landing, versions
+from scorekit.streaming import landing, late_counts, versions
 
 EXPORTS_FILE = "scorecard_exports.parquet"
 EXPORTS_SCHEMA = ("file_name string, file_modified_at timestamp, row_no int, seller_id string, "
@@ -170,9 +170,8 @@ def late_deliveries_daily_stream(spark: SparkSession, root: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Running late deliveries per seller and delivery day, revisions withdrawn."""
     out_dir = out_dir or _run_dir(spark, "late_deliveries_daily_stream", root)
-    state = os.path.join(out_dir, "newest_orders")
     counts = os.path.join(out_dir, "late_by_day")
-    versions.maintain_newest_orders(spark, root, state, ORDER_HEADERS_SCHEMA,
-                                    glob="order_headers.parquet", counts_root=counts)
-    return read_latest(spark, counts).select("seller_id", "delivery_date", "late_orders")
-
+    late_counts.maintain_late_counts(spark, root, counts, ORDER_HEADERS_SCHEMA,
+                                     glob="order_headers.parquet")
+    return late_counts.late_counts(spark, counts).select("seller_id", "delivery_date",
+                                                         "late_orders")

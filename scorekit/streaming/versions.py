@@ -8,24 +8,19 @@ replaces a newer one - and publishes the result as the next snapshot.  A
 replayed batch merges the same rows again and yields the same snapshot, so
 restarts neither lose nor double anything.
 
-Running late-delivery counts per seller and delivery day are maintained the
-same way: the groups a batch touches (through the old and the new version of
-each order it revises) are recounted from the new state and swapped in.
+Running late-delivery counts live in ``scorekit.streaming.late_counts``,
+which keeps per-order state in Spark's state store instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from scorekit.functions.periods import utc_date
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import silver as silver_ops
 from scorekit.sources.tables import publish_version, read_latest
 from scorekit.streaming.landing import file_stream, run_until_caught_up
 
-COUNT_KEYS = ("seller_id", "delivery_date")
-
 
 def merge_newest(state: DataFrame | None, versions: DataFrame) -> DataFrame:
     """State with ``versions`` applied: newest landed version per order."""
@@ -37,59 +32,18 @@ def merge_newest(state: DataFrame | None, versions: DataFrame) -> DataFrame:
     return untouched.unionByName(silver_ops.latest_bronze_orders(contenders))
 
 
-def late_by_day(typed_orders: DataFrame) -> DataFrame:
-    """Late current orders per seller and UTC delivery day."""
-    return (typed_orders.where(F.col("late"))
-            .groupBy("seller_id", utc_date("delivered_at").alias("delivery_date"))
-            .agg(F.count(F.lit(1)).alias("late_orders")))
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def recount_touched(counts: DataFrame | None, new_state_typed: DataFrame,
-                    touched_orders: DataFrame) -> DataFrame:
-    """Counts with every group touched by ``touched_orders`` recomputed."""
-    fresh_all = late_by_day(new_state_typed)
-    if counts is None:
-        return fresh_all
-    groups = (touched_orders.select("seller_id", utc_date("delivered_at").alias("delivery_date"))
-              .distinct())
-    kept = counts.join(groups, _null_safe_keys(counts, groups, COUNT_KEYS), "left_anti")
-    fresh = fresh_all.join(groups, _null_safe_keys(fresh_all, groups, COUNT_KEYS), "left_semi")
-    return kept.unionByName(fresh)
-
-
 def maintain_newest_orders(spark: SparkSession, source_dir: str, state_root: str,
                            schema, glob: str = "*", fmt: str = "parquet",
-                           counts_root: str | None = None, max_files: int | None = None) -> None:
-    """Stream order versions into the newest-version state (and late counts).
+                           max_files: int | None = None) -> None:
+    """Stream order versions into the newest-version state.
 
-    ``state_root`` holds snapshots of bronze order text; ``counts_root``, when
-    given, holds snapshots of late deliveries per seller and day.
+    ``state_root`` holds snapshots of the bronze text of each order's newest
+    version.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         versions = bronze_ops.to_bronze(batch)
         state = read_latest(spark, state_root)
         publish_version(merge_newest(state, versions), state_root)
-        if counts_root is None:
-            return
-        new_state = read_latest(spark, state_root)
-        touched_ids = versions.select("order_id").distinct()
-        before = [] if state is None else [silver_ops.type_orders(
-            state.join(touched_ids, "order_id", "left_semi"))]
-        after = silver_ops.type_orders(new_state.join(touched_ids, "order_id", "left_semi"))
-        touched = after
-        for old in before:
-            touched = touched.unionByName(old)
-        counts = read_latest(spark, counts_root)
-        publish_version(recount_touched(counts, silver_ops.type_orders(new_state), touched),
-                        counts_root)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
     run_until_caught_up(stream, write_batch, state_root.rstrip("/") + ".progress")

@@ -5,14 +5,14 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from rows import RAW_SCHEMAS, at, item, order
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import silver as silver_ops
 from scorekit.plans.serving import EXPORTS_SCHEMA, ORDER_HEADERS_SCHEMA, ORDER_ITEMS_SCHEMA
-from scorekit.streaming import landing, versions
-from scorekit.streaming.versions import late_by_day
+from scorekit.streaming import landing, late_counts, versions
 
 
 def drop(folder, name, columns, rows):
@@ -68,16 +68,15 @@ def test_replayed_batch_adds_nothing_twice(spark, scratch_dir):
 
 def test_newest_version_survives_an_older_version_arriving_late(spark, scratch_dir):
     drops, state = os.path.join(scratch_dir, "drops"), os.path.join(scratch_dir, "state")
-    counts = os.path.join(scratch_dir, "counts")
     newer = order("O1", delivered="2025-01-25 00:00:00", file="b", landed=utc(at(10)))
     late_one = order("O2", delivered="2025-01-25 00:00:00", file="b", landed=utc(at(10)))
     older = order("O1", status="shipped", delivered=None, file="a", landed=utc(at(1)))
     drop(drops, "b.parquet", ORDER_COLS, [newer, late_one])
-    versions.maintain_newest_orders(spark, drops, state, ORDER_HEADERS_SCHEMA, counts_root=counts)
+    versions.maintain_newest_orders(spark, drops, state, ORDER_HEADERS_SCHEMA)
     drop(drops, "a.parquet", ORDER_COLS, [older])
     revision = order("O2", delivered="2025-01-15 00:00:00", file="c", landed=utc(at(20)))
     drop(drops, "c.parquet", ORDER_COLS, [revision])
-    versions.maintain_newest_orders(spark, drops, state, ORDER_HEADERS_SCHEMA, counts_root=counts)
+    versions.maintain_newest_orders(spark, drops, state, ORDER_HEADERS_SCHEMA)
     got = {r["order_id"]: r for r in versions.newest_orders(spark, state).collect()}
     assert got["O1"]["order_status"] == "delivered" and got["O1"]["late"] is True
     assert got["O2"]["late"] is False
@@ -87,10 +86,33 @@ def test_newest_version_survives_an_older_version_arriving_late(spark, scratch_d
     batch = silver_ops.silver_orders(bronze_ops.to_bronze(all_rows))
     assert_same_rows([tuple(r) for r in versions.newest_orders(spark, state).drop("_ingested_at").collect()],
                      [tuple(r) for r in batch.drop("_ingested_at").collect()])
-    from scorekit.sources.tables import read_latest
-    running = [tuple(r) for r in read_latest(spark, counts).collect()]
-    assert_same_rows(running, [tuple(r) for r in late_by_day(batch).collect()])
-    assert running == [("S1", dt.date(2025, 1, 25), 1)]
+
+
+def test_running_late_counts_withdraw_revised_orders(spark, scratch_dir):
+    drops, counts = os.path.join(scratch_dir, "drops"), os.path.join(scratch_dir, "counts")
+    first = [order("O1", delivered="2025-01-25 00:00:00", file="a", landed=utc(at(1))),
+             order("O2", delivered="2025-01-25 08:00:00", file="a", landed=utc(at(1))),
+             order("O3", seller="S2", delivered="2025-01-26 00:00:00", file="a", landed=utc(at(1)))]
+    drop(drops, "a.parquet", ORDER_COLS, first)
+    late_counts.maintain_late_counts(spark, drops, counts, ORDER_HEADERS_SCHEMA)
+    got = {(r[0], r[1]): r[2] for r in late_counts.late_counts(spark, counts).collect()}
+    assert got == {("S1", dt.date(2025, 1, 25)): 2, ("S2", dt.date(2025, 1, 26)): 1}
+    # O1 is revised to on time; an older O3 version arrives late and must not win;
+    # O4 arrives late by landing but is the only version.
+    later = [order("O1", delivered="2025-01-19 00:00:00", file="b", landed=utc(at(5))),
+             order("O3", seller="S2", delivered=None, status="shipped", file="b", landed=utc(at(0))),
+             order("O4", seller="S2", delivered="2025-01-26 09:00:00", file="b", landed=utc(at(5)))]
+    drop(drops, "b.parquet", ORDER_COLS, later)
+    late_counts.maintain_late_counts(spark, drops, counts, ORDER_HEADERS_SCHEMA)
+    late_counts.maintain_late_counts(spark, drops, counts, ORDER_HEADERS_SCHEMA)
+    got = {(r[0], r[1]): r[2] for r in late_counts.late_counts(spark, counts).collect()}
+    assert got == {("S1", dt.date(2025, 1, 25)): 1, ("S2", dt.date(2025, 1, 26)): 2}
+    all_rows = spark.createDataFrame([r[:-1] + (r[-1].replace(tzinfo=None),) for r in first + later],
+                                     RAW_SCHEMAS["order_headers"])
+    batch = silver_ops.silver_orders(bronze_ops.to_bronze(all_rows))
+    expected = (batch.where("late").groupBy("seller_id", F.to_date("delivered_at").alias("d"))
+                .count().collect())
+    assert_same_rows([(k[0], k[1], v) for k, v in got.items()], [tuple(r) for r in expected])
 
 
 def test_twice_staged_export_loads_once(spark, scratch_dir):
