@@ -61,6 +61,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder the calling job created earlier in the same run."""
+    fs, p, _ = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):

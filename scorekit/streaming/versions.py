@@ -1,12 +1,23 @@
 """Keeping the newest version of every order as order versions stream in.
 
-The maintained state is the bronze text of each order's newest version,
-published as numbered snapshots (see ``scorekit.sources.tables``).  Each
-micro-batch merges its versions with the state rows of the same orders and
-keeps the newest by landing time - so an older version arriving late never
-replaces a newer one - and publishes the result as the next snapshot.  A
-replayed batch merges the same rows again and yields the same snapshot, so
-restarts neither lose nor double anything.
+The maintained state is the bronze text of each order's newest version, in a
+table partitioned by ``_home``: the landing month of the first version seen
+of the order.  An order never changes partition, so no partition ever
+empties, and revisions - which land soon after the first version - touch few
+partitions.  Each micro-batch
+
+1. finds the partition of every order it carries (reading only the
+   ``order_id`` and ``_home`` columns of the state; new orders get the month
+   of their earliest version in the batch),
+2. merges its versions with those partitions and keeps the newest version of
+   each order by landing time - an older version arriving late never replaces
+   a newer one,
+3. writes the merged partitions to a staging folder of its own and replaces
+   exactly those partitions of the state (dynamic partition overwrite).
+
+A replayed batch merges the same rows again with the same result, so restarts
+neither lose nor double anything.  ``merge_newest`` is the same merge for
+callers that keep the state as whole snapshots.
 
 Running late-delivery counts live in ``scorekit.streaming.late_counts``,
 which keeps per-order state in Spark's state store instead.
@@ -14,11 +25,13 @@ which keeps per-order state in Spark's state store instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from scorekit.functions.periods import utc_month
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import silver as silver_ops
-from scorekit.sources.tables import publish_version, read_latest
+from scorekit.sources.tables import path_exists, remove_own_folder
 from scorekit.streaming.landing import file_stream, run_until_caught_up
 
 
@@ -32,18 +45,47 @@ def merge_newest(state: DataFrame | None, versions: DataFrame) -> DataFrame:
     return untouched.unionByName(silver_ops.latest_bronze_orders(contenders))
 
 
+HOME = "_home"
+
+
+def _home_month(landed: str = "_landed_at"):
+    return F.date_format(utc_month(landed), "yyyy-MM")
+
+
+def upsert_newest(spark: SparkSession, state_root: str, versions: DataFrame, batch_id: int) -> None:
+    """Merge bronze order ``versions`` into the partitioned newest-version state."""
+    if versions.isEmpty():
+        return
+    if not path_exists(spark, state_root):
+        first = silver_ops.latest_bronze_orders(
+            versions.withColumn(HOME, F.min(_home_month()).over(Window.partitionBy("order_id"))))
+        first.write.mode("overwrite").partitionBy(HOME).parquet(state_root)
+        return
+    state = spark.read.parquet(state_root)
+    ids = versions.select("order_id").distinct()
+    homes = state.select("order_id", HOME).join(ids, "order_id", "left_semi")
+    new_homes = (versions.join(homes, "order_id", "left_anti")
+                 .groupBy("order_id").agg(F.min(_home_month()).alias(HOME)))
+    placed = versions.join(homes.unionByName(new_homes), "order_id")
+    touched = [r[HOME] for r in placed.select(HOME).distinct().collect()]
+    in_touched = F.col(HOME).isin([t for t in touched if t is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(HOME).isNull()
+    current = state.where(in_touched)
+    merged = silver_ops.latest_bronze_orders(current.unionByName(placed))
+    staging = f"{state_root.rstrip('/')}.staging/batch={batch_id}"
+    merged.write.mode("overwrite").partitionBy(HOME).parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(HOME).parquet(state_root))
+    remove_own_folder(spark, staging)
+
+
 def maintain_newest_orders(spark: SparkSession, source_dir: str, state_root: str,
                            schema, glob: str = "*", fmt: str = "parquet",
                            max_files: int | None = None) -> None:
-    """Stream order versions into the newest-version state.
-
-    ``state_root`` holds snapshots of the bronze text of each order's newest
-    version.
-    """
+    """Stream order versions into the partitioned newest-version state."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        versions = bronze_ops.to_bronze(batch)
-        state = read_latest(spark, state_root)
-        publish_version(merge_newest(state, versions), state_root)
+        upsert_newest(spark, state_root, bronze_ops.to_bronze(batch), batch_id)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
     run_until_caught_up(stream, write_batch, state_root.rstrip("/") + ".progress")
@@ -51,5 +93,6 @@ def maintain_newest_orders(spark: SparkSession, source_dir: str, state_root: str
 
 def newest_orders(spark: SparkSession, state_root: str) -> DataFrame | None:
     """The maintained orders, typed as silver orders."""
-    state = read_latest(spark, state_root)
-    return None if state is None else silver_ops.type_orders(state)
+    if not path_exists(spark, state_root):
+        return None
+    return silver_ops.type_orders(spark.read.parquet(state_root).drop(HOME))

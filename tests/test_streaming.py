@@ -128,3 +128,24 @@ def test_twice_staged_export_loads_once(spark, scratch_dir):
     got = spark.read.parquet(target)
     assert got.count() == 2
     assert got.where("seller_id = 'S2'").first()["revenue"] is None
+
+
+def test_revisions_rewrite_only_the_partitions_of_their_orders(spark, scratch_dir):
+    drops, state = os.path.join(scratch_dir, "drops"), os.path.join(scratch_dir, "state")
+    feb = dt.datetime(2025, 2, 10, tzinfo=dt.timezone.utc)
+    apr = dt.datetime(2025, 4, 10, tzinfo=dt.timezone.utc)
+    drop(drops, "feb.parquet", ORDER_COLS, [order("O1", status="shipped", file="f", landed=feb),
+                                           order("O2", file="f", landed=feb)])
+    drop(drops, "mar.parquet", ORDER_COLS, [order("O3", file="m", landed=feb + dt.timedelta(days=30))])
+    versions.maintain_newest_orders(spark, drops, state, ORDER_HEADERS_SCHEMA)
+    march = os.path.join(state, "_home=2025-03")
+    before = sorted(os.listdir(march))
+    drop(drops, "apr.parquet", ORDER_COLS, [order("O1", delivered="2025-01-12 00:00:00", file="a", landed=apr),
+                                           order("O4", file="a", landed=apr)])
+    versions.maintain_newest_orders(spark, drops, state, ORDER_HEADERS_SCHEMA)
+    assert sorted(os.listdir(march)) == before
+    homes = {r["order_id"]: r["_home"] for r in spark.read.parquet(state).collect()}
+    assert homes == {"O1": "2025-02", "O2": "2025-02", "O3": "2025-03", "O4": "2025-04"}
+    got = {r["order_id"]: r["order_status"] for r in versions.newest_orders(spark, state).collect()}
+    assert got == {"O1": "delivered", "O2": "delivered", "O3": "delivered", "O4": "delivered"}
+    assert not os.path.exists(state + ".staging/batch=1")
