@@ -46,30 +46,35 @@ def exclude(df: DataFrame, groups: DataFrame, keys: Sequence[str] = KEYS) -> Dat
     return df.join(groups, null_safe_on(df, groups, keys), "left_anti")
 
 
-def touched_groups(orders_before: DataFrame | None, orders_after: DataFrame,
+def order_keys(orders: DataFrame) -> DataFrame:
+    """``order_id, seller_id, month`` of typed silver orders."""
+    return orders.select("order_id", "seller_id", utc_month("order_purchase_ts").alias("month"))
+
+
+def touched_groups(before_keys: DataFrame | None, orders_after: DataFrame,
                    items_after: DataFrame, touched_orders: DataFrame,
                    new_sellers: DataFrame) -> DataFrame:
     """Distinct (seller_id, month) groups a batch of new rows can change.
 
     ``touched_orders`` holds the ``order_id`` of every new order version, line
     and review; ``new_sellers`` the ``seller_id`` of every new listing.
-    ``orders_before``/``orders_after`` are typed silver orders.
+    ``before_keys`` are :func:`order_keys` of the touched orders as they stood
+    before the batch; ``orders_after`` are typed silver orders after it.
     """
     ids = touched_orders.select("order_id").distinct()
-    order_sides = [orders_after] + ([orders_before] if orders_before is not None else [])
+    sides = [order_keys(orders_after).join(ids, "order_id", "left_semi")]
+    if before_keys is not None:
+        sides.append(before_keys)
     parts = []
-    for orders in order_sides:
-        mine = orders.join(ids, "order_id", "left_semi").select(
-            "order_id", "seller_id", utc_month("order_purchase_ts").alias("month"))
+    for mine in sides:
         parts.append(mine.select(*KEYS))
         lines = items_after.join(ids, "order_id", "left_semi").select("order_id", "seller_id")
         parts.append(lines.join(mine.select("order_id", "month"), "order_id").select(*KEYS))
     sellers = new_sellers.select("seller_id").distinct()
-    months_of_new_sellers = (orders_after.select("seller_id", utc_month("order_purchase_ts").alias("month"))
+    after_months = order_keys(orders_after).select("order_id", "month")
+    months_of_new_sellers = (order_keys(orders_after).select(*KEYS)
                              .unionByName(items_after.select("seller_id", "order_id")
-                                          .join(orders_after.select(
-                                              "order_id", utc_month("order_purchase_ts").alias("month")),
-                                              "order_id").select(*KEYS))
+                                          .join(after_months, "order_id").select(*KEYS))
                              .join(sellers, "seller_id", "left_semi"))
     parts.append(months_of_new_sellers)
     out = parts[0]

@@ -2,9 +2,9 @@
 
 ``apply_arrival`` is the scheduled job: given the rows that landed since the
 last run, it appends them to the landed history, merges new order versions
-into the newest-version state, finds the seller-months they touch, and
-publishes a new gold version in which only those seller-months were
-recomputed.  Every step writes its table, so each run starts from storage,
+into the newest-version state (rewriting only the partitions of the orders
+that arrived), finds the seller-months they touch, and publishes a new gold
+version in which only those seller-months were recomputed.  Every step writes its table, so each run starts from storage,
 not from a growing lineage.
 
 ``gold_incremental_refresh`` replays the raw tables in landing order, one
@@ -15,6 +15,7 @@ built from all rows at once.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from scorekit.operators import silver as silver_ops
 from scorekit.plans.layers import raw_tables
 from scorekit.schemas import BRONZE_TABLES, GOLD_SCHEMA
 from scorekit.session import workspace_dir
-from scorekit.sources.tables import path_exists, publish_version, read_latest
-from scorekit.streaming.versions import merge_newest
+from scorekit.sources.tables import (path_exists, publish_version, read_latest,
+                                     remove_own_folder)
+from scorekit.streaming.versions import HOME, upsert_newest
 
 
 def _landed(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -49,16 +51,33 @@ def _append_new_drops(spark: SparkSession, rows: DataFrame, target: str) -> None
 def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFrame]) -> None:
     """Fold one batch of landed raw rows into the maintained gold table.
 
-    ``arrived`` maps raw dataset names to their newly landed rows.
+    ``arrived`` maps raw dataset names to their newly landed rows.  The
+    newest-orders state is updated partition by partition (only the
+    partitions of the orders that arrived are rewritten); gold is published
+    as a whole new version, so readers switch to it at once.
     """
     bronze = {BRONZE_TABLES[n]: bronze_ops.to_bronze(df) for n, df in arrived.items()}
     orders_root = os.path.join(state_dir, "newest_orders")
     gold_root = os.path.join(state_dir, "gold")
+    run = uuid.uuid4().hex
 
-    state_before = read_latest(spark, orders_root)
-    orders_before = None if state_before is None else silver_ops.type_orders(state_before)
-    publish_version(merge_newest(state_before, bronze["bronze_orders"]), orders_root)
-    orders_after = silver_ops.type_orders(read_latest(spark, orders_root))
+    touched_orders = (bronze["bronze_orders"].select("order_id")
+                      .unionByName(bronze["bronze_order_items"].select("order_id"))
+                      .unionByName(bronze["bronze_order_reviews"].select("order_id")))
+    before_keys = None
+    if path_exists(spark, orders_root):
+        # The upsert below replaces state files in place, so the touched
+        # orders' previous keys are written out first.
+        scratch = os.path.join(state_dir, "_before", run)
+        before = silver_ops.type_orders(spark.read.parquet(orders_root).drop(HOME))
+        (incremental.order_keys(before.join(touched_orders.distinct(), "order_id", "left_semi"))
+         .write.mode("overwrite").parquet(scratch))
+        before_keys = spark.read.parquet(scratch)
+    upsert_newest(spark, orders_root, bronze["bronze_orders"], run)
+    if path_exists(spark, orders_root):
+        orders_after = silver_ops.type_orders(spark.read.parquet(orders_root).drop(HOME))
+    else:
+        orders_after = silver_ops.type_orders(bronze["bronze_orders"])
 
     for name in ("bronze_order_items", "bronze_order_reviews", "bronze_sellers"):
         _append_new_drops(spark, bronze[name], os.path.join(state_dir, name))
@@ -66,16 +85,15 @@ def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFr
     items = silver_ops.silver_items(_landed(spark, state_dir, "bronze_order_items"), sellers)
     reviews = silver_ops.silver_reviews(_landed(spark, state_dir, "bronze_order_reviews"))
 
-    touched_orders = (bronze["bronze_orders"].select("order_id")
-                      .unionByName(bronze["bronze_order_items"].select("order_id"))
-                      .unionByName(bronze["bronze_order_reviews"].select("order_id")))
-    groups = incremental.touched_groups(orders_before, orders_after, items, touched_orders,
+    groups = incremental.touched_groups(before_keys, orders_after, items, touched_orders,
                                         bronze["bronze_sellers"])
     fresh = incremental.recompute_groups(groups, orders_after, items, reviews, sellers)
     gold = read_latest(spark, gold_root)
     if gold is None:
         gold = spark.createDataFrame([], GOLD_SCHEMA)
     publish_version(incremental.replace_groups(gold, groups, fresh), gold_root)
+    if before_keys is not None:
+        remove_own_folder(spark, os.path.join(state_dir, "_before", run))
 
 
 def landing_periods(raws: dict[str, DataFrame], months: int) -> list[int]:

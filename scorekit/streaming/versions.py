@@ -52,8 +52,13 @@ def _home_month(landed: str = "_landed_at"):
     return F.date_format(utc_month(landed), "yyyy-MM")
 
 
-def upsert_newest(spark: SparkSession, state_root: str, versions: DataFrame, batch_id: int) -> None:
-    """Merge bronze order ``versions`` into the partitioned newest-version state."""
+def upsert_newest(spark: SparkSession, state_root: str, versions: DataFrame,
+                  batch_id: int | str) -> None:
+    """Merge bronze order ``versions`` into the partitioned newest-version state.
+
+    ``batch_id`` names the staging folder of this merge; a replay of the same
+    batch reuses it.
+    """
     if versions.isEmpty():
         return
     if not path_exists(spark, state_root):
