@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the layer tables.
+"""Cross-check SQL (DuckDB dialect) for the layer tables.
 
 Each constant is a complete query over the raw datasets registered as views
 under their own names (``sellers``, ``order_headers``, ``order_items``,

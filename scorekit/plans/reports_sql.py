@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scorecard reports.
+"""Cross-check SQL (DuckDB dialect) for the scorecard reports.
 
 "Previous row" is computed here over the distinct seller-months with
 ``lag`` and joined back null-safely - a different route from the Spark

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the serving queries.
+"""Cross-check SQL (DuckDB dialect) for the serving queries.
 
 Views: ``scorecard_summary`` and ``scorecard_exports`` under their own names.
 """

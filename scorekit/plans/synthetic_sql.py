@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the test-data jobs."""
+"""Cross-check SQL (DuckDB dialect) for the test-data jobs."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Silver and gold rules on small hand-built drops, and agreement with the
-reference SQL on the shared tables."""
+cross-check SQL on the shared tables."""
 
 import datetime as dt
 import os

@@ -1,4 +1,4 @@
-"""Properties: randomised drops against the reference SQL, idempotence,
+"""Properties: randomised drops against the cross-check SQL, idempotence,
 partition independence and plan shape."""
 
 import os
@@ -57,7 +57,7 @@ def _landed(rows):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(orders=order_rows(), items=item_rows(), reviews=review_rows(), sellers=seller_rows())
-def test_random_drops_match_the_reference_sql(spark, orders, items, reviews, sellers):
+def test_random_drops_match_the_cross_check_sql(spark, orders, items, reviews, sellers):
     root = tempfile.mkdtemp(prefix="scorekit-prop-")
     for name, rows in (("order_headers", orders), ("order_items", items),
                        ("order_reviews", reviews), ("sellers", sellers)):
@@ -122,7 +122,7 @@ def summary_rows():
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=summary_rows())
-def test_random_summaries_rank_and_trend_like_the_reference_sql(spark, rows):
+def test_random_summaries_rank_and_trend_like_the_cross_check_sql(spark, rows):
     from scorekit.plans import reports_sql
     root = tempfile.mkdtemp(prefix="scorekit-prop-")
     spark.createDataFrame(rows, SUMMARY_SCHEMA).coalesce(1).write.parquet(

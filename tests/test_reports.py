@@ -1,5 +1,5 @@
 """Report rules on hand-built seller-month rows, and agreement with the
-reference SQL on the shared tables."""
+cross-check SQL on the shared tables."""
 
 import datetime as dt
 import os
@@ -90,7 +90,7 @@ QUERIES = ["top_sellers_by_month", "top_sellers_from_summary", "revenue_rank_mov
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_reports_match_reference_sql(spark, name):
+def test_reports_match_cross_check_sql(spark, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     sql = getattr(reports_sql, f"{name.upper()}_SQL")
     assert_matches_sql(getattr(report_jobs, name)(spark, root), sql, root)

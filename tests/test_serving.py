@@ -147,7 +147,7 @@ def test_pending_changes_skip_equal_measures_and_ignore_state(spark):
 @pytest.mark.parametrize("name", ["summary_upsert", "summary_pending_changes",
                                   "summary_refresh_by_file", "load_serving_csv_strict",
                                   "serving_conform"])
-def test_serving_queries_match_reference_sql(spark, name):
+def test_serving_queries_match_cross_check_sql(spark, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     assert_matches_sql(getattr(serving_jobs, name)(spark, root),
                        getattr(serving_sql, f"{name.upper()}_SQL"), root)
