@@ -154,12 +154,12 @@ def test_null_seller_group_keeps_its_reviews_but_gets_no_revenue(spark):
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_gold_matches_reference_sql(spark, name):
+def test_gold_matches_cross_check_sql(spark, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], name)
     assert_matches_sql(layers.gold_seller_month(spark, root), layers_sql.GOLD_SELLER_MONTH_SQL, root)
 
 
-def test_silver_matches_reference_sql(spark, sf001):
+def test_silver_matches_cross_check_sql(spark, sf001):
     s = layers.silver_frames(spark, sf001)
     assert_matches_sql(s.orders.select("order_id", "customer_id", "seller_id", "order_status",
                                        "order_purchase_ts", "estimated_delivery_at",
