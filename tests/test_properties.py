@@ -166,3 +166,45 @@ def test_random_staged_files_replay_like_applying_them_one_by_one(spark, lines):
     assert_same_rows(got, expected)
     feed = [tuple(r) for r in serving.change_feed(sdf, typed).collect()]
     assert_same_rows(feed, _feed_one_by_one({("S1", "2025-01-01")}, lines))
+
+
+# Made-up field texts: ISO-ish date-times, numbers and junk, assembled from parts.
+_DATE = st.sampled_from(["2025-01-31", "2024-02-29", "2025-02-30", "2025-13-01", "2025-1-05"])
+_SEP = st.sampled_from([" ", "T", "t", "  "])
+_CLOCK = st.sampled_from(["23:30", "23:30:05", "23:30:05.5", "23:30:05.123456", "24:00", "7:05"])
+_ZONE = st.sampled_from(["", "Z", "+02:00", "-03:00", "+0530", "z", " UTC"])
+_PAD = st.sampled_from(["", " ", "  "])
+TIMESTAMP_TEXT = st.one_of(
+    st.builds(lambda p, d, s, c, z, q: p + d + s + c + z + q, _PAD, _DATE, _SEP, _CLOCK, _ZONE, _PAD),
+    st.sampled_from(["", "N/A", "31/01/2025 23:30", "2025-01-31"]), st.none())
+NUMBER_TEXT = st.one_of(
+    st.builds(lambda p, sign, a, b, q: p + sign + a + b + q, _PAD, st.sampled_from(["", "-", "+"]),
+              st.sampled_from(["0", "7", "42", "1299", "99999999999"]),
+              st.sampled_from(["", ".5", ".50", ".005", ",50", "."]), _PAD),
+    st.sampled_from(["", "NA", "NaN", "two", "1e3"]), st.none())
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(stamps=st.lists(TIMESTAMP_TEXT, min_size=1, max_size=40),
+       numbers=st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_strict_parsers_agree_with_the_cross_check_sql(spark, stamps, numbers):
+    import duckdb
+    from pyspark.sql import functions as F
+
+    from scorekit.functions import parse_decimal_text, parse_utc_timestamp, parse_whole_number
+    from scorekit.functions.parsing import with_utc_timestamps
+
+    n = max(len(stamps), len(numbers))
+    rows = [(stamps[i % len(stamps)], numbers[i % len(numbers)]) for i in range(n)]
+    df = spark.createDataFrame(rows, "t string, x string")
+    got = df.select(F.unix_micros(parse_utc_timestamp("t")).alias("t"),
+                    parse_whole_number("x").alias("w"), parse_decimal_text("x").alias("d")).collect()
+    staged = with_utc_timestamps(df, ["t"]).select(F.unix_micros("t")).collect()
+    assert [r[0] for r in staged] == [r["t"] for r in got]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE v (i INTEGER, t VARCHAR, x VARCHAR)")
+    con.executemany("INSERT INTO v VALUES (?, ?, ?)", [(i, t, x) for i, (t, x) in enumerate(rows)])
+    expected = con.execute(
+        f"SELECT epoch_us({layers_sql.ts_sql('t')}), {layers_sql.whole_sql('x')}, "
+        f"{layers_sql.decimal_sql('x')} FROM v ORDER BY i").fetchall()
+    assert [(r["t"], r["w"], r["d"]) for r in got] == [tuple(e) for e in expected]
