@@ -149,3 +149,28 @@ def test_revisions_rewrite_only_the_partitions_of_their_orders(spark, scratch_di
     got = {r["order_id"]: r["order_status"] for r in versions.newest_orders(spark, state).collect()}
     assert got == {"O1": "delivered", "O2": "delivered", "O3": "delivered", "O4": "delivered"}
     assert not os.path.exists(state + ".staging/batch=1")
+
+
+def test_summary_refresh_over_successive_staged_files(spark, scratch_dir):
+    from scorekit.plans.serving import refresh_summary
+    staged, out = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "serving")
+    cols = [f.split()[0] for f in EXPORTS_SCHEMA.split(", ")]
+    empty = spark.createDataFrame([], "seller_id string, seller_state string, month date, "
+                                      "orders bigint, revenue decimal(12,2), late_orders bigint, "
+                                      "late_rate double, avg_review_score double")
+    t1 = utc(dt.datetime(2025, 6, 1))
+    first = [("e1", t1, 1, "S1", "VR", "2025-01-01", "3", "10.00", "1", "0.33", "4.5"),
+             ("e1", t1, 2, "S2", "MEN", "2025-01-01", "1", "", "NULL", "", "")]
+    drop(staged, "e1.parquet", cols, first)
+    got = {r["seller_id"]: r for r in refresh_summary(spark, staged, empty, out, glob="*").collect()}
+    assert set(got) == {"S1", "S2"} and got["S2"]["revenue"] is None
+    versions_before = sorted(os.listdir(os.path.join(out, "summary")))
+    again = refresh_summary(spark, staged, empty, out, glob="*").collect()
+    assert sorted(os.listdir(os.path.join(out, "summary"))) == versions_before
+    assert len(again) == 2
+    t2 = utc(dt.datetime(2025, 7, 1))
+    drop(staged, "e2.parquet", cols, [("e2", t2, 1, "S1", "OSK", "2025-01-01", "4", "12.00", "2", "0.5", "3.0")])
+    got = {r["seller_id"]: r for r in refresh_summary(spark, staged, empty, out, glob="*").collect()}
+    assert len(got) == 2
+    assert (got["S1"]["orders"], got["S1"]["seller_state"]) == (4, "VR")
+    assert spark.read.parquet(os.path.join(out, "serving")).count() == 3
