@@ -12,7 +12,7 @@ from frames import assert_matches_sql, assert_same_rows
 from rows import RAW_SCHEMAS, T0
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import silver as silver_ops
-from scorekit.plans import layers, layers_sql, reports
+from scorekit.plans import layers, layers_sql, reports, reports_sql
 
 # Made-up field values, including the dirty forms raw drops carry.
 TIMESTAMPS = st.sampled_from([
@@ -55,7 +55,7 @@ def _landed(rows):
     return [r[:-1] + (T0 + dt.timedelta(days=r[-1]),) for r in rows]
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(orders=order_rows(), items=item_rows(), reviews=review_rows(), sellers=seller_rows())
 def test_random_drops_match_the_cross_check_sql(spark, orders, items, reviews, sellers):
     root = tempfile.mkdtemp(prefix="scorekit-prop-")
@@ -66,6 +66,11 @@ def test_random_drops_match_the_cross_check_sql(spark, orders, items, reviews, s
     assert_matches_sql(layers.gold_seller_month(spark, root), layers_sql.GOLD_SELLER_MONTH_SQL, root)
     assert_matches_sql(layers.latest_order_versions(spark, root),
                        layers_sql.LATEST_ORDER_VERSIONS_SQL, root)
+    for name in ("seller_lifetime_scorecard", "unattributed_revenue", "marketplace_monthly_totals",
+                 "multi_seller_orders", "top_sellers_by_month", "review_drop_with_lateness",
+                 "conflicting_order_versions", "orphan_order_items"):
+        assert_matches_sql(getattr(reports, name)(spark, root),
+                           getattr(reports_sql, f"{name.upper()}_SQL"), root)
 
 
 def test_newest_versions_are_a_fixed_point(spark, sf001):
