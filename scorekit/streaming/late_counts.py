@@ -1,130 +1,61 @@
 """Running late deliveries per seller and delivery day, with revisions.
 
-Each order counts by its current (newest) version.  Spark's streaming state
-store keeps, per ``order_id``, the newest version seen so far - only the
-fields that decide "newest" and the order's current contribution - so a
-micro-batch touches state for its own orders only.  When a batch changes an
-order's newest version, the order's old contribution is withdrawn (-1) and
-its new one added (+1); unchanged orders emit nothing.
-
-The deltas of a batch are folded into the counts table, published as the
-version numbered by the batch id.  A replayed batch finds its version already
-committed and adds nothing, so restarts never double count.
+Each order counts by its current (newest) version.  The stream keeps the
+newest version of every order in the partitioned state of
+:mod:`scorekit.streaming.versions`.  For each micro-batch:
+
+1. the touched orders' current versions are read from the state (only the
+   partitions holding them) and merged with the batch's versions;
+2. every touched order withdraws its old contribution (-1) and adds its new
+   one (+1) - unchanged orders net to zero - and the deltas are folded into
+   the counts table, published as the version numbered by the batch id;
+3. the state is updated with the batch's versions.
+
+Counts are written before the state, so a replayed batch either recomputes
+both (nothing was committed) or finds its counts version committed, skips
+them and only repeats the idempotent state update: restarts never double
+count.  Everything runs as DataFrame operations; the work per batch follows
+the orders it carries.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from scorekit.functions.parsing import with_utc_timestamps
-from scorekit.functions.periods import SECONDS_PER_DAY
+from scorekit.functions.periods import utc_date
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import silver as silver_ops
 from scorekit.sources.tables import path_exists, read_latest
-from scorekit.streaming.landing import file_stream
-
-# Text columns that settle versions still tied after landing time, hash and file.
-TIE_BREAK_COLUMNS = ("customer_id", "seller_id", "order_status", "order_purchase_ts",
-                     "estimated_delivery_at", "delivered_at")
-VERSION_FIELDS = ("_landed_us", "_row_hash", "_source_file", *TIE_BREAK_COLUMNS)
-STATE_SCHEMA = ("_landed_us long, _row_hash string, _source_file string, customer_id string, "
-                "seller_id string, order_status string, order_purchase_ts string, "
-                "estimated_delivery_at string, delivered_at string, "
-                "late boolean, delivery_day int")
-DELTA_SCHEMA = "seller_id string, delivery_day int, delta int"
+from scorekit.streaming.landing import file_stream, run_until_caught_up
+from scorekit.streaming.versions import HOME, upsert_newest
+
 COUNTS_SCHEMA = "seller_id string, delivery_date date, late_orders bigint"
 
 
-def _missing(v) -> bool:
-    return v is None or (not isinstance(v, str) and pd.isna(v))
-
-
-def _newest_key(row: dict) -> tuple:
-    """Sort key whose minimum is the newest version: latest landing, then the
-    smallest hash, then the smallest file, then the remaining text (NULL first)."""
-    def last(v):
-        return (1, "") if _missing(v) else (0, v)
-
-    def first(v):
-        return (0, "") if _missing(v) else (1, v)
-
-    landed = row["_landed_us"]
-    return ((1, 0) if _missing(landed) else (0, -int(landed)),
-            last(row["_row_hash"]), last(row["_source_file"]),
-            *[first(row[c]) for c in TIE_BREAK_COLUMNS])
-
-
-def _contribution(row: dict | None) -> tuple | None:
-    """(seller, day) the order adds one late delivery to, or None."""
-    if row is None or _missing(row["late"]) or not bool(row["late"]):
-        return None
-    day = row["delivery_day"]
-    return (None if _missing(row["seller_id"]) else row["seller_id"],
-            None if _missing(day) else int(day))
-
-
-def _state_values(row: dict, fields: list[str]) -> tuple:
-    """A row as plain Python values in state-schema order."""
-    out = []
-    for f in fields:
-        v = row[f]
-        if _missing(v):
-            out.append(None)
-        elif f in ("_landed_us", "delivery_day"):
-            out.append(int(v))
-        elif f == "late":
-            out.append(bool(v))
-        else:
-            out.append(str(v))
-    return tuple(out)
-
-
-def _track_newest(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: keep the newest version in state; emit contribution deltas."""
-    fields = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
-    old = dict(zip(fields, state.get)) if state.exists else None
-    candidates = [] if old is None else [old]
-    for pdf in batches:
-        candidates.extend(pdf[fields].to_dict("records"))
-    new = min(candidates, key=_newest_key)
-    if old is not None and _newest_key(new) == _newest_key(old):
-        return
-    state.update(_state_values(new, fields))
-    deltas = []
-    before, after = _contribution(old), _contribution(new)
-    if before != after:
-        if before is not None:
-            deltas.append((*before, -1))
-        if after is not None:
-            deltas.append((*after, 1))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=["seller_id", "delivery_day", "delta"])
-
-
-def versions_with_contribution(raw_versions: DataFrame) -> DataFrame:
-    """Order versions with the fields that rank them and their late contribution."""
-    b = (bronze_ops.to_bronze(raw_versions)
-         .withColumn("_delivered", F.col("delivered_at"))
-         .withColumn("_estimated", F.col("estimated_delivery_at")))
-    b = with_utc_timestamps(b, ["_delivered", "_estimated"])
-    day = F.floor(F.unix_seconds("_delivered") / F.lit(SECONDS_PER_DAY)).cast("int")
-    return b.select("order_id", F.unix_micros("_landed_at").alias("_landed_us"), "_row_hash",
-                    "_source_file", *TIE_BREAK_COLUMNS,
-                    silver_ops.flag_late("_delivered", "_estimated").alias("late"),
-                    day.alias("delivery_day"))
+def _late_contributions(bronze_orders: DataFrame, sign: int) -> DataFrame:
+    """``seller_id, delivery_date, delta`` for each late order among bronze versions."""
+    typed = silver_ops.type_orders(bronze_orders)
+    return (typed.where(F.col("late"))
+            .select("seller_id", utc_date("delivered_at").alias("delivery_date"),
+                    F.lit(sign).alias("delta")))
+
+
+def batch_deltas(spark: SparkSession, state_root: str, versions: DataFrame) -> DataFrame:
+    """+1/-1 late-count deltas of a batch of bronze order versions."""
+    ids = versions.select("order_id").distinct()
+    if path_exists(spark, state_root):
+        before = spark.read.parquet(state_root).drop(HOME).join(ids, "order_id", "left_semi")
+        after = silver_ops.latest_bronze_orders(before.unionByName(versions))
+        return _late_contributions(before, -1).unionByName(_late_contributions(after, 1))
+    return _late_contributions(silver_ops.latest_bronze_orders(versions), 1)
 
 
 def fold_deltas(counts: DataFrame | None, deltas: DataFrame) -> DataFrame:
     """Counts with a batch of +1/-1 deltas applied; groups reaching zero vanish."""
-    step = (deltas.groupBy("seller_id", "delivery_day").agg(F.sum("delta").alias("_d"))
-            .select("seller_id", F.date_from_unix_date("delivery_day").alias("delivery_date"), "_d"))
+    step = deltas.groupBy("seller_id", "delivery_date").agg(F.sum("delta").alias("_d"))
     if counts is None:
         merged = step.select("seller_id", "delivery_date", F.col("_d").alias("late_orders"))
     else:
@@ -141,26 +72,28 @@ def fold_deltas(counts: DataFrame | None, deltas: DataFrame) -> DataFrame:
 
 def maintain_late_counts(spark: SparkSession, source_dir: str, counts_root: str, schema,
                          glob: str = "*", fmt: str = "parquet", max_files: int | None = None,
-                         checkpoint: str | None = None) -> None:
-    """Stream order versions into running late counts per seller and day."""
-    def write_batch(deltas: DataFrame, batch_id: int) -> None:
-        target = os.path.join(counts_root, f"v={batch_id}")
-        if path_exists(spark, os.path.join(target, "_SUCCESS")) or deltas.isEmpty():
+                         state_root: str | None = None, checkpoint: str | None = None) -> None:
+    """Stream order versions into running late counts per seller and day.
+
+    ``state_root`` (default: beside the counts) holds the newest version of
+    every order.
+    """
+    state_root = state_root or counts_root.rstrip("/") + ".orders"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        versions = bronze_ops.to_bronze(batch)
+        if versions.isEmpty():
             return
-        current = read_latest(spark, counts_root)
-        fold_deltas(current, deltas).write.mode("overwrite").parquet(target)
+        target = os.path.join(counts_root, f"v={batch_id}")
+        if not path_exists(spark, os.path.join(target, "_SUCCESS")):
+            current = read_latest(spark, counts_root)
+            fold_deltas(current, batch_deltas(spark, state_root, versions)) \
+                .write.mode("overwrite").parquet(target)
+        upsert_newest(spark, state_root, versions, batch_id)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
-    deltas = (versions_with_contribution(stream)
-              .groupBy("order_id")
-              .applyInPandasWithState(_track_newest, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    query = (deltas.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint or counts_root.rstrip("/") + ".progress")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_until_caught_up(stream, write_batch,
+                        checkpoint or counts_root.rstrip("/") + ".progress")
 
 
 def late_counts(spark: SparkSession, counts_root: str) -> DataFrame:
