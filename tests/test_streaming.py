@@ -174,3 +174,14 @@ def test_summary_refresh_over_successive_staged_files(spark, scratch_dir):
     assert len(got) == 2
     assert (got["S1"]["orders"], got["S1"]["seller_state"]) == (4, "VR")
     assert spark.read.parquet(os.path.join(out, "serving")).count() == 3
+
+
+def test_snapshot_merge_keeps_the_newest_version(spark):
+    rows = [order("O1", status="shipped", file="a", landed=at(0)), order("O2", file="a", landed=at(0))]
+    state = versions.merge_newest(None, bronze_ops.to_bronze(spark.createDataFrame(rows, RAW_SCHEMAS["order_headers"])))
+    newer = [order("O1", status="delivered", file="b", landed=at(3)),
+             order("O2", status="shipped", file="c", landed=at(-1))]
+    merged = versions.merge_newest(state, bronze_ops.to_bronze(
+        spark.createDataFrame(newer, RAW_SCHEMAS["order_headers"])))
+    got = {r["order_id"]: r["order_status"] for r in merged.collect()}
+    assert got == {"O1": "delivered", "O2": "delivered"}
