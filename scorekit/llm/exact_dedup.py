@@ -4,7 +4,7 @@ A streaming aggregation keeps one entry per text digest in a RocksDB state
 store, without expiry: the digest, the id of the document that stays, where its
 content lies, and the number of copies.  State and progress live in one folder,
 so a later run reads new files only.  A digest that repeats is a hit; the full
-text behind it is then compared with the text that stays.
+text behind it is then compared, byte by byte, with the others of its digest.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -80,10 +81,9 @@ def exact_duplicates(spark: SparkSession, path: str, state_dir: str, id_col: str
         F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("at"))
     docs = docs.withColumn("digest", digest(F.col("text")))
 
-    hits = docs.join(groups.where("group_size > 1"), "digest")
-    stays = hits.where(F.col("at") == F.col("locator")).select("digest", F.col("text").alias("kept_text"))
-    differs = stored(hits.where(F.col("at") != F.col("locator")).join(stays, "digest")
-                     .where("text <> kept_text").select("digest").distinct(), "digest-clashes")
+    # Copies fall together before the shuffle, so a large group costs one text per task.
+    texts = docs.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    differs = stored(texts.where("low <> high").select("digest"), "digest-clashes")
     columns = [F.col("id").alias(id_col), "keep_id", "group_size", "kept", "text_sha256"]
     if differs.isEmpty():
         marked = docs.select("id", "digest", "at", *([] if digest is sha256_digest else ["text"])).join(groups, "digest")
