@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ALL_DIGITS = r"^\d+$"
+ALL_DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,8 +23,16 @@ def key_number(c: Column | str) -> Column:
 
 
 def key_mod(c: Column | str, modulus: int) -> Column:
-    """``key_number(c) mod modulus`` as a bigint (NULL when there is no number)."""
-    return F.pmod(key_number(c), F.lit(modulus)).cast("bigint")
+    """The number after an id's first character, of any length, mod ``modulus`` as a bigint.
+
+    NULL where there is no number.  Tails beyond 38 digits are reduced digit by
+    digit.
+    """
+    tail = F.substring(_col(c), 2, 1 << 30)
+    digits = F.transform(F.sequence(F.lit(1), F.length(tail)), lambda i: F.substr(tail, i, F.lit(1)).cast("bigint"))
+    reduced = F.aggregate(digits, F.lit(0).cast("bigint"), lambda rest, digit: (rest * 10 + digit) % modulus)
+    short = F.pmod(key_number(c), F.lit(modulus)).cast("bigint")
+    return F.when(F.length(tail) <= 38, short).when(tail.rlike(ALL_DIGITS), reduced)
 
 
 def derive_key(c: Column | str, modulus: int, prefix: str = "S", width: int = 3) -> Column:

@@ -49,6 +49,12 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _number(text: Column) -> Column:
+    """Decimal text as a double; NULL for anything else, such as ``0.5f`` or ``NaN``."""
+    plain = F.trim(text)
+    return F.when(plain.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), plain.try_cast("double"))
+
+
 def _parsers() -> dict[str, Column]:
     t = {c: null_token(c) for c in SCORECARD_COLUMNS}
     return {
@@ -58,8 +64,8 @@ def _parsers() -> dict[str, Column]:
         "orders": parse_whole_number(t["orders"], "bigint"),
         "revenue": F.trim(t["revenue"]).try_cast("decimal(12,2)"),
         "late_orders": parse_whole_number(t["late_orders"], "bigint"),
-        "late_rate": F.trim(t["late_rate"]).try_cast("double"),
-        "avg_review_score": F.trim(t["avg_review_score"]).try_cast("double"),
+        "late_rate": _number(t["late_rate"]),
+        "avg_review_score": _number(t["avg_review_score"]),
     }
 
 

@@ -26,26 +26,29 @@ from scorekit.operators import silver as silver_ops
 from scorekit.plans.layers import raw_tables
 from scorekit.schemas import BRONZE_TABLES, GOLD_SCHEMA
 from scorekit.session import workspace_dir
-from scorekit.sources.tables import (path_exists, publish_version, read_latest,
+from scorekit.sources.tables import (latest_version, path_exists, publish_version, read_latest,
                                      remove_own_folder)
 from scorekit.streaming.versions import HOME, upsert_newest
 
 
-def _landed(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    path = os.path.join(root, name)
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(root, name)).drop("arrival")
 
 
-def _append_new_drops(spark: SparkSession, rows: DataFrame, target: str) -> None:
-    """Append landed rows, skipping drops (file and landing time) already held.
+def _content(rows: DataFrame) -> tuple:
+    """Number and hash sum of rows, whenever they were ingested."""
+    columns = sorted(c for c in rows.columns if c not in ("_ingested_at", "arrival"))
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
 
-    A rerun after a failure therefore appends nothing twice.
-    """
-    drop = ["_source_file", "_landed_at"]
+
+def _land_arrival(spark: SparkSession, rows: DataFrame, target: str, number: int) -> None:
+    """Write an arrival's rows to its own folder; a repeat of the arrival before it adds nothing."""
     if path_exists(spark, target):
-        held = spark.read.parquet(target).select(*drop).distinct()
-        rows = rows.join(held, [rows[c].eqNullSafe(held[c]) for c in drop], "left_anti")
-    rows.write.mode("append").parquet(target)
+        held = spark.read.parquet(target).where(F.col("arrival") < number)
+        last = held.agg(F.max("arrival")).first()[0]
+        if last is not None and _content(held.where(F.col("arrival") == last)) == _content(rows):
+            rows = rows.limit(0)
+    rows.write.mode("overwrite").parquet(os.path.join(target, f"arrival={number}"))
 
 
 def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFrame]) -> None:
@@ -79,8 +82,11 @@ def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFr
     else:
         orders_after = silver_ops.type_orders(bronze["bronze_orders"])
 
+    # A run that failed before publishing gold repeats its number, and so replaces its rows.
+    published = latest_version(spark, gold_root)
+    arrival = 0 if published is None else published + 1
     for name in ("bronze_order_items", "bronze_order_reviews", "bronze_sellers"):
-        _append_new_drops(spark, bronze[name], os.path.join(state_dir, name))
+        _land_arrival(spark, bronze[name], os.path.join(state_dir, name), arrival)
     sellers = silver_ops.silver_sellers(_landed(spark, state_dir, "bronze_sellers"))
     items = silver_ops.silver_items(_landed(spark, state_dir, "bronze_order_items"), sellers)
     reviews = silver_ops.silver_reviews(_landed(spark, state_dir, "bronze_order_reviews"))

@@ -20,7 +20,7 @@ from scorekit.sources import csv as csv_io
 from scorekit.sources.tables import publish_version, read_latest, read_raw
 from scorekit.streaming import landing, late_counts, versions
 
-EXPORTS_FILE = "scorecard_exports.parquet"
+EXPORTS_FILE = "scorecard_exports*.parquet"
 EXPORTS_SCHEMA = ("file_name string, file_modified_at timestamp, row_no int, seller_id string, "
                   "seller_state string, month string, orders string, revenue string, "
                   "late_orders string, late_rate string, avg_review_score string")
@@ -96,7 +96,7 @@ def serving_load_once(spark: SparkSession, root: str, out_dir: str | None = None
     out_dir = out_dir or _run_dir(spark, "serving_load_once", root)
     target = os.path.join(out_dir, "serving")
     landing.load_serving_once(spark, root, target, EXPORTS_SCHEMA, glob=EXPORTS_FILE)
-    return spark.read.parquet(target)
+    return landing.landed(spark, target)
 
 
 def refresh_summary(spark: SparkSession, staged_root: str, initial_summary: DataFrame,
@@ -113,7 +113,7 @@ def refresh_summary(spark: SparkSession, staged_root: str, initial_summary: Data
     if current is None:
         publish_version(initial_summary.select(*SCORECARD_COLUMNS), summary_root)
         current = read_latest(spark, summary_root)
-    loaded = spark.read.parquet(serving)
+    loaded = landing.landed(spark, serving)
     source = serving_ops.newest_per_key(loaded).select(*SCORECARD_COLUMNS)
     pending = serving_ops.pending_changes(current, source)
     if pending.isEmpty():
@@ -135,7 +135,7 @@ def serving_change_stream(spark: SparkSession, root: str, out_dir: str | None =
     target = os.path.join(out_dir, "changes")
     summary = read_raw(spark, root, "scorecard_summary")
     landing.emit_change_feed(spark, root, target, summary, EXPORTS_SCHEMA, glob=EXPORTS_FILE)
-    return spark.read.parquet(target).select("file_name", "row_no", "seller_id", "month", "change")
+    return landing.landed(spark, target).select("file_name", "row_no", "seller_id", "month", "change")
 
 
 # ---------------------------------------------------------------- order streams
@@ -153,8 +153,8 @@ def bronze_stream_landing(spark: SparkSession, root: str, out_dir: str | None =
     """Land order-line drops continuously, each file once; return the bronze table."""
     out_dir = out_dir or _run_dir(spark, "bronze_stream_landing", root)
     target = os.path.join(out_dir, "bronze_order_items")
-    landing.land_files_once(spark, root, target, ORDER_ITEMS_SCHEMA, glob="order_items.parquet")
-    return spark.read.parquet(target)
+    landing.land_files_once(spark, root, target, ORDER_ITEMS_SCHEMA, glob="order_items*.parquet")
+    return landing.landed(spark, target)
 
 
 def silver_orders_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def silver_orders_stream(spark: SparkSession, root: str, out_dir: str | None = N
     out_dir = out_dir or _run_dir(spark, "silver_orders_stream", root)
     state = os.path.join(out_dir, "newest_orders")
     versions.maintain_newest_orders(spark, root, state, ORDER_HEADERS_SCHEMA,
-                                    glob="order_headers.parquet")
+                                    glob="order_headers*.parquet")
     return versions.newest_orders(spark, state)
 
 
@@ -172,6 +172,6 @@ def late_deliveries_daily_stream(spark: SparkSession, root: str,
     out_dir = out_dir or _run_dir(spark, "late_deliveries_daily_stream", root)
     counts = os.path.join(out_dir, "late_by_day")
     late_counts.maintain_late_counts(spark, root, counts, ORDER_HEADERS_SCHEMA,
-                                     glob="order_headers.parquet")
+                                     glob="order_headers*.parquet")
     return late_counts.late_counts(spark, counts).select("seller_id", "delivery_date",
                                                          "late_orders")

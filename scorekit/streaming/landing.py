@@ -2,10 +2,10 @@
 
 A file-source stream remembers, in its checkpoint, every file it has read, so
 a rerun or a restart picks up only files it has not seen.  Each micro-batch
-is written by an idempotent ``foreachBatch``: before appending, it drops the
-lines whose file is already in the target, so replaying a batch after a crash
-between the write and the checkpoint commit adds nothing twice.  The
-checkpoint lives beside the target (``<target>.progress``).
+writes a folder of its own (``<target>/batch=<id>``), so a batch replayed after
+a crash replaces what it left behind and adds nothing twice, and a drop that
+arrives in several files or batches lands whole.  The checkpoint lives beside
+the target (``<target>.progress``).
 
 Every job runs with ``trigger(availableNow=True)``: it processes what has
 arrived, then stops; schedule it as often as drops arrive.
@@ -35,13 +35,13 @@ def progress_dir(target: str) -> str:
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType | str,
                 glob: str = "*", fmt: str = "parquet", max_files: int | None = None,
                 options: dict[str, str] | None = None) -> DataFrame:
-    """A stream of the files under ``source_dir`` matching ``glob``."""
-    reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", glob)
+    """A stream of the files under ``source_dir``, or of the files and folders there that match ``glob``."""
+    reader = spark.readStream.format(fmt).schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load(source_dir)
+    return reader.load(source_dir if glob == "*" else f"{source_dir.rstrip('/')}/{glob}")
 
 
 def run_until_caught_up(stream: DataFrame, write_batch: BatchWriter, checkpoint: str) -> None:
@@ -55,26 +55,29 @@ def run_until_caught_up(stream: DataFrame, write_batch: BatchWriter, checkpoint:
         raise query.exception()
 
 
-def _not_yet_in(target: str, batch: DataFrame, key: str, target_key: str | None = None) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` the target does not hold yet."""
-    spark = batch.sparkSession
+def write_batch_folder(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
+    rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+
+def landed(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The rows landed in ``target`` (by batches before ``before``), or None when nothing has."""
     if not path_exists(spark, target):
-        return batch
-    done = spark.read.parquet(target).select(F.col(target_key or key).alias(key)).distinct()
-    return batch.join(done, key, "left_anti")
+        return None
+    rows = spark.read.parquet(target)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
 def land_files_once(spark: SparkSession, source_dir: str, target: str, schema: StructType | str,
                     glob: str = "*", fmt: str = "parquet", max_files: int | None = None,
                     checkpoint: str | None = None) -> None:
-    """Append each raw drop file to a bronze table exactly once.
+    """Land each file of the source in a bronze table exactly once.
 
-    Files are identified by their ``source_file``; repeats inside a file are
-    kept.  ``_ingested_at`` is the time of the micro-batch that landed a row.
+    All rows of a file are kept, repeats included, and a drop may be spread
+    over several files.  ``_ingested_at`` is the time of the micro-batch that landed a row.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = _not_yet_in(target, batch, "source_file", "_source_file")
-        bronze_ops.to_bronze(fresh).write.mode("append").parquet(target)
+        write_batch_folder(bronze_ops.to_bronze(batch), target, batch_id)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
     run_until_caught_up(stream, write_batch, checkpoint or progress_dir(target))
@@ -86,12 +89,15 @@ def load_serving_once(spark: SparkSession, source_dir: str, target: str,
     """Append staged scorecard lines to the serving table, each file once.
 
     Lines are typed strictly: one unparseable field fails the batch and
-    nothing of it is appended.  A file staged twice loads once: lines repeat
-    by ``(file_name, row_no)`` and files already in the target are skipped.
+    nothing of it is appended.  A file staged twice loads once: lines that
+    repeat ``(file_name, row_no)``, here or in an earlier batch, are skipped.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = _not_yet_in(target, batch.dropDuplicates(["file_name", "row_no"]), "file_name")
-        serving_ops.load_lines_strict(lines).write.mode("append").parquet(target)
+        lines, line = batch.dropDuplicates(["file_name", "row_no"]), ["file_name", "row_no"]
+        held = landed(batch.sparkSession, target, batch_id)
+        if held is not None:
+            lines = lines.join(held.select(*line), line, "left_anti")
+        write_batch_folder(serving_ops.load_lines_strict(lines), target, batch_id)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
     run_until_caught_up(stream, write_batch, progress_dir(target))
@@ -110,15 +116,15 @@ def emit_change_feed(spark: SparkSession, source_dir: str, target: str, summary:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         lines = batch.dropDuplicates(["file_name", "row_no"])
-        if path_exists(spark_, target):
-            emitted = spark_.read.parquet(target)
+        emitted = landed(spark_, target, batch_id)
+        if emitted is not None:
             lines = lines.join(emitted.select("file_name", "row_no"), ["file_name", "row_no"],
                                "left_anti")
             known = summary.select(*keys).unionByName(emitted.select(*keys))
         else:
             known = summary.select(*keys)
         typed = lines.withColumn("month", parse_iso_date("month"))
-        serving_ops.change_feed(known, typed, keys).write.mode("append").parquet(target)
+        write_batch_folder(serving_ops.change_feed(known, typed, keys), target, batch_id)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
     run_until_caught_up(stream, write_batch, progress_dir(target))

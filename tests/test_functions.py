@@ -99,3 +99,9 @@ def test_staged_timestamp_parsing_equals_the_column_parser(spark):
     direct = df.select(F.unix_micros(parse_utc_timestamp("a")), "b").collect()
     assert staged == direct
     assert with_utc_timestamps(df, ["a"]).columns == ["a", "b"]
+
+
+def test_derived_key_of_very_long_numbers(spark):
+    long = "9" * 60 + "7"
+    got = one_col(spark, ["O" + long, "O12\n", "O"], lambda c: derive_key(c, 40, "S", 3))
+    assert got == [f"S{int(long) % 40 + 1:03d}", None, None]

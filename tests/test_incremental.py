@@ -55,3 +55,13 @@ def test_rerunning_an_arrival_changes_nothing(spark, scratch_dir):
     incremental_jobs.apply_arrival(spark, scratch_dir, arrived)
     again = sorted(read_latest(spark, f"{scratch_dir}/gold").collect(), key=repr)
     assert first == again and first[0]["revenue"] == 20.0
+
+
+def test_a_drop_that_arrives_in_two_parts_counts_whole(spark, scratch_dir):
+    first = {"sellers": [seller("S1")], "order_headers": [order("O1")], "order_items": [item("O1", price="10.00")], "order_reviews": []}
+    second = {"sellers": [], "order_headers": [], "order_items": [item("O1", no="2", price="5.00")], "order_reviews": []}
+    for rows in (first, second, second, second):
+        incremental_jobs.apply_arrival(spark, scratch_dir, {n: raw(spark, n, rows[n]) for n in rows})
+    got = read_latest(spark, f"{scratch_dir}/gold").collect()
+    expected = full_gold(spark, [first, second]).collect()
+    assert got == expected

@@ -49,13 +49,27 @@ def test_each_drop_lands_once_across_reruns(spark, scratch_dir):
     assert spark.read.parquet(target).count() == 2
     drop(drops, "b.parquet", ITEM_COLS, [item("O2", file="b", landed=utc(at(1)))])
     landing.land_files_once(spark, drops, target, ORDER_ITEMS_SCHEMA)
-    got = spark.read.parquet(target).drop("_ingested_at")
+    got = spark.read.parquet(target).drop("_ingested_at", "batch")
     expected = bronze_ops.to_bronze(spark.createDataFrame(
         [r[:-1] + (r[-1].replace(tzinfo=None),) for r in first + [item("O2", file="b", landed=at(1))]],
         RAW_SCHEMAS["order_items"])).drop("_ingested_at")
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_a_drop_in_several_files_and_batches_lands_whole(spark, scratch_dir):
+    table, target = os.path.join(scratch_dir, "order_items.parquet"), os.path.join(scratch_dir, "bronze")
+    for part in range(3):
+        drop(table, f"part-{part}.parquet", ITEM_COLS, [item(f"O{part}", file="a", landed=utc(at(0)))] * 2)
+    land = lambda: landing.land_files_once(spark, scratch_dir, target, ORDER_ITEMS_SCHEMA, "order_items*.parquet", max_files=1)
+    land()
+    assert landing.landed(spark, target).count() == 6
+    drop(table, "part-3.parquet", ITEM_COLS, [item("O3", file="a", landed=utc(at(0)))])
+    drop(scratch_dir, "order_items-2.parquet", ITEM_COLS, [item("O4", file="b", landed=utc(at(1)))])
+    land()
+    assert landing.landed(spark, target).groupBy("order_id").count().count() == 5
+    assert landing.landed(spark, target).count() == 8
+
+
 def test_replayed_batch_adds_nothing_twice(spark, scratch_dir):
     drops, target = os.path.join(scratch_dir, "drops"), os.path.join(scratch_dir, "bronze")
     drop(drops, "a.parquet", ITEM_COLS, [item("O1", file="a", landed=utc(at(0)))])
