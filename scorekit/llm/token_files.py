@@ -11,7 +11,8 @@ them, and a lost task's files are never seen.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+from scorekit.llm.common import slices
 
 BLOCK_TOKENS = 2_000_000
+TEXT_BYTES = 1_000_000
 PAIR_SLOTS = 1 << 18
 MIN_PAIRS = 32
 CACHED_WORDS = 1_000_000
@@ -37,23 +41,25 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # For words of lower-case letters only, which the file's own clean-up and splitting leave alone.
+        self.letters = Tokenizer.from_file(tokenizer_file)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[np.ndarray]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
 
     def _learn(self, words: set[bytes]) -> None:
         known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
         plain, other, marked = [], [], []
         for word in words:
-            if word in known:
-                continue
             stem = word if word.isalpha() else word.rstrip(b".,!?")
             if len(stem) < len(word) and stem[-1:].isalnum():  # the marks are a piece of their own
                 marked.append((word, stem, word[len(stem):]))
@@ -64,7 +70,9 @@ class WordEncoder:
         other = [i for i, text in enumerate(texts) if not text.isalpha()]
         letters = [i for i, text in enumerate(texts) if text.isalpha()]
         if letters:
-            ids = self._encode([" ".join([texts[i] for i in letters])])[0]
+            joined = " ".join([texts[i] for i in letters])
+            is_clean = joined == joined.lower() and unicodedata.is_normalized("NFC", joined)
+            ids = self._encode([joined], self.letters if is_clean else None)[0]
             last = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(last) == len(letters):
                 ids = ids.tobytes()
@@ -77,17 +85,18 @@ class WordEncoder:
         for word, stem, marks in marked:
             known[word] = known[stem] + known[marks]
 
-    def __call__(self, texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
+    def _words(self, text: bytes) -> list[bytes]:
+        return (text if b"<|" in text or any(s in text for s in self.special) else text.lower()).split()
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; null texts have none."""
-        for text in texts:
-            text = text or b""
-            words = (text if any(s in text for s in self.special) or b"<|" in text else text.lower()).split()
-            try:
-                ids = b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self._learn(set(words))
-                ids = b"".join(map(self.known.__getitem__, words))
-            yield np.frombuffer(ids, np.uint32)
+        for low, high in slices(texts, TEXT_BYTES):
+            split = [self._words(text.as_py() or b"") for text in texts[low:high]]
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            self._learn(set().union(*split).difference(self.known))
+            for words in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
 
 @functools.cache
@@ -101,7 +110,7 @@ def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.
 
     Rule ``i`` is a pair of symbols and has symbol ``first_rule + i``.  All pairs
     that are frequent in one pass are replaced together; passes go on while they
-    shorten the sequence by a fortieth.  No pair crosses the end of a document.
+    shorten the sequence by a twenty-fifth.  No pair crosses the end of a document.
     """
     rules = [np.empty((0, 2), np.uint32)]
     n_rules, tokens, ends = 0, tokens.astype(np.uint32), ends.copy()
@@ -121,7 +130,7 @@ def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.
             starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
             run = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
             at = at[run % 2 == 0]
-        if len(at) * 40 < len(tokens):
+        if len(at) * 25 < len(tokens):
             break
         chosen = np.flatnonzero(frequent)
         symbol = np.zeros(PAIR_SLOTS, np.uint32)
@@ -204,7 +213,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
         for batch in batches:
             kinds = kinds or [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(batch.column(0).type),
                               pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-            for name, found in zip(batch.column(0), encode(t.as_py() for t in batch.column(1))):
+            for name, found in zip(batch.column(0), encode(batch.column(1))):
                 ids.append(name.as_py())
                 tokens.append(found)
                 size += len(found) + 1
