@@ -1,11 +1,10 @@
 """Keeping the scorecard current as drops land.
 
 ``apply_arrival`` is the scheduled job: given the rows that landed since the
-last run, it appends them to the landed history, merges new order versions
-into the newest-version state (rewriting only the partitions of the orders
-that arrived), finds the seller-months they touch, and publishes a new gold
-version in which only those seller-months were recomputed.  Every step writes its table, so each run starts from storage,
-not from a growing lineage.
+last run, it appends them to the landed history and to the newest-version state
+of orders, finds the seller-months they touch, and publishes a new gold version
+in which only those seller-months were recomputed.  Every step writes its
+table, so each run starts from storage, not from a growing lineage.
 
 ``gold_incremental_refresh`` replays the raw tables in landing order, one
 landing period per run, and returns gold after the last run; it equals gold
@@ -15,7 +14,6 @@ built from all rows at once.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +24,8 @@ from scorekit.operators import silver as silver_ops
 from scorekit.plans.layers import raw_tables
 from scorekit.schemas import BRONZE_TABLES, GOLD_SCHEMA
 from scorekit.session import workspace_dir
-from scorekit.sources.tables import (latest_version, path_exists, publish_version, read_latest,
-                                     remove_own_folder)
-from scorekit.streaming.versions import HOME, upsert_newest
+from scorekit.sources.tables import latest_version, path_exists, publish_version, read_latest
+from scorekit.streaming.versions import add_versions, newest_orders, newest_versions
 
 
 def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,37 +51,25 @@ def _land_arrival(spark: SparkSession, rows: DataFrame, target: str, number: int
 def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFrame]) -> None:
     """Fold one batch of landed raw rows into the maintained gold table.
 
-    ``arrived`` maps raw dataset names to their newly landed rows.  The
-    newest-orders state is updated partition by partition (only the
-    partitions of the orders that arrived are rewritten); gold is published
-    as a whole new version, so readers switch to it at once.
+    ``arrived`` maps raw dataset names to their newly landed rows.  Every
+    table gets a folder for the arrival, which a repeated run replaces; gold is
+    published as a whole new version, so readers switch to it at once.
     """
     bronze = {BRONZE_TABLES[n]: bronze_ops.to_bronze(df) for n, df in arrived.items()}
     orders_root = os.path.join(state_dir, "newest_orders")
     gold_root = os.path.join(state_dir, "gold")
-    run = uuid.uuid4().hex
+    # A run that failed before publishing gold repeats its number, and so replaces its rows.
+    published = latest_version(spark, gold_root)
+    arrival = 0 if published is None else published + 1
 
     touched_orders = (bronze["bronze_orders"].select("order_id")
                       .unionByName(bronze["bronze_order_items"].select("order_id"))
                       .unionByName(bronze["bronze_order_reviews"].select("order_id")))
-    before_keys = None
-    if path_exists(spark, orders_root):
-        # The upsert below replaces state files in place, so the touched
-        # orders' previous keys are written out first.
-        scratch = os.path.join(state_dir, "_before", run)
-        before = silver_ops.type_orders(spark.read.parquet(orders_root).drop(HOME))
-        (incremental.order_keys(before.join(touched_orders.distinct(), "order_id", "left_semi"))
-         .write.mode("overwrite").parquet(scratch))
-        before_keys = spark.read.parquet(scratch)
-    upsert_newest(spark, orders_root, bronze["bronze_orders"], run)
-    if path_exists(spark, orders_root):
-        orders_after = silver_ops.type_orders(spark.read.parquet(orders_root).drop(HOME))
-    else:
-        orders_after = silver_ops.type_orders(bronze["bronze_orders"])
+    before = newest_versions(spark, orders_root, before=arrival, orders=touched_orders.distinct())
+    before_keys = None if before is None else incremental.order_keys(silver_ops.type_orders(before))
+    add_versions(spark, orders_root, bronze["bronze_orders"], arrival)
+    orders_after = newest_orders(spark, orders_root)
 
-    # A run that failed before publishing gold repeats its number, and so replaces its rows.
-    published = latest_version(spark, gold_root)
-    arrival = 0 if published is None else published + 1
     for name in ("bronze_order_items", "bronze_order_reviews", "bronze_sellers"):
         _land_arrival(spark, bronze[name], os.path.join(state_dir, name), arrival)
     sellers = silver_ops.silver_sellers(_landed(spark, state_dir, "bronze_sellers"))
@@ -98,8 +83,6 @@ def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFr
     if gold is None:
         gold = spark.createDataFrame([], GOLD_SCHEMA)
     publish_version(incremental.replace_groups(gold, groups, fresh), gold_root)
-    if before_keys is not None:
-        remove_own_folder(spark, os.path.join(state_dir, "_before", run))
 
 
 def landing_periods(raws: dict[str, DataFrame], months: int) -> list[int]:

@@ -80,9 +80,9 @@ def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(versions)
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest committed snapshot under ``root``, or None."""
-    versions = _committed_versions(spark, root)
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Number of the newest committed snapshot under ``root`` (below ``before``), or None."""
+    versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
     return versions[-1] if versions else None
 
 

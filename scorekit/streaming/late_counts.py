@@ -1,11 +1,11 @@
 """Running late deliveries per seller and delivery day, with revisions.
 
 Each order counts by its current (newest) version.  The stream keeps the
-newest version of every order in the partitioned state of
+newest version of every order in the state of
 :mod:`scorekit.streaming.versions`.  For each micro-batch:
 
-1. the touched orders' current versions are read from the state (only the
-   partitions holding them) and merged with the batch's versions;
+1. the touched orders' current versions are picked from the state as it was
+   before the batch, and merged with the batch's versions;
 2. every touched order withdraws its old contribution (-1) and adds its new
    one (+1) - unchanged orders net to zero - and the deltas are folded into
    the counts table, published as the version numbered by the batch id;
@@ -14,8 +14,8 @@ newest version of every order in the partitioned state of
 Counts are written before the state, so a replayed batch either recomputes
 both (nothing was committed) or finds its counts version committed, skips
 them and only repeats the idempotent state update: restarts never double
-count.  Everything runs as DataFrame operations; the work per batch follows
-the orders it carries.
+count.  A batch reads the state once to find its orders, and writes only them
+and the counts.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import silver as silver_ops
 from scorekit.sources.tables import path_exists, read_latest
 from scorekit.streaming.landing import file_stream, run_until_caught_up
-from scorekit.streaming.versions import HOME, upsert_newest
+from scorekit.streaming.versions import add_versions, newest_versions
 
 COUNTS_SCHEMA = "seller_id string, delivery_date date, late_orders bigint"
 
@@ -43,11 +43,10 @@ def _late_contributions(bronze_orders: DataFrame, sign: int) -> DataFrame:
                     F.lit(sign).alias("delta")))
 
 
-def batch_deltas(spark: SparkSession, state_root: str, versions: DataFrame) -> DataFrame:
+def batch_deltas(spark: SparkSession, state_root: str, versions: DataFrame, batch_id: int) -> DataFrame:
     """+1/-1 late-count deltas of a batch of bronze order versions."""
-    ids = versions.select("order_id").distinct()
-    if path_exists(spark, state_root):
-        before = spark.read.parquet(state_root).drop(HOME).join(ids, "order_id", "left_semi")
+    before = newest_versions(spark, state_root, before=batch_id, orders=versions.select("order_id").distinct())
+    if before is not None:
         after = silver_ops.latest_bronze_orders(before.unionByName(versions))
         return _late_contributions(before, -1).unionByName(_late_contributions(after, 1))
     return _late_contributions(silver_ops.latest_bronze_orders(versions), 1)
@@ -87,9 +86,9 @@ def maintain_late_counts(spark: SparkSession, source_dir: str, counts_root: str,
         target = os.path.join(counts_root, f"v={batch_id}")
         if not path_exists(spark, os.path.join(target, "_SUCCESS")):
             current = read_latest(spark, counts_root)
-            fold_deltas(current, batch_deltas(spark, state_root, versions)) \
+            fold_deltas(current, batch_deltas(spark, state_root, versions, batch_id)) \
                 .write.mode("overwrite").parquet(target)
-        upsert_newest(spark, state_root, versions, batch_id)
+        add_versions(spark, state_root, versions, batch_id)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
     run_until_caught_up(stream, write_batch,

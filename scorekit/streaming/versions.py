@@ -1,96 +1,74 @@
 """Keeping the newest version of every order as order versions stream in.
 
-The maintained state is the bronze text of each order's newest version, in a
-table partitioned by ``_home``: the landing month of the first version seen
-of the order.  An order never changes partition, so no partition ever
-empties, and revisions - which land soon after the first version - touch few
-partitions.  Each micro-batch
-
-1. finds the partition of every order it carries (reading only the
-   ``order_id`` and ``_home`` columns of the state; new orders get the month
-   of their earliest version in the batch),
-2. merges its versions with those partitions and keeps the newest version of
-   each order by landing time - an older version arriving late never replaces
-   a newer one,
-3. writes the merged partitions to a staging folder of its own and replaces
-   exactly those partitions of the state (dynamic partition overwrite).
-
-A replayed batch merges the same rows again with the same result, so restarts
-neither lose nor double anything.  ``merge_newest`` is the same merge for
-callers that keep the state as whole snapshots.
-
-Running late-delivery counts live in ``scorekit.streaming.late_counts``,
-which keeps per-order state in Spark's state store instead.
+Each micro-batch writes the newest version of every order it carries, as bronze
+text, to a folder of its own (``<state>/batches/batch=<id>``).  Nothing already
+written is touched, so a stop at any moment leaves earlier batches whole, and a
+replayed batch replaces only its own folder.  Readers take the newest version
+of each order over all batches - by landing time, so an older version arriving
+late never replaces a newer one.
+
+Every ``MERGE_EVERY`` batches the state so far is written as a numbered
+snapshot (``<state>/merged/v=<id>``); readers start from the newest one and add
+the batches after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.functions.periods import utc_month
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import silver as silver_ops
-from scorekit.sources.tables import path_exists, remove_own_folder
+from scorekit.sources.tables import latest_version, path_exists
 from scorekit.streaming.landing import file_stream, run_until_caught_up
 
+MERGE_EVERY = 50
 
-def merge_newest(state: DataFrame | None, versions: DataFrame) -> DataFrame:
-    """State with ``versions`` applied: newest landed version per order."""
-    if state is None:
-        return silver_ops.latest_bronze_orders(versions)
-    touched = versions.select("order_id").distinct()
-    untouched = state.join(touched, "order_id", "left_anti")
-    contenders = state.join(touched, "order_id", "left_semi").unionByName(versions)
-    return untouched.unionByName(silver_ops.latest_bronze_orders(contenders))
 
+def newest_versions(spark: SparkSession, state_root: str, before: int | None = None,
+                    orders: DataFrame | None = None) -> DataFrame | None:
+    """Newest bronze version of each order, or None before the first batch.
 
-HOME = "_home"
-
-
-def _home_month(landed: str = "_landed_at"):
-    return F.date_format(utc_month(landed), "yyyy-MM")
-
-
-def upsert_newest(spark: SparkSession, state_root: str, versions: DataFrame,
-                  batch_id: int | str) -> None:
-    """Merge bronze order ``versions`` into the partitioned newest-version state.
-
-    ``batch_id`` names the staging folder of this merge; a replay of the same
-    batch reuses it.
+    ``before`` gives the state as it was before that batch; ``orders`` (a table
+    of ``order_id``) limits it to those orders.
     """
-    if versions.isEmpty():
-        return
-    if not path_exists(spark, state_root):
-        first = silver_ops.latest_bronze_orders(
-            versions.withColumn(HOME, F.min(_home_month()).over(Window.partitionBy("order_id"))))
-        first.write.mode("overwrite").partitionBy(HOME).parquet(state_root)
-        return
-    state = spark.read.parquet(state_root)
-    ids = versions.select("order_id").distinct()
-    homes = state.select("order_id", HOME).join(ids, "order_id", "left_semi")
-    new_homes = (versions.join(homes, "order_id", "left_anti")
-                 .groupBy("order_id").agg(F.min(_home_month()).alias(HOME)))
-    placed = versions.join(homes.unionByName(new_homes), "order_id")
-    touched = [r[HOME] for r in placed.select(HOME).distinct().collect()]
-    in_touched = F.col(HOME).isin([t for t in touched if t is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(HOME).isNull()
-    current = state.where(in_touched)
-    merged = silver_ops.latest_bronze_orders(current.unionByName(placed))
-    staging = f"{state_root.rstrip('/')}.staging/batch={batch_id}"
-    merged.write.mode("overwrite").partitionBy(HOME).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(HOME).parquet(state_root))
-    remove_own_folder(spark, staging)
+    batches, merged = f"{state_root}/batches", f"{state_root}/merged"
+    if not path_exists(spark, batches):
+        return None
+    rows = spark.read.parquet(batches)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    snapshot = latest_version(spark, merged, before)
+    if snapshot is not None:
+        rows = rows.where(F.col("batch") > snapshot)
+    rows = rows.drop("batch")
+    if snapshot is not None:
+        rows = rows.unionByName(spark.read.parquet(f"{merged}/v={snapshot}"))
+    if orders is not None:
+        rows = rows.join(orders, "order_id", "left_semi")
+    return silver_ops.latest_bronze_orders(rows)
+
+
+def add_versions(spark: SparkSession, state_root: str, versions: DataFrame, batch_id: int,
+                 merge_every: int = MERGE_EVERY) -> None:
+    """Add one batch of bronze order ``versions``; repeating a batch replaces it."""
+    (silver_ops.latest_bronze_orders(versions)
+     .write.mode("overwrite").parquet(f"{state_root}/batches/batch={batch_id}"))
+    if (batch_id + 1) % merge_every == 0:
+        # Reads earlier snapshots only, so a repeat never reads what it replaces.
+        earlier = newest_versions(spark, state_root, before=batch_id)
+        own = spark.read.parquet(f"{state_root}/batches/batch={batch_id}")
+        both = own if earlier is None else earlier.unionByName(own)
+        (silver_ops.latest_bronze_orders(both)
+         .write.mode("overwrite").parquet(f"{state_root}/merged/v={batch_id}"))
 
 
 def maintain_newest_orders(spark: SparkSession, source_dir: str, state_root: str,
                            schema, glob: str = "*", fmt: str = "parquet",
-                           max_files: int | None = None) -> None:
-    """Stream order versions into the partitioned newest-version state."""
+                           max_files: int | None = None, merge_every: int = MERGE_EVERY) -> None:
+    """Stream order versions into the newest-version state."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_newest(spark, state_root, bronze_ops.to_bronze(batch), batch_id)
+        add_versions(spark, state_root, bronze_ops.to_bronze(batch), batch_id, merge_every)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
     run_until_caught_up(stream, write_batch, state_root.rstrip("/") + ".progress")
@@ -98,6 +76,5 @@ def maintain_newest_orders(spark: SparkSession, source_dir: str, state_root: str
 
 def newest_orders(spark: SparkSession, state_root: str) -> DataFrame | None:
     """The maintained orders, typed as silver orders."""
-    if not path_exists(spark, state_root):
-        return None
-    return silver_ops.type_orders(spark.read.parquet(state_root).drop(HOME))
+    newest = newest_versions(spark, state_root)
+    return None if newest is None else silver_ops.type_orders(newest)

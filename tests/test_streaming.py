@@ -144,25 +144,26 @@ def test_twice_staged_export_loads_once(spark, scratch_dir):
     assert got.where("seller_id = 'S2'").first()["revenue"] is None
 
 
-def test_revisions_rewrite_only_the_partitions_of_their_orders(spark, scratch_dir):
-    drops, state = os.path.join(scratch_dir, "drops"), os.path.join(scratch_dir, "state")
-    feb = dt.datetime(2025, 2, 10, tzinfo=dt.timezone.utc)
-    apr = dt.datetime(2025, 4, 10, tzinfo=dt.timezone.utc)
-    drop(drops, "feb.parquet", ORDER_COLS, [order("O1", status="shipped", file="f", landed=feb),
-                                           order("O2", file="f", landed=feb)])
-    drop(drops, "mar.parquet", ORDER_COLS, [order("O3", file="m", landed=feb + dt.timedelta(days=30))])
-    versions.maintain_newest_orders(spark, drops, state, ORDER_HEADERS_SCHEMA)
-    march = os.path.join(state, "_home=2025-03")
-    before = sorted(os.listdir(march))
-    drop(drops, "apr.parquet", ORDER_COLS, [order("O1", delivered="2025-01-12 00:00:00", file="a", landed=apr),
-                                           order("O4", file="a", landed=apr)])
-    versions.maintain_newest_orders(spark, drops, state, ORDER_HEADERS_SCHEMA)
-    assert sorted(os.listdir(march)) == before
-    homes = {r["order_id"]: r["_home"] for r in spark.read.parquet(state).collect()}
-    assert homes == {"O1": "2025-02", "O2": "2025-02", "O3": "2025-03", "O4": "2025-04"}
+def test_order_state_survives_a_stop_in_the_middle_of_a_batch(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "state")
+
+    def versions_of(*rows):
+        return bronze_ops.to_bronze(spark.createDataFrame(list(rows), RAW_SCHEMAS["order_headers"]))
+
+    versions.add_versions(spark, state, versions_of(order("O1", status="shipped"), order("O2")), 0, merge_every=2)
+    second = versions_of(order("O1", landed=at(3), file="b"), order("O3", file="b"))
+    versions.add_versions(spark, state, second, 1, merge_every=2)
+    # A stopped batch leaves its folders unfinished: no rows of its own, no committed snapshot.
+    for folder in ("batches/batch=1", "merged/v=1"):
+        for name in os.listdir(os.path.join(state, folder)):
+            if not name.endswith(".parquet") or folder.startswith("merged"):
+                os.remove(os.path.join(state, folder, name))
+    assert versions.newest_versions(spark, state, before=1).count() == 2
+    versions.add_versions(spark, state, second, 1, merge_every=2)
+    versions.add_versions(spark, state, versions_of(order("O2", status="shipped", landed=at(-5))), 2, merge_every=2)
     got = {r["order_id"]: r["order_status"] for r in versions.newest_orders(spark, state).collect()}
-    assert got == {"O1": "delivered", "O2": "delivered", "O3": "delivered", "O4": "delivered"}
-    assert not os.path.exists(state + ".staging/batch=1")
+    assert got == {"O1": "delivered", "O2": "delivered", "O3": "delivered"}
+    assert os.path.exists(os.path.join(state, "merged/v=1/_SUCCESS"))
 
 
 def test_summary_refresh_over_successive_staged_files(spark, scratch_dir):
@@ -188,14 +189,3 @@ def test_summary_refresh_over_successive_staged_files(spark, scratch_dir):
     assert len(got) == 2
     assert (got["S1"]["orders"], got["S1"]["seller_state"]) == (4, "VR")
     assert spark.read.parquet(os.path.join(out, "serving")).count() == 3
-
-
-def test_snapshot_merge_keeps_the_newest_version(spark):
-    rows = [order("O1", status="shipped", file="a", landed=at(0)), order("O2", file="a", landed=at(0))]
-    state = versions.merge_newest(None, bronze_ops.to_bronze(spark.createDataFrame(rows, RAW_SCHEMAS["order_headers"])))
-    newer = [order("O1", status="delivered", file="b", landed=at(3)),
-             order("O2", status="shipped", file="c", landed=at(-1))]
-    merged = versions.merge_newest(state, bronze_ops.to_bronze(
-        spark.createDataFrame(newer, RAW_SCHEMAS["order_headers"])))
-    got = {r["order_id"]: r["order_status"] for r in merged.collect()}
-    assert got == {"O1": "delivered", "O2": "delivered"}
