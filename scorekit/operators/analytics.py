@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.parsing import parse_utc_timestamp, parse_whole_number
 from scorekit.functions.periods import seconds_between, utc_month
-from scorekit.operators.metrics import (line_revenue, money_total, review_totals_by_order,
+from scorekit.operators.metrics import (line_revenue, line_revenue_rest, money_total, review_totals_by_order,
                                         scorecard_contributions)
 from scorekit.schemas import RAW_LAYOUT
 
@@ -21,7 +21,7 @@ def _priced_totals_by_order(items: DataFrame) -> DataFrame:
     """Per order: exact revenue of lines with quantity and price, and their count."""
     rev = line_revenue()
     return (items.groupBy("order_id")
-            .agg(F.sum(rev).alias("_rev"), F.count(rev).alias("_priced_lines")))
+            .agg(F.sum(rev).alias("_rev"), F.sum(line_revenue_rest()).alias("_rest"), F.count(rev).alias("_priced_lines")))
 
 
 def marketplace_monthly_totals(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def marketplace_monthly_totals(orders: DataFrame, items: DataFrame, reviews: Dat
             .agg(F.count_distinct("seller_id").alias("sellers"),
                  F.count(F.lit(1)).alias("orders"),
                  F.sum(F.col("late").cast("int")).alias("late_orders"),
-                 F.round(F.sum("_rev"), 2).cast("double").alias("revenue"),
+                 money_total("_rev", "_rest").alias("revenue"),
                  F.try_divide(F.sum("_score_sum"), F.sum("_score_n")).alias("avg_review_score"))
             .withColumn("late_share", F.try_divide(F.col("late_orders"), F.col("orders")))
             .select("month", "sellers", "orders", "late_orders", "late_share", "revenue",
@@ -56,7 +56,7 @@ def seller_lifetime_scorecard(orders: DataFrame, items: DataFrame, reviews: Data
             .agg(F.count_distinct(F.when(F.col("_o") > 0, F.col("month"))).alias("months_active"),
                  F.sum("_o").alias("orders"), F.sum("_l").alias("late_orders"),
                  F.try_divide(F.sum("_ss"), F.sum("_sn")).alias("avg_review_score"),
-                 F.round(F.sum("_r"), 2).cast("double").alias("revenue"))
+                 money_total("_r", "_x").alias("revenue"))
             .where(F.col("orders") > 0)
             .withColumn("late_share", F.try_divide(F.col("late_orders"), F.col("orders")))
             .select("seller_id", "months_active", "orders", "late_orders", "late_share",
@@ -76,7 +76,7 @@ def unattributed_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     apart = ((F.col("_line") == 1) & (F.col("seller_id").isNull() | F.col("month").isNull()))
     return (c.groupBy("seller_id", "month", apart.alias("_apart"))
             .agg(F.sum("_o").alias("_orders"), F.sum("_n").alias("lines"),
-                 F.round(F.sum("_r"), 2).cast("double").alias("lost_revenue"))
+                 money_total("_r", "_x").alias("lost_revenue"))
             .where((F.col("_orders") == 0) & (F.col("lines") > 0))
             .select("seller_id", "month", "lost_revenue", "lines"))
 
@@ -96,7 +96,7 @@ def orphan_order_items(order_items: DataFrame, typed_items: DataFrame,
     orphans = typed_items.join(order_headers.select("order_id"), "order_id", "left_anti")
     return (orphans.groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("lines"),
-                 money_total(line_revenue()).alias("priced_value"),
+                 money_total(line_revenue(), line_revenue_rest()).alias("priced_value"),
                  F.min("_landed_at").alias("first_landed")))
 
 

@@ -12,6 +12,8 @@ and reviews can never multiply each other:
 * ``seller_state`` from the master, one output row per listing.
 
 Money is summed exactly as decimals and rounded half-up once, to two places.
+Prices that a decimal of six places can't hold exactly are summed apart, as
+doubles, and join the total at the end.
 """
 
 from __future__ import annotations
@@ -21,8 +23,9 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.periods import utc_date, utc_month
 
-# Line revenue is summed as an exact decimal: prices hold at most six places.
+# Prices below this bound with at most six places are summed as exact decimals.
 LINE_PRICE_TYPE = "decimal(24,6)"
+EXACT_PRICE_BELOW = 1e12
 # Per-order revenue facts keep full precision until the final rounding.
 FACT_MONEY_TYPE = "decimal(38,6)"
 
@@ -47,17 +50,32 @@ def with_month(df: DataFrame, ts: str = "order_purchase_ts", out: str = "month")
     return add_period(df, ts, "month", out)
 
 
-def line_revenue(quantity: Column | str = "quantity",
-                 unit_price: Column | str = "unit_price") -> Column:
-    """quantity x unit_price as an exact decimal; NULL when either is NULL."""
-    q = F.col(quantity) if isinstance(quantity, str) else quantity
-    p = F.col(unit_price) if isinstance(unit_price, str) else unit_price
-    return q.cast("decimal(10,0)") * p.cast(LINE_PRICE_TYPE)
+def _exact_price(price: Column) -> Column:
+    """The price as a decimal, or NULL when that would change it."""
+    exact = F.when(F.abs(price) < EXACT_PRICE_BELOW, price.try_cast(LINE_PRICE_TYPE))
+    return F.when(exact.cast("double") == price, exact)
 
 
-def money_total(c: Column) -> Column:
-    """Sum of exact line revenue, rounded half-up to cents, as a double."""
-    return F.round(F.sum(c), 2).cast("double")
+def line_revenue(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:
+    """quantity x unit_price as an exact decimal; NULL when either is NULL.
+
+    Zero for a price without an exact decimal: :func:`line_revenue_rest` has it.
+    """
+    price = F.col(unit_price)
+    exact = F.coalesce(_exact_price(price), F.when(price.isNotNull(), F.lit(0).cast(LINE_PRICE_TYPE)))
+    return F.col(quantity).cast("decimal(10,0)") * exact
+
+
+def line_revenue_rest(quantity: str = "quantity", unit_price: str = "unit_price") -> Column:
+    """quantity x unit_price as a double where the price has no exact decimal, else NULL."""
+    price = F.col(unit_price)
+    return F.when(_exact_price(price).isNull(), F.col(quantity) * price)
+
+
+def money_total(exact: Column | str, rest: Column | str) -> Column:
+    """Sum of line revenue, rounded half-up to cents, as a double."""
+    total = F.sum(exact)
+    return F.coalesce(F.round(total.cast("double") + F.sum(rest), 2), F.round(total, 2).cast("double"))
 
 
 def order_months(orders: DataFrame) -> DataFrame:
@@ -85,11 +103,11 @@ def revenue_by_period(items: DataFrame, orders: DataFrame) -> DataFrame:
     a priced line; its revenue is NULL when no priced line has a quantity.
     """
     priced = items.where(F.col("unit_price").isNotNull()).select(
-        "order_id", "seller_id", line_revenue().alias("_line"))
+        "order_id", "seller_id", line_revenue().alias("_line"), line_revenue_rest().alias("_rest"))
     months = order_months(orders).select("order_id", "month")
     return (priced.join(months, "order_id", "inner")
                   .groupBy("seller_id", "month")
-                  .agg(money_total(F.col("_line")).alias("revenue")))
+                  .agg(money_total("_line", "_rest").alias("revenue")))
 
 
 def review_totals_by_order(reviews: DataFrame) -> DataFrame:
@@ -126,14 +144,16 @@ def order_facts(items: DataFrame, reviews: DataFrame) -> DataFrame:
                 .select("order_id", F.lit(0).alias("_kind"),
                         F.lit(None).cast("string").alias("_line_seller"),
                         F.lit(None).cast(FACT_MONEY_TYPE).alias("_rev"),
+                        F.lit(None).cast("double").alias("_rest"),
                         F.lit(0).cast("bigint").alias("_lines"), "_score_sum", "_score_n"))
     lines = (items.where(F.col("unit_price").isNotNull())
              .repartition("order_id", "seller_id")
              .groupBy("order_id", "seller_id")
              .agg(F.sum(line_revenue()).cast(FACT_MONEY_TYPE).alias("_rev"),
+                  F.sum(line_revenue_rest()).alias("_rest"),
                   F.count(line_revenue()).alias("_lines"))
              .select("order_id", F.lit(1).alias("_kind"),
-                     F.col("seller_id").alias("_line_seller"), "_rev", "_lines",
+                     F.col("seller_id").alias("_line_seller"), "_rev", "_rest", "_lines",
                      F.lit(None).cast("bigint").alias("_score_sum"),
                      F.lit(None).cast("bigint").alias("_score_n")))
     first = Window.partitionBy("order_id").orderBy("_kind", "_line_seller")
@@ -151,7 +171,7 @@ def scorecard_contributions(orders: DataFrame, items: DataFrame, reviews: DataFr
     fact - and every line fact also yields a *line* contribution: revenue to
     the line's own seller in the order's month.  Columns: ``seller_id, month,
     _o`` (orders), ``_l`` (late orders), ``_ss``/``_sn`` (review sum/count),
-    ``_r`` (exact revenue), ``_n`` (lines with quantity and price) and
+    ``_r``/``_x`` (revenue as exact decimals, and the rest), ``_n`` (lines with quantity and price) and
     ``_line`` (1 for line contributions).
     """
     keyed = orders.select("order_id", F.col("seller_id").alias("_order_seller"), "late",
@@ -163,12 +183,12 @@ def scorecard_contributions(orders: DataFrame, items: DataFrame, reviews: DataFr
         F.when(counts_order, 1).otherwise(0).alias("_o"),
         F.when(counts_order, F.col("late").cast("int")).alias("_l"),
         F.col("_score_sum").alias("_ss"), F.col("_score_n").alias("_sn"),
-        F.lit(None).cast(FACT_MONEY_TYPE).alias("_r"), F.lit(0).cast("bigint").alias("_n"),
+        F.lit(None).cast(FACT_MONEY_TYPE).alias("_r"), F.lit(None).cast("double").alias("_x"), F.lit(0).cast("bigint").alias("_n"),
         F.lit(0).alias("_line"))
     as_line = F.struct(
         F.col("_line_seller").alias("seller_id"), F.col("month"), F.lit(0).alias("_o"),
         F.lit(None).cast("int").alias("_l"), F.lit(None).cast("bigint").alias("_ss"),
-        F.lit(None).cast("bigint").alias("_sn"), F.col("_rev").alias("_r"),
+        F.lit(None).cast("bigint").alias("_sn"), F.col("_rev").alias("_r"), F.col("_rest").alias("_x"),
         F.col("_lines").alias("_n"), F.lit(1).alias("_line"))
     both = F.when(F.col("_kind") == 1, F.array(as_order, as_line)).otherwise(F.array(as_order))
     return joined.select(F.explode(both).alias("_c")).select("_c.*")
@@ -190,7 +210,7 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
               .groupBy("seller_id", "month")
               .agg(F.sum("_o").alias("orders"), F.sum("_l").alias("late_orders"),
                    F.try_divide(F.sum("_ss"), F.sum("_sn")).alias("avg_review_score"),
-                   F.round(F.sum("_r"), 2).cast("double").alias("revenue"))
+                   money_total("_r", "_x").alias("revenue"))
               .where(F.col("orders") > 0)
               .withColumn("late_rate", F.try_divide(F.col("late_orders"), F.col("orders"))))
     states = sellers.select("seller_id", "seller_state")

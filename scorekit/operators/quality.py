@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.parsing import (parse_decimal_text, parse_utc_timestamp,
                                         parse_whole_number)
-from scorekit.operators.metrics import line_revenue
+from scorekit.operators.metrics import line_revenue, line_revenue_rest
 from scorekit.schemas import RAW_LAYOUT, RAW_PROVENANCE
 
 
@@ -76,7 +76,7 @@ def reconcile(summary: DataFrame, summary_expr: Column, detail: DataFrame, detai
 
 def revenue_reconciliation(gold: DataFrame, items: DataFrame) -> DataFrame:
     """Total gold revenue against total priced line revenue in silver."""
-    return reconcile(gold, F.col("revenue").cast("decimal(20,2)"), items, line_revenue(),
+    return reconcile(gold, F.col("revenue"), items, F.coalesce(line_revenue_rest().cast("decimal(34,6)"), line_revenue()),
                      names=("gold_revenue", "silver_revenue"))
 
 

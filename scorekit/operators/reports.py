@@ -17,6 +17,7 @@ from scorekit.functions.periods import month_index
 
 # A NULL month sorts after every real month.
 _NULL_MONTH_KEY = 2**40
+BANDS_PER_DOUBLING = 64
 
 
 def _period_key(period: str) -> Column:
@@ -44,10 +45,29 @@ def rank_in_period(df: DataFrame, period: str = "month", measure: str = "revenue
                    out: str = "rank_now") -> DataFrame:
     """Rank rows within each period, highest ``measure`` first, NULLs last.
 
-    Ties share a rank and the next rank skips (1, 2, 2, 4).
+    Ties share a rank and the next rank skips (1, 2, 2, 4): a rank is one more
+    than the number of rows with a higher measure.  Those are counted per value,
+    in bands of values about a hundredth apart, so one period with very many
+    rows is spread over many tasks.  ``df`` is read twice: pass a written table.
     """
-    w = Window.partitionBy(period).orderBy(F.col(measure).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w).cast("bigint"))
+    value = F.col(measure).cast("double")
+    band = F.signum(value) * F.rint(F.log2(F.abs(value) + 1) * BANDS_PER_DOUBLING)
+    counts = df.groupBy(period, measure).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_band", band)
+    higher = Window.partitionBy(period, "_band").orderBy(F.col(measure).desc_nulls_last())
+    # One row per band: a few thousand at most in any period.
+    bands = Window.partitionBy(period).orderBy(F.col("_band").desc_nulls_last())
+
+    def rows_before(w: Window, rows: str) -> Column:
+        return F.coalesce(F.sum(rows).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = counts.groupBy(period, "_band").agg(F.sum("_rows").alias("_total")).select(
+        F.col(period).alias("_p"), F.col("_band").alias("_b"), rows_before(bands, "_total").alias("_above"))
+    ranks = counts.withColumn("_inside", rows_before(higher, "_rows")).join(
+        totals, F.col(period).eqNullSafe(F.col("_p")) & F.col("_band").eqNullSafe(F.col("_b")))
+    ranks = ranks.select(F.col(period).alias("_period"), F.col(measure).alias("_measure"),
+                         (F.col("_above") + F.col("_inside") + 1).cast("bigint").alias(out))
+    same = df[period].eqNullSafe(ranks["_period"]) & df[measure].eqNullSafe(ranks["_measure"])
+    return df.join(ranks, same).select(*(df[c] for c in df.columns), out)
 
 
 def rank_movement(ranked: DataFrame, entity: str = "seller_id", period: str = "month",

@@ -4,51 +4,50 @@ the row's key so results never depend on partitioning."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorekit.functions.hashing import HASH_RANGE, seeded_hash
+from scorekit.functions.hashing import HASH_RANGE, seeded_hash, seeded_normal
 
 # A fan-out row is first cut into chunks of this many children, so one huge
 # parent is spread over many tasks instead of exploding inside one.
 FAN_OUT_CHUNK = 100_000
-MAX_CATEGORIES = 10_000
 
 
-def synthetic_table(spark: SparkSession, rows: int, categories: Sequence[str],
+def synthetic_table(spark: SparkSession, rows: int, categories: DataFrame,
                     key_prefix: str = "X", key_width: int = 6,
                     key_col: str = "seller_id", category_col: str = "seller_state",
-                    hub_col: str = "seller_city") -> DataFrame:
+                    hub_col: str = "seller_city", date_col: str | None = None,
+                    first_day: dt.date | None = None, days: int = 1) -> DataFrame:
     """``rows`` rows with formatted keys and cycling categories.
 
-    Row ``i`` gets key ``prefix + (i+1)`` zero-padded, category
-    ``categories[i mod k]`` and hub ``'Hub' + (i mod k + 1)`` zero-padded.
+    ``categories`` is a table from :func:`normalised_categories` with ``k``
+    rows.  Row ``i`` gets key ``prefix + (i+1)`` zero-padded, category
+    ``i mod k`` and hub ``'Hub' + (i mod k + 1)`` zero-padded.  With
+    ``date_col``, rows are spread evenly over ``days`` days from ``first_day``.
     """
-    k = len(categories)
+    k = categories.count()
     if k == 0:
         raise ValueError("at least one category is needed")
-    cats = F.array(*[F.lit(c) for c in categories])
-    slot = F.pmod(F.col("id"), F.lit(k))
-    return spark.range(rows).select(
-        F.format_string(f"{key_prefix}%0{key_width}d", F.col("id") + 1).alias(key_col),
-        F.element_at(cats, (slot + 1).cast("int")).alias(category_col),
-        F.format_string("Hub%02d", slot + 1).alias(hub_col))
+    columns = [F.format_string(f"{key_prefix}%0{key_width}d", F.col("id") + 1).alias(key_col),
+               F.col("category").alias(category_col),
+               F.format_string("Hub%02d", F.col("slot") + 1).alias(hub_col)]
+    if date_col:
+        columns.append(F.date_add(F.lit(first_day), F.floor(F.col("id") * days / rows).cast("int")).alias(date_col))
+    return spark.range(rows).withColumn("slot", F.pmod("id", F.lit(k))).join(categories, "slot").select(*columns)
 
 
-def normalised_categories(df: DataFrame, col: str) -> list[str]:
-    """Distinct non-empty values of ``col`` trimmed and upper-cased, sorted.
+def normalised_categories(df: DataFrame, col: str) -> DataFrame:
+    """``slot, category``: distinct non-empty values of ``col``, trimmed, upper-cased, numbered in order.
 
-    A dimension's distinct values are small by nature; more than
-    ``MAX_CATEGORIES`` is refused rather than pulled to the driver.
+    Slots start at zero.  Only the distinct values pass through the numbering.
     """
-    values = (df.select(F.upper(F.trim(F.col(col))).alias("v"))
-              .where(F.col("v").isNotNull() & (F.col("v") != ""))
-              .distinct().limit(MAX_CATEGORIES + 1).collect())
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"{col} has more than {MAX_CATEGORIES} distinct values")
-    return sorted(r["v"] for r in values)
+    values = (df.select(F.upper(F.trim(F.col(col))).alias("category"))
+              .where(F.col("category") != "").distinct())
+    slot = F.row_number().over(Window.orderBy("category")) - 1
+    return values.select(slot.cast("bigint").alias("slot"), "category")
 
 
 def add_seeded_columns(df: DataFrame, key: str, seed: int, buckets: int = 1000,
@@ -61,6 +60,17 @@ def add_seeded_columns(df: DataFrame, key: str, seed: int, buckets: int = 1000,
               .withColumn("unit", F.col("h") / F.lit(float(HASH_RANGE))))
 
 
+def add_drawn_amount(df: DataFrame, key: str, seed: int, out: str, log_mean: float, log_sd: float) -> DataFrame:
+    """Add a log-normal amount, rounded to cents."""
+    return df.withColumn(out, F.round(F.exp(F.lit(log_mean) + seeded_normal(key, seed) * log_sd), 2))
+
+
+def add_drawn_day(df: DataFrame, key: str, seed: int, out: str, start: str, least: int, most: int) -> DataFrame:
+    """Add the date ``least`` to ``most`` days after the date or time ``start``, each as likely."""
+    offset = F.pmod(seeded_hash(key, seed), F.lit(most - least + 1)) + least
+    return df.withColumn(out, F.date_add(F.to_date(start), offset.cast("int")))
+
+
 def fan_out(df: DataFrame, count_col: str, index_col: str = "slot_no",
             chunk: int = FAN_OUT_CHUNK) -> DataFrame:
     """Expand each row into ``count_col`` rows numbered from one.

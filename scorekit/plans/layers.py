@@ -1,13 +1,14 @@
 """Bronze, silver and gold as runnable jobs.
 
-The read-only functions (``bronze_orders``, ``silver_orders``,
-``gold_seller_month``, ...) take a SparkSession and the folder holding the raw
-datasets and return one lazy plan from raw text to the requested table, so
-Catalyst prunes and pushes down across layers.
-
-The writer jobs (``land_bronze``, ``build_silver``, ``build_gold_scorecard``,
-``raw_to_gold_run``) write each layer under an output folder, replacing
-earlier contents, and return a small report.  Row counts come from
+``bronze_frames``, ``silver_frames`` and ``gold_seller_month`` take a
+SparkSession and the folder holding the raw datasets and return lazy plans from
+raw text to the requested table, so Catalyst prunes and pushes down across
+layers.
+
+The writer jobs write one table (``bronze_orders``, ``silver_orders``, ...) or
+whole layers (``land_bronze``, ``build_silver``, ``build_gold_scorecard``,
+``raw_to_gold_run``) under an output folder, replacing earlier contents, and
+return the table or a small report.  Row counts come from
 ``DataFrame.observe`` during the writes, so reporting costs no extra scan.
 """
 
@@ -26,7 +27,7 @@ from scorekit.operators import metrics, quality
 from scorekit.operators import serving as serving_ops
 from scorekit.operators import silver as silver_ops
 from scorekit.schemas import BRONZE_TABLES, GOLD_TABLE, RAW_LAYOUT
-from scorekit.session import workspace_dir
+from scorekit.session import job_dir, workspace_dir
 from scorekit.sources import csv as csv_io
 from scorekit.sources.tables import read_raw, read_table, write_table
 
@@ -47,26 +48,6 @@ def bronze_frames(spark: SparkSession, root: str,
     return {BRONZE_TABLES[name]: bronze_ops.to_bronze(df, ingested_at) for name, df in raws.items()}
 
 
-def bronze_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Raw order versions as bronze text with provenance and row hash."""
-    return bronze_ops.to_bronze(read_raw(spark, root, "order_headers"))
-
-
-def bronze_order_items(spark: SparkSession, root: str) -> DataFrame:
-    """Raw order lines as bronze text with provenance and row hash."""
-    return bronze_ops.to_bronze(read_raw(spark, root, "order_items"))
-
-
-def bronze_order_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Raw reviews as bronze text with provenance and row hash."""
-    return bronze_ops.to_bronze(read_raw(spark, root, "order_reviews"))
-
-
-def bronze_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """The raw seller master as bronze text with provenance and row hash."""
-    return bronze_ops.to_bronze(read_raw(spark, root, "sellers"))
-
-
 # ---------------------------------------------------------------- silver
 
 @dataclass
@@ -102,31 +83,6 @@ def silver_frames(spark: SparkSession, root: str,
     return silver_from_bronze(bronze_frames(spark, root, ingested_at))
 
 
-def silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Typed orders, newest version per order, with the late flag."""
-    return silver_frames(spark, root).orders
-
-
-def silver_items(spark: SparkSession, root: str) -> DataFrame:
-    """Typed order lines of sellers in the master."""
-    return silver_frames(spark, root).items
-
-
-def silver_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Typed order lines of unknown sellers, with a reason."""
-    return silver_frames(spark, root).rejects
-
-
-def silver_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Typed reviews."""
-    return silver_frames(spark, root).reviews
-
-
-def silver_sellers(spark: SparkSession, root: str) -> DataFrame:
-    """The seller master passed through with provenance."""
-    return silver_frames(spark, root).sellers
-
-
 def latest_order_versions(spark: SparkSession, root: str) -> DataFrame:
     """Newest landed version of each order, all nine raw columns as text."""
     raw = read_raw(spark, root, "order_headers")
@@ -190,6 +146,71 @@ def _write_counted(df: DataFrame, root: str, name: str, report: RunReport,
     return values
 
 
+def _write_bronze(spark: SparkSession, root: str, dataset: str, out_root: str | None) -> DataFrame:
+    name = BRONZE_TABLES[dataset]
+    out_root = out_root or job_dir(spark, name, root)
+    _write_counted(bronze_ops.to_bronze(read_raw(spark, root, dataset)), out_root, name, RunReport())
+    return read_table(spark, out_root, name)
+
+
+def bronze_orders(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Land raw order versions as bronze text; log the rows landed, return the table."""
+    return _write_bronze(spark, root, "order_headers", out_root)
+
+
+def bronze_order_items(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Land raw order lines as bronze text; log the rows landed, return the table."""
+    return _write_bronze(spark, root, "order_items", out_root)
+
+
+def bronze_order_reviews(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Land raw reviews as bronze text; log the rows landed, return the table."""
+    return _write_bronze(spark, root, "order_reviews", out_root)
+
+
+def bronze_sellers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Land the raw seller master as bronze text; log the rows landed, return the table."""
+    return _write_bronze(spark, root, "sellers", out_root)
+
+
+def _write_silver(spark: SparkSession, root: str, name: str, out_root: str | None, source: str | None = None,
+                  extra_counts: dict[str, Column] | None = None) -> DataFrame:
+    """Write one silver table; log its rows, and those read from the bronze table ``source``."""
+    bronze, read = bronze_frames(spark, root), Observation(f"{name}_read")
+    if source:
+        bronze[source] = bronze[source].observe(read, F.count(F.lit(1)).alias("rows"))
+    out_root = out_root or job_dir(spark, name, root)
+    counts = _write_counted(silver_from_bronze(bronze).tables()[name], out_root, name, RunReport(), extra_counts)
+    log.info("%s: %s, from %s rows", name, counts, read.get["rows"] if source else counts["rows"])
+    return read_table(spark, out_root, name)
+
+
+def silver_orders(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write typed orders, newest version per order; log rows before and after deduplication."""
+    return _write_silver(spark, root, "silver_orders", out_root, "bronze_orders")
+
+
+def silver_items(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write typed order lines of sellers in the master; log lines read, kept and without a price."""
+    return _write_silver(spark, root, "silver_items", out_root, "bronze_order_items",
+                         {"null_unit_price": F.count_if(F.col("unit_price").isNull())})
+
+
+def silver_rejects(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write typed order lines of unknown sellers, with a reason; log lines read and rejected."""
+    return _write_silver(spark, root, "silver_rejects", out_root, "bronze_order_items")
+
+
+def silver_reviews(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write typed reviews."""
+    return _write_silver(spark, root, "silver_reviews", out_root)
+
+
+def silver_sellers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the seller master with provenance."""
+    return _write_silver(spark, root, "silver_sellers", out_root)
+
+
 def check_raw_layout(spark: SparkSession, raw_root: str) -> DataFrame:
     """Validate the raw datasets' columns; raise before landing when invalid."""
     result = quality.raw_schema_validation(raw_tables(spark, raw_root))

@@ -1,8 +1,9 @@
 """Reports and analyses as runnable jobs over a folder of raw datasets.
 
 Each function takes a SparkSession and the folder holding the raw datasets
-and returns a lazy DataFrame.  Reports on the scorecard build gold in the
-same plan; reports on the served summary read ``scorecard_summary``.
+and returns a DataFrame.  Reports on the scorecard build gold in the same plan,
+but for rankings, which read it twice and so write it first; reports on the
+served summary read ``scorecard_summary``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from scorekit.operators.bronze import to_bronze
 from scorekit.operators.silver import type_items
 from scorekit.plans.layers import (gold_from_silver, gold_seller_month, raw_tables,
                                     silver_frames)
-from scorekit.sources.tables import read_raw
+from scorekit.sources.tables import read_raw, written_once
 
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +29,7 @@ def _summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sellers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Top ten sellers by revenue each month, with rank movement."""
-    return reports.top_sellers(gold_seller_month(spark, root), 10)
+    return reports.top_sellers(written_once(gold_seller_month(spark, root), "ranked-gold"), 10)
 
 
 def top_sellers_from_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -38,12 +39,12 @@ def top_sellers_from_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_rank_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Every seller's revenue rank within each month."""
-    return reports.revenue_rank_by_month(gold_seller_month(spark, root))
+    return reports.revenue_rank_by_month(written_once(gold_seller_month(spark, root), "ranked-gold"))
 
 
 def revenue_rank_movement(spark: SparkSession, root: str) -> DataFrame:
     """Every seller's monthly revenue rank, previous rank and places gained."""
-    return reports.revenue_rank_movement(gold_seller_month(spark, root))
+    return reports.revenue_rank_movement(written_once(gold_seller_month(spark, root), "ranked-gold"))
 
 
 # ---------------------------------------------------------------- lateness

@@ -7,7 +7,6 @@ export file) from the folder of raw tables.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorekit.operators import serving as serving_ops
 from scorekit.plans.layers import gold_seller_month
 from scorekit.schemas import SCORECARD_COLUMNS
-from scorekit.session import workspace_dir
+from scorekit.session import job_dir
 from scorekit.sources import csv as csv_io
 from scorekit.sources.tables import publish_version, read_latest, read_raw
 from scorekit.streaming import landing, late_counts, versions
@@ -26,12 +25,6 @@ EXPORTS_SCHEMA = ("file_name string, file_modified_at timestamp, row_no int, sel
                   "late_orders string, late_rate string, avg_review_score string")
 
 
-def _run_dir(spark: SparkSession, job: str, root: str) -> str:
-    """A stable output folder per job and input folder, so reruns find their progress."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return workspace_dir(spark, f"{job}/{tag}")
-
-
 def staged_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "scorecard_exports")
 
@@ -55,7 +48,7 @@ def serving_conform(spark: SparkSession, root: str) -> DataFrame:
 
 def export_gold_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Export gold as one header CSV file; return the file read back, typed."""
-    out_dir = out_dir or os.path.join(_run_dir(spark, "export_gold_csv", root), "gold_export")
+    out_dir = out_dir or os.path.join(job_dir(spark, "export_gold_csv", root), "gold_export")
     csv_io.export_csv(serving_ops.conform(gold_seller_month(spark, root)), out_dir)
     back = csv_io.read_csv_text(spark, out_dir)
     return serving_ops.load_lines_strict(back).select(*SCORECARD_COLUMNS)
@@ -93,7 +86,7 @@ def serving_load_once(spark: SparkSession, root: str, out_dir: str | None = None
     Progress is kept beside the table, so a rerun loads zero files and a new
     file is loaded on the next run.
     """
-    out_dir = out_dir or _run_dir(spark, "serving_load_once", root)
+    out_dir = out_dir or job_dir(spark, "serving_load_once", root)
     target = os.path.join(out_dir, "serving")
     landing.load_serving_once(spark, root, target, EXPORTS_SCHEMA, glob=EXPORTS_FILE)
     return landing.landed(spark, target)
@@ -124,14 +117,14 @@ def refresh_summary(spark: SparkSession, staged_root: str, initial_summary: Data
 
 def summary_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the served summary from newly staged files (load once, upsert, publish)."""
-    out_dir = out_dir or _run_dir(spark, "summary_refresh", root)
+    out_dir = out_dir or job_dir(spark, "summary_refresh", root)
     initial = read_raw(spark, root, "scorecard_summary")
     return refresh_summary(spark, root, initial, out_dir)
 
 
 def serving_change_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Change feed of staged lines, each tagged insert or update."""
-    out_dir = out_dir or _run_dir(spark, "serving_change_stream", root)
+    out_dir = out_dir or job_dir(spark, "serving_change_stream", root)
     target = os.path.join(out_dir, "changes")
     summary = read_raw(spark, root, "scorecard_summary")
     landing.emit_change_feed(spark, root, target, summary, EXPORTS_SCHEMA, glob=EXPORTS_FILE)
@@ -151,7 +144,7 @@ ORDER_ITEMS_SCHEMA = ("order_id string, item_no string, seller_id string, produc
 
 def bronze_stream_landing(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Land order-line drops continuously, each file once; return the bronze table."""
-    out_dir = out_dir or _run_dir(spark, "bronze_stream_landing", root)
+    out_dir = out_dir or job_dir(spark, "bronze_stream_landing", root)
     target = os.path.join(out_dir, "bronze_order_items")
     landing.land_files_once(spark, root, target, ORDER_ITEMS_SCHEMA, glob="order_items*.parquet")
     return landing.landed(spark, target)
@@ -159,7 +152,7 @@ def bronze_stream_landing(spark: SparkSession, root: str, out_dir: str | None =
 
 def silver_orders_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the newest version of every order from the order stream."""
-    out_dir = out_dir or _run_dir(spark, "silver_orders_stream", root)
+    out_dir = out_dir or job_dir(spark, "silver_orders_stream", root)
     state = os.path.join(out_dir, "newest_orders")
     versions.maintain_newest_orders(spark, root, state, ORDER_HEADERS_SCHEMA,
                                     glob="order_headers*.parquet")
@@ -169,7 +162,7 @@ def silver_orders_stream(spark: SparkSession, root: str, out_dir: str | None = N
 def late_deliveries_daily_stream(spark: SparkSession, root: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Running late deliveries per seller and delivery day, revisions withdrawn."""
-    out_dir = out_dir or _run_dir(spark, "late_deliveries_daily_stream", root)
+    out_dir = out_dir or job_dir(spark, "late_deliveries_daily_stream", root)
     counts = os.path.join(out_dir, "late_by_day")
     late_counts.maintain_late_counts(spark, root, counts, ORDER_HEADERS_SCHEMA,
                                      glob="order_headers*.parquet")

@@ -8,6 +8,7 @@ cluster points at shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -58,6 +59,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def job_dir(spark: SparkSession, job: str, root: str) -> str:
+    """A stable output folder per job and input folder, so reruns find what they wrote."""
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return workspace_dir(spark, f"{job}/{tag}")
+
+
 def workspace_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A folder named ``name`` for a job's outputs on shared storage.
 

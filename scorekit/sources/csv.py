@@ -68,9 +68,20 @@ def read_csv_positional(spark: SparkSession, path: str, columns: list[str],
           .option("enforceSchema", "true").option("mode", "FAILFAST")
           .option("pathGlobFilter", glob)
           .schema(schema).csv(path))
-    return df.select(*columns,
-                     F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("file_modified_at"))
+    return with_file(df)
+
+
+def with_file(lines: DataFrame) -> DataFrame:
+    """Lines read from files, with ``file_name`` (the file's path) and ``file_modified_at``."""
+    return lines.select("*", F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_modification_time").alias("file_modified_at"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``row_no``, each line's place in its file, to lines of files that are read whole."""
+    placed = lines.select("*", F.monotonically_increasing_id().alias("_pos"))
+    in_file = Window.partitionBy("file_name").orderBy("_pos")
+    return placed.withColumn("row_no", F.row_number().over(in_file)).drop("_pos")
 
 
 def read_serving_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -81,8 +92,4 @@ def read_serving_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> Dat
     Adds ``file_name``, ``file_modified_at`` and the data line number
     ``row_no`` within each file.
     """
-    lines = read_csv_positional(spark, path, list(SCORECARD_COLUMNS), glob)
-    lines = lines.select("*", F.monotonically_increasing_id().alias("_pos"))
-    numbered = lines.withColumn(
-        "row_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_pos")))
-    return load_lines_strict(numbered.drop("_pos"))
+    return load_lines_strict(number_lines(read_csv_positional(spark, path, list(SCORECARD_COLUMNS), glob)))

@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorekit.session import workspace_dir
+
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
 
 
@@ -41,10 +43,23 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     return path
 
 
-def ensure_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """Create an empty typed table when absent; return the table."""
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared working folder and read back.
+
+    For plans that read it more than once: it is computed once, and a lost
+    executor costs a reread.
+    """
+    path = workspace_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ensure_table(spark: SparkSession, root: str, name: str, schema: str | None = None,
+                 like: DataFrame | None = None) -> DataFrame:
+    """Create an empty table when absent, typed by ``schema`` or ``like`` another; return the table."""
     path = table_path(root, name)
     if not path_exists(spark, path):
+        schema = like.schema if like is not None else schema
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -61,13 +76,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder the calling job created earlier in the same run."""
-    fs, p, _ = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from scorekit.functions.parsing import parse_iso_date
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import serving as serving_ops
+from scorekit.schemas import SCORECARD_COLUMNS
+from scorekit.sources.csv import DIALECT, number_lines, with_file
 from scorekit.sources.tables import path_exists
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -93,16 +95,36 @@ def load_serving_once(spark: SparkSession, source_dir: str, target: str,
     repeat ``(file_name, row_no)``, here or in an earlier batch, are skipped.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines, line = batch.dropDuplicates(["file_name", "row_no"]), ["file_name", "row_no"]
-        held = landed(batch.sparkSession, target, batch_id)
-        if held is not None:
-            lines = lines.join(held.select(*line), line, "left_anti")
-        write_batch_folder(serving_ops.load_lines_strict(lines), target, batch_id)
+        _load_new_lines(batch, target, batch_id)
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
     run_until_caught_up(stream, write_batch, progress_dir(target))
 
 
+def _load_new_lines(lines: DataFrame, target: str, batch_id: int) -> None:
+    line = ["file_name", "row_no"]
+    held = landed(lines.sparkSession, target, batch_id)
+    lines = lines.dropDuplicates(line)
+    if held is not None:
+        lines = lines.join(held.select(*line), line, "left_anti")
+    write_batch_folder(serving_ops.load_lines_strict(lines), target, batch_id)
+
+
+def load_exports_once(spark: SparkSession, export_dir: str, target: str, glob: str = "*.csv",
+                      max_files: int | None = None) -> None:
+    """Append exported scorecard CSV files to the serving table, each file once.
+
+    Like :func:`load_serving_once`, with each line's file, change time and
+    number taken from the file itself.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _load_new_lines(number_lines(batch), target, batch_id)
+
+    schema = ", ".join(f"{column} string" for column in SCORECARD_COLUMNS)
+    stream = file_stream(spark, export_dir, schema, glob, "csv", max_files, DIALECT | {"multiLine": "true", "mode": "FAILFAST"})
+    run_until_caught_up(with_file(stream), write_batch, progress_dir(target))
+
+
 def emit_change_feed(spark: SparkSession, source_dir: str, target: str, summary: DataFrame,
                      schema: StructType | str, glob: str = "*", fmt: str = "parquet",
                      keys: Sequence[str] = ("seller_id", "month"),

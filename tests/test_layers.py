@@ -180,3 +180,33 @@ def test_writer_jobs_replace_rather_than_append(spark, sf0001, scratch_dir):
     assert sorted(gold, key=repr) == sorted(again, key=repr)
     export = os.path.join(scratch_dir, "gold_export")
     assert len([f for f in os.listdir(export) if f.endswith(".csv")]) == 1
+
+
+def test_revenue_counts_prices_of_any_size_and_precision(spark):
+    lines = [item("O1", price="100000000000000000000", qty="2"), item("O2", seller="S2", price="0.0000004", qty="2000000"),
+             item("O3", seller="S3", price="10.01", qty="3"), item("O3", no="2", seller="S3", price="0.1")]
+    got = gold_rows(spark, orders=[order("O1"), order("O2", seller="S2"), order("O3", seller="S3")], items=lines,
+                    sellers=[seller("S1"), seller("S2"), seller("S3")])
+    assert {r["seller_id"]: r["revenue"] for r in got} == {"S1": 2e20, "S2": 0.8, "S3": 30.13}
+
+
+@pytest.mark.parametrize("job, lazy", [
+    (layers.bronze_orders, lambda s, r: layers.bronze_frames(s, r)["bronze_orders"]),
+    (layers.bronze_order_items, lambda s, r: layers.bronze_frames(s, r)["bronze_order_items"]),
+    (layers.bronze_order_reviews, lambda s, r: layers.bronze_frames(s, r)["bronze_order_reviews"]),
+    (layers.bronze_sellers, lambda s, r: layers.bronze_frames(s, r)["bronze_sellers"]),
+    (layers.silver_orders, lambda s, r: layers.silver_frames(s, r).orders),
+    (layers.silver_items, lambda s, r: layers.silver_frames(s, r).items),
+    (layers.silver_rejects, lambda s, r: layers.silver_frames(s, r).rejects),
+    (layers.silver_reviews, lambda s, r: layers.silver_frames(s, r).reviews),
+    (layers.silver_sellers, lambda s, r: layers.silver_frames(s, r).sellers),
+])
+def test_table_jobs_write_replace_and_log_their_rows(spark, sf0001, scratch_dir, caplog, job, lazy):
+    job(spark, sf0001, scratch_dir)
+    with caplog.at_level("INFO"):
+        written = job(spark, sf0001, scratch_dir)
+    expected = lazy(spark, sf0001)
+    assert f"wrote {job.__name__}: {expected.count()} rows" in caplog.text
+    assert written.columns == expected.columns
+    same = [c for c in written.columns if c != "_ingested_at"]
+    assert written.count() == expected.count() and written.select(same).exceptAll(expected.select(same)).isEmpty()

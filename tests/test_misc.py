@@ -10,6 +10,7 @@ from rows import RAW_SCHEMAS, at, item, order, raw, seller
 from scorekit.operators import analytics, quality, synth
 from scorekit.plans import layers, reports as report_jobs, synthetic
 from scorekit.sources import csv as csv_io
+from scorekit.sources import tables
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
@@ -61,6 +62,30 @@ def test_synthetic_sellers_cycle_normalised_states(spark):
                                        ("X000003", "MEN", "Hub01"), ("X000004", "VR", "Hub02")]
 
 
+def test_more_states_than_rows_and_evenly_spread_days(spark):
+    states = synth.normalised_categories(spark.range(10_001).selectExpr("cast(id as string) seller_state"), "seller_state")
+    got = synth.synthetic_table(spark, 20_002, states, date_col="day", first_day=dt.date(2025, 1, 1), days=2)
+    assert got.groupBy("seller_state").count().where("count = 2").count() == 10_001
+    assert sorted(tuple(r) for r in got.groupBy("day").count().collect()) == [
+        (dt.date(2025, 1, 1), 10_001), (dt.date(2025, 1, 2), 10_001)]
+
+
+def test_drawn_amounts_and_days_repeat_and_follow_their_distribution(spark):
+    rows = spark.range(4000).selectExpr("id", "date'2025-01-01' as start")
+    drawn = synth.add_drawn_day(synth.add_drawn_amount(rows, "id", 1, "amount", 4.0, 0.5), "id", 2, "due", "start", 2, 5)
+    stats = drawn.selectExpr("avg(ln(amount))", "stddev(ln(amount))", "min(due)", "max(due)", "count(distinct due)").first()
+    assert abs(stats[0] - 4.0) < 0.05 and abs(stats[1] - 0.5) < 0.05
+    assert stats[2:] == (dt.date(2025, 1, 3), dt.date(2025, 1, 6), 4)
+    assert drawn.repartition(7).exceptAll(drawn).isEmpty()
+
+
+def test_ensured_table_is_typed_like_another_and_kept(spark, scratch_dir):
+    rows = spark.range(2)
+    assert tables.ensure_table(spark, scratch_dir, "t", like=rows).schema.names == ["id"]
+    tables.write_table(rows, scratch_dir, "t")
+    assert tables.ensure_table(spark, scratch_dir, "t", "other string").count() == 2
+
+
 def test_quarantine_audit_balances_and_dedupe_audit_counts_versions(spark):
     items = raw(spark, "order_items", [item("O1"), item("O1", seller="s1"), item("O2", seller=None)])
     (q,) = quality.quarantine_audit(items, raw(spark, "sellers", [seller("S1"), seller("S1")])).collect()
@@ -131,7 +156,7 @@ def test_core_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     items_scan = [line for line in plan.splitlines() if "order_items.parquet" in line]
     assert items_scan and all("freight_value" not in line for line in items_scan)
-    dedupe = layers.silver_orders(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    dedupe = layers.silver_frames(spark, sf001).orders._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in dedupe
 
 

@@ -5,6 +5,8 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from frames import assert_matches_sql
 from scorekit.operators import reports
@@ -94,3 +96,14 @@ def test_reports_match_cross_check_sql(spark, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     sql = getattr(reports_sql, f"{name.upper()}_SQL")
     assert_matches_sql(getattr(report_jobs, name)(spark, root), sql, root)
+
+
+def test_ranks_equal_those_of_one_window_per_month(spark):
+    values = [None, 0.0, -5.0, -0.01, 0.01, 1.0, 1.001, 7.0, 7.0, 1e9, 1e9 + 0.01, 3e15]
+    rows = [(f"S{i}", "VR", None if i % 5 == 0 else m(1 + i % 2), 1, values[i * 7 % 12], 0, 0.0, 4.0) for i in range(120)]
+    df = card(spark, rows)
+    one = Window.partitionBy("month").orderBy(F.col("revenue").desc_nulls_last())
+    expected = df.select("*", F.rank().over(one).cast("bigint").alias("rank_now"))
+    got = reports.rank_in_period(df)
+    assert got.columns == expected.columns and got.count() == 120
+    assert got.exceptAll(expected).isEmpty()

@@ -189,3 +189,14 @@ def test_summary_refresh_over_successive_staged_files(spark, scratch_dir):
     assert len(got) == 2
     assert (got["S1"]["orders"], got["S1"]["seller_state"]) == (4, "VR")
     assert spark.read.parquet(os.path.join(out, "serving")).count() == 3
+
+
+def test_exported_scorecard_loads_into_serving_once(spark, sf0001, scratch_dir):
+    from scorekit.plans.serving import export_gold_csv
+    export, target = os.path.join(scratch_dir, "export"), os.path.join(scratch_dir, "serving")
+    exported = export_gold_csv(spark, sf0001, export)
+    for _ in range(2):
+        landing.load_exports_once(spark, export, target)
+        loaded = landing.landed(spark, target)
+        assert loaded.count() == exported.count() == loaded.select("file_name", "row_no").distinct().count()
+    assert loaded.select(exported.columns).exceptAll(exported).isEmpty()
