@@ -6,9 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from frames import assert_matches_sql
 from rows import RAW_SCHEMAS, at, item, order, raw, seller
 from scorekit.operators import analytics, quality, synth
 from scorekit.plans import layers, reports as report_jobs, synthetic
+from scorekit.plans import layers_sql, reports_sql, synthetic_sql
 from scorekit.sources import csv as csv_io
 from scorekit.sources import tables
 
@@ -186,3 +188,16 @@ def test_bronze_matches_the_raw_text_and_hash(spark, sf001):
            "source_file, landed_at, sha256(concat_ws('|', order_id, item_no, seller_id, product_id, "
            "quantity, unit_price, freight_value)) FROM order_items")
     assert_matches_sql(layers.bronze_order_items(spark, sf001).drop("_ingested_at"), sql, sf001)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (report_jobs.cast_failure_report, layers_sql.CAST_FAILURE_REPORT_SQL),
+    (report_jobs.null_counts, layers_sql.NULL_COUNTS_SQL),
+    (report_jobs.late_order_list, reports_sql.LATE_ORDER_LIST_SQL),
+    (report_jobs.orphan_reviews, reports_sql.ORPHAN_REVIEWS_SQL),
+    (report_jobs.review_score_histogram, reports_sql.REVIEW_SCORE_HISTOGRAM_SQL),
+    (layers.review_score_by_seller_month, layers_sql.REVIEW_SCORE_BY_SELLER_MONTH_SQL),
+    (synthetic.inject_bad_values, synthetic_sql.INJECT_BAD_VALUES_SQL),
+])
+def test_feed_checks_and_histograms_match_their_sql(spark, sf0001, job, sql):
+    assert_matches_sql(job(spark, sf0001), sql, sf0001)
