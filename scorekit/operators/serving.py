@@ -167,6 +167,27 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = SCORECARD
     return joined.select(*out)
 
 
+def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str] = SCORECARD_KEYS,
+               update_cols: Sequence[str] = SCORECARD_MEASURES,
+               columns: Sequence[str] = SCORECARD_COLUMNS) -> DataFrame:
+    """Like :func:`upsert`, for keys that may be NULL: NULL equals NULL.
+
+    Both sides hold a key once.  One grouping instead of a join.
+    """
+    others = [c for c in columns if c not in keys]
+    held, new = F.struct(*others).alias("held"), F.struct(*others).alias("new")
+    nothing = F.lit(None).cast(target.select(held).schema["held"].dataType)
+    both = (target.select(*keys, held, nothing.alias("new"))
+            .unionByName(source.select(*keys, nothing.alias("held"), new))
+            .groupBy(*keys).agg(F.first("held", ignorenulls=True).alias("held"), F.first("new", ignorenulls=True).alias("new")))
+
+    def value(column: str) -> Column:
+        chosen, other = ("new", "held") if column in update_cols else ("held", "new")
+        return F.when(F.col(chosen).isNotNull(), F.col(f"{chosen}.{column}")).otherwise(F.col(f"{other}.{column}")).alias(column)
+
+    return both.select(*(F.col(c) if c in keys else value(c) for c in columns))
+
+
 def pending_changes(summary: DataFrame, source: DataFrame, keys: Sequence[str] = SCORECARD_KEYS,
                     compare: Sequence[str] = SCORECARD_MEASURES,
                     columns: Sequence[str] = SCORECARD_COLUMNS) -> DataFrame:

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorekit.functions.hashing import HASH_RANGE, seeded_hash, seeded_normal
+from scorekit.functions.hashing import HASH_RANGE, seeded_hash, seeded_normal, seeded_unit
 
 # A fan-out row is first cut into chunks of this many children, so one huge
 # parent is spread over many tasks instead of exploding inside one.
@@ -71,6 +71,34 @@ def add_drawn_day(df: DataFrame, key: str, seed: int, out: str, start: str, leas
     return df.withColumn(out, F.date_add(F.to_date(start), offset.cast("int")))
 
 
+def synthetic_order_lines(spark: SparkSession, orders: int, sellers: int, seed: int,
+                          first_day: dt.date = dt.date(2025, 1, 1), days: int = 181) -> DataFrame:
+    """Stand-in lines of ``orders`` orders, dealt in turn to ``sellers`` sellers.
+
+    Purchases spread evenly over ``days`` days.  The last twentieth of orders is
+    undelivered; the others take 2 to 5 days, late ones 8 to 11 of the 7
+    promised.  The chance of late grows from 2% for the first seller to 35% for
+    the last.  Orders have one to four lines with log-normal prices.
+    """
+    i, s = F.col("id"), F.pmod("id", F.lit(sellers))
+    first = (first_day - dt.date(1970, 1, 1)).days
+    bought = F.expr(f"{first} + {days} * id div {orders}")
+    late = seeded_unit("order_id", f"{seed}-late") < 0.02 + 0.33 * s / max(sellers - 1, 1)
+    taken = F.pmod(seeded_hash("order_id", f"{seed}-days"), F.lit(4)) + F.when(late, 8).otherwise(2)
+
+    def midnight(day: Column) -> Column:
+        return F.timestamp_seconds(day * 86_400)
+
+    lines = spark.range(orders).withColumn("order_id", F.format_string("X%011d", i)).select(
+        "order_id", F.explode(F.sequence(F.lit(1), (i % 4 + 1).cast("int"))).alias("item_no"),
+        F.format_string("X%06d", s + 1).alias("seller_id"),
+        midnight(bought).alias("order_purchase_ts"), midnight(bought + 7).alias("estimated_delivery_at"),
+        F.when(i * 20 < orders * 19, midnight(bought + taken)).alias("delivered_at"))
+    keyed = lines.withColumn("line", F.concat_ws("-", "order_id", "item_no"))
+    keyed = keyed.withColumn("quantity", (F.pmod(seeded_hash("line", f"{seed}-quantity"), F.lit(3)) + 1).cast("int"))
+    return add_drawn_amount(keyed, "line", seed, "unit_price", 4.79, 0.5).drop("line")
+
+
 def fan_out(df: DataFrame, count_col: str, index_col: str = "slot_no",
             chunk: int = FAN_OUT_CHUNK) -> DataFrame:
     """Expand each row into ``count_col`` rows numbered from one.

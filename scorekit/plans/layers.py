@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,10 +27,10 @@ from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import metrics, quality
 from scorekit.operators import serving as serving_ops
 from scorekit.operators import silver as silver_ops
-from scorekit.schemas import BRONZE_TABLES, GOLD_TABLE, RAW_LAYOUT
+from scorekit.schemas import BRONZE_TABLES, GOLD_TABLE, RAW_LAYOUT, SERVING_SCHEMA
 from scorekit.session import job_dir, workspace_dir
 from scorekit.sources import csv as csv_io
-from scorekit.sources.tables import read_raw, read_table, write_table
+from scorekit.sources.tables import ensure_named, read_raw, read_table, write_named, write_table
 
 log = logging.getLogger(__name__)
 
@@ -356,3 +357,26 @@ def layer_row_counts(spark: SparkSession, raw_root: str, out_root: str | None =
     rows = [(n, report.rows[n]) for n in names]
     rows.append(("raw_total", sum(report.rows[BRONZE_TABLES[n]] for n in RAW_LAYOUT)))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def build_named_layers(spark: SparkSession, raw_root: str, schema: str | None = None) -> DataFrame:
+    """Write every layer as named tables of one schema; return a row per column of its tables.
+
+    The schema (by default a new one) is created when absent.  Layer tables are
+    replaced; the two serving tables are created empty when absent and otherwise
+    keep their rows.
+    """
+    schema = schema or f"scorekit_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    ingested_at = bronze_ops.run_timestamp()
+    bronze = {name: write_named(df, schema, name) for name, df in bronze_frames(spark, raw_root, ingested_at).items()}
+    silver = {name: write_named(df, schema, name) for name, df in silver_from_bronze(bronze).tables().items()}
+    gold = gold_from_silver(Silver(*(silver[f"silver_{part}"] for part in ("orders", "items", "rejects", "sellers", "reviews"))))
+    tables = bronze | silver | {GOLD_TABLE: write_named(gold, schema, GOLD_TABLE)}
+    serving = ensure_named(spark, schema, "serving_seller_month", SERVING_SCHEMA)
+    tables["serving_seller_month"] = serving
+    tables["serving_seller_month_summary"] = ensure_named(spark, schema, "serving_seller_month_summary", serving.schema)
+    rows = [(name, position, column.name, column.dataType.simpleString(), count)
+            for name, table in tables.items() for count in [table.count()]
+            for position, column in enumerate(table.schema, 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, column_type string, rows bigint")

@@ -16,7 +16,7 @@ from scorekit.plans.layers import gold_seller_month
 from scorekit.schemas import SCORECARD_COLUMNS
 from scorekit.session import job_dir
 from scorekit.sources import csv as csv_io
-from scorekit.sources.tables import publish_version, read_latest, read_raw
+from scorekit.sources.tables import latest_version, publish_version, read_latest, read_raw
 from scorekit.streaming import landing, late_counts, versions
 
 EXPORTS_FILE = "scorecard_exports*.parquet"
@@ -122,6 +122,30 @@ def summary_refresh(spark: SparkSession, root: str, out_dir: str | None = None)
     return refresh_summary(spark, root, initial, out_dir)
 
 
+def merge_exports(spark: SparkSession, export_dir: str, initial_summary: DataFrame, out_dir: str) -> DataFrame:
+    """Load new export files once and merge them into the served summary; return the summary.
+
+    A summary is numbered after the newest load it holds.  So a run that loads
+    nothing merges nothing, and one that stopped before its merge is made up for.
+    """
+    serving, summary = os.path.join(out_dir, "serving"), os.path.join(out_dir, "summary")
+    landing.load_exports_once(spark, export_dir, serving)
+    if latest_version(spark, summary) is None:
+        publish_version(serving_ops.conform(initial_summary), summary, 0)
+    batch = landing.newest_batch(spark, serving)
+    if batch is not None and latest_version(spark, summary) < batch + 1:
+        loaded = serving_ops.newest_per_key(landing.landed(spark, serving))
+        publish_version(serving_ops.merge_rows(read_latest(spark, summary), loaded), summary, batch + 1)
+    return read_latest(spark, summary)
+
+
+def gold_to_serving_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Carry the scorecard from the raw drops into the served summary, by way of exported CSV files."""
+    out_dir = out_dir or job_dir(spark, "gold_to_serving_run", root)
+    exports = csv_io.write_csv(serving_ops.conform(gold_seller_month(spark, root)), os.path.join(out_dir, "exports"))
+    return merge_exports(spark, exports, read_raw(spark, root, "scorecard_summary"), out_dir)
+
+
 def serving_change_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Change feed of staged lines, each tagged insert or update."""
     out_dir = out_dir or job_dir(spark, "serving_change_stream", root)

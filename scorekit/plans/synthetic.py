@@ -84,6 +84,13 @@ def synthetic_seller_table(spark: SparkSession, root: str) -> DataFrame:
     return synth.synthetic_table(spark, n, states)
 
 
+def synthetic_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stand-in order lines for as many orders and sellers as the feeds hold."""
+    orders = read_raw(spark, root, "order_headers").select("order_id").distinct().count()
+    sellers = read_raw(spark, root, "sellers").select("seller_id").distinct().count()
+    return synth.synthetic_order_lines(spark, orders, sellers, SEED)
+
+
 def planted_defect_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Plant duplicate orders, deduplicate, and confirm every copy is removed."""
     headers = read_raw(spark, root, "order_headers")

@@ -12,6 +12,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scorekit.session import workspace_dir
 
@@ -64,6 +65,18 @@ def ensure_table(spark: SparkSession, root: str, name: str, schema: str | None =
     return spark.read.parquet(path)
 
 
+def write_named(df: DataFrame, schema: str, name: str) -> DataFrame:
+    """Replace the named table ``schema.name`` with ``df``; returns the table."""
+    df.write.mode("overwrite").saveAsTable(f"`{schema}`.`{name}`")
+    return df.sparkSession.table(f"`{schema}`.`{name}`")
+
+
+def ensure_named(spark: SparkSession, schema: str, name: str, columns: StructType | str) -> DataFrame:
+    """Create an empty named table when absent; an existing one keeps its rows.  Returns the table."""
+    spark.createDataFrame([], columns).write.mode("ignore").saveAsTable(f"`{schema}`.`{name}`")
+    return spark.table(f"`{schema}`.`{name}`")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -102,15 +115,16 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(os.path.join(root, f"v={version}"))
 
 
-def publish_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next numbered snapshot and return its number.
+def publish_version(df: DataFrame, root: str, version: int | None = None) -> int:
+    """Write ``df`` as the next numbered snapshot, or as ``version``, and return its number.
 
     The committer writes ``_SUCCESS`` only after every file is in place, and
     readers ignore folders without it, so publishing is all-or-nothing.  One
     writer per root is assumed.
     """
     spark = df.sparkSession
-    current = latest_version(spark, root)
-    version = 0 if current is None else current + 1
+    if version is None:
+        current = latest_version(spark, root)
+        version = 0 if current is None else current + 1
     df.write.mode("overwrite").parquet(os.path.join(root, f"v={version}"))
     return version

@@ -70,6 +70,11 @@ def landed(spark: SparkSession, target: str, before: int | None = None) -> DataF
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
+def newest_batch(spark: SparkSession, target: str) -> int | None:
+    """Number of the newest micro-batch that landed rows in ``target``, or None."""
+    return spark.read.parquet(target).agg(F.max("batch")).first()[0] if path_exists(spark, target) else None
+
+
 def land_files_once(spark: SparkSession, source_dir: str, target: str, schema: StructType | str,
                     glob: str = "*", fmt: str = "parquet", max_files: int | None = None,
                     checkpoint: str | None = None) -> None:
