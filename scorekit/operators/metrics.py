@@ -5,10 +5,10 @@ and reviews can never multiply each other:
 
 * orders and late orders by the **order's** seller and purchase month;
 * average review by the same order group, via reviews pre-aggregated per
-  order (a review belongs to its order's group, NULL keys included);
-* revenue by the **line's** seller and its order's purchase month, attached
-  to the order groups where ``(seller_id, month)`` are equal (NULL never
-  matches);
+  order;
+* revenue by the **line's** seller and its order's purchase month;
+* revenue and average review attach to the order groups where
+  ``(seller_id, month)`` are equal (NULL never matches);
 * ``seller_state`` from the master, one output row per listing.
 
 Money is summed exactly as decimals and rounded half-up once, to two places.
@@ -78,6 +78,11 @@ def money_total(exact: Column | str, rest: Column | str) -> Column:
     return F.coalesce(F.round(total.cast("double") + F.sum(rest), 2), F.round(total, 2).cast("double"))
 
 
+def _for_named_groups(value: Column) -> Column:
+    """``value``, or NULL for groups without a seller or month, which match no other figures."""
+    return F.when(F.col("seller_id").isNotNull() & F.col("month").isNotNull(), value)
+
+
 def order_months(orders: DataFrame) -> DataFrame:
     """``order_id, seller_id, month`` of each silver order."""
     return orders.select("order_id", "seller_id", utc_month("order_purchase_ts").alias("month"))
@@ -201,8 +206,8 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
     One row per order group ``(seller_id, month)``, repeated once per master
     listing of the seller (none gives one row with NULL ``seller_state``).
     One aggregation of :func:`scorecard_contributions` builds every group;
-    groups without orders are dropped, and line revenue never lands on a NULL
-    seller or month (NULL keys never match).
+    groups without orders are dropped, and neither line revenue nor reviews
+    land on a NULL seller or month (NULL keys never match).
     """
     attachable = (F.col("_line") == 0) | (F.col("seller_id").isNotNull() & F.col("month").isNotNull())
     groups = (scorecard_contributions(orders, items, reviews)
@@ -212,6 +217,7 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
                    F.try_divide(F.sum("_ss"), F.sum("_sn")).alias("avg_review_score"),
                    money_total("_r", "_x").alias("revenue"))
               .where(F.col("orders") > 0)
+              .withColumn("avg_review_score", _for_named_groups(F.col("avg_review_score")))
               .withColumn("late_rate", F.try_divide(F.col("late_orders"), F.col("orders"))))
     states = sellers.select("seller_id", "seller_state")
     return (groups.join(states, "seller_id", "left")
@@ -222,8 +228,8 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,
 def order_group_metrics(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Orders, late counts and review average for each order group.
 
-    One aggregation over orders with their review totals attached, so NULL
-    seller or month groups get their reviews too.
+    One aggregation over orders with their review totals attached; groups
+    with a NULL seller or month have no review average.
     """
     totals = review_totals_by_order(reviews)
     keyed = orders.select("order_id", "seller_id", "late",
@@ -233,4 +239,5 @@ def order_group_metrics(orders: DataFrame, reviews: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum(F.col("late").cast("int")).alias("late_orders"),
                  F.try_divide(F.sum("_score_sum"), F.sum("_score_n")).alias("avg_review_score"))
+            .withColumn("avg_review_score", _for_named_groups(F.col("avg_review_score")))
             .withColumn("late_rate", F.try_divide(F.col("late_orders"), F.col("orders"))))

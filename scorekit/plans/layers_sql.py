@@ -130,7 +130,8 @@ _GOLD_CTE = f"""{_SILVER_ORDERS_CTE},{_SILVER_ITEMS_CTE},{_SILVER_REVIEWS_CTE},
     GROUP BY i.seller_id, o.month),
   gold AS (
     SELECT g.seller_id, s.seller_state, g.month, g.orders, v.revenue, g.late_orders,
-           g.late_orders / g.orders AS late_rate, g.avg_review_score
+           g.late_orders / g.orders AS late_rate,
+           CASE WHEN g.seller_id IS NOT NULL AND g.month IS NOT NULL THEN g.avg_review_score END AS avg_review_score
     FROM order_groups g
     LEFT JOIN revenue v ON v.seller_id = g.seller_id AND v.month = g.month
     LEFT JOIN sellers s ON s.seller_id = g.seller_id)"""

@@ -145,12 +145,12 @@ def test_repeated_listing_repeats_gold_rows_and_unknown_seller_has_null_state(sp
         ("S1", " vr"), ("S1", "VR"), ("S9", None)]
 
 
-def test_null_seller_group_keeps_its_reviews_but_gets_no_revenue(spark):
+def test_null_seller_group_gets_neither_reviews_nor_revenue(spark):
     orders = [order("O1", seller=None)]
     items = [item("O1", seller="S1")]
     reviews = [review("R1", "O1", "4")]
     (g,) = gold_rows(spark, orders=orders, items=items, reviews=reviews, sellers=[seller("S1")])
-    assert g["seller_id"] is None and g["avg_review_score"] == 4.0 and g["revenue"] is None
+    assert g["seller_id"] is None and g["avg_review_score"] is None and g["revenue"] is None
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
