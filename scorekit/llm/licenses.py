@@ -19,12 +19,22 @@ from pyspark.sql import types as T
 
 #: Label, phrase in plain lower-case words, and wrong letters allowed.
 NOTICES = (
+    ("agpl", "gnu affero general public license", 2),
     ("apache-2", "apache license version 2", 2),
     ("bsd", "redistribution and use in source and binary forms", 4),
     ("cc-by", "licensed under cc by", 2),
     ("cc-by-nc", "cc by nc", 0),
     ("cc-by-nc", "creative commons attribution noncommercial", 4),
+    ("cc-by-sa", "cc by sa", 0),
+    ("cc-by-sa", "creative commons attribution sharealike", 4),
+    ("cc0", "cc0", 0),
+    ("cc0", "creative commons zero", 2),
     ("gpl", "gnu general public license", 2),
+    ("isc", "permission to use copy modify and or distribute this software", 4),
+    ("isc", "under the isc license", 1),
+    ("lgpl", "gnu lesser general public license", 2),
+    ("lgpl", "gnu library general public license", 2),
+    ("mit", "permission is hereby granted free of charge", 4),
     ("mit", "under the mit license", 2),
     ("mpl", "mozilla public license", 2),
 )

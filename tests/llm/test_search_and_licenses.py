@@ -54,3 +54,11 @@ def test_notices_exact_and_misspelt(spark):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[6].lower())
     assert got[6].n_words == len(words) and found[6] == [("cc-by-nc", len(words) - 3, 0)]
     assert find_notices(documents(spark, ODD)).count() == len(ODD)
+
+
+def test_common_short_notices_are_known(spark):
+    notices = {"mit": "Permission is hereby granted, free of charge, to any person", "lgpl": "the GNU Lesser General Public License",
+               "agpl": "the GNU Affero General Public License", "cc-by-sa": "CC BY-SA 4.0", "cc0": "CC0 1.0 Universal",
+               "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose", "gpl": "GNU General Public License"}
+    got = {r.doc_id: [h.label for h in r.hits] for r in find_notices(documents(spark, list(notices.values()))).collect()}
+    assert got == {i: [label] for i, label in enumerate(notices)}
