@@ -27,7 +27,8 @@ from scorekit.llm.common import slices
 BLOCK_TOKENS = 2_000_000
 TEXT_BYTES = 1_000_000
 PAIR_SLOTS = 1 << 18
-MIN_PAIRS = 32
+#: A rule takes as much room as three ids, so it pays from four uses on.
+MIN_PAIRS = 4
 CACHED_WORDS = 1_000_000
 
 
@@ -109,37 +110,43 @@ def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.
     """Re-Pair: (rules, symbols, ends).
 
     Rule ``i`` is a pair of symbols and has symbol ``first_rule + i``.  All pairs
-    that are frequent in one pass are replaced together; passes go on while they
-    shorten the sequence by a twenty-fifth.  No pair crosses the end of a document.
+    that are frequent in one pass are replaced together, the most frequent ones
+    in the first passes.  Passes go on until one finds no pair that pays for its
+    rule.  No pair crosses the end of a document.
     """
     rules = [np.empty((0, 2), np.uint32)]
     n_rules, tokens, ends = 0, tokens.astype(np.uint32), ends.copy()
+    least = max(MIN_PAIRS, len(tokens) // 20_000)
     while len(tokens) > 1:
         left, right = tokens[:-1], tokens[1:]
         slot = ((left * np.uint32(2654435761) ^ right * np.uint32(2246822519)) >> np.uint32(14)).astype(np.int32)
-        pair = left.astype(np.uint64) << np.uint64(32) | right
-        pair[ends[(ends > 0) & (ends < len(tokens))] - 1] = 0xFFFFFFFFFFFFFFFF
-        held = np.full(PAIR_SLOTS, 0xFFFFFFFFFFFFFFFE, np.uint64)
-        held[slot] = pair
-        held[held == 0xFFFFFFFFFFFFFFFF] -= 1
-        same = held[slot] == pair
-        counts = np.bincount(slot[same], minlength=PAIR_SLOTS)
-        frequent = counts >= max(MIN_PAIRS, len(tokens) // 20_000)
-        at = np.flatnonzero(same & frequent[slot])
+        inside = np.ones(len(slot), bool)
+        inside[ends[(ends > 0) & (ends < len(tokens))] - 1] = False
+        # Pairs that share a slot are told apart below; a slot with few can't hold a frequent one.
+        at = np.flatnonzero(inside & (np.bincount(slot[inside], minlength=PAIR_SLOTS) >= least)[slot])
+        pairs, which, counts = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
+        is_frequent = (counts >= least)[which]
+        at, which = at[is_frequent], which[is_frequent]
         if len(at):  # of pairs that overlap, every second one from the left
             starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
             run = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
-            at = at[run % 2 == 0]
-        if len(at) * 25 < len(tokens):
+            at, which = at[run % 2 == 0], which[run % 2 == 0]
+        used = np.bincount(which, minlength=len(pairs))
+        pays = used >= MIN_PAIRS
+        at, which = at[pays[which]], which[pays[which]]
+        if len(at) * 25 < len(tokens) and least > MIN_PAIRS:
+            least = max(MIN_PAIRS, least // 3)
+            if not len(at):
+                continue
+        elif not len(at):
             break
-        chosen = np.flatnonzero(frequent)
-        symbol = np.zeros(PAIR_SLOTS, np.uint32)
-        symbol[chosen] = first_rule + n_rules + np.arange(len(chosen))
-        rules.append(np.stack([held[chosen] >> np.uint64(32), held[chosen] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        chosen = pairs[pays]
+        symbol = (first_rule + n_rules + np.cumsum(pays) - 1).astype(np.uint32)
+        rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
         n_rules += len(chosen)
         ends -= np.searchsorted(at + 1, ends)
         tokens = tokens.copy()
-        tokens[at] = symbol[slot[at]]
+        tokens[at] = symbol[which]
         tokens = np.delete(tokens, at + 1)
     return np.concatenate(rules), tokens, ends
 

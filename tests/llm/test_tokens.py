@@ -39,6 +39,13 @@ def test_grammar_shortens_repetition_and_keeps_documents_apart():
     assert np.concatenate(parts).tolist() == tokens.tolist()
 
 
+def test_grammar_has_every_pair_that_pays():
+    tokens = np.arange(10, 2010, dtype=np.uint32)
+    tokens[::200], tokens[1::200] = 1, 2
+    rules, symbols, _ = token_files.compress(tokens, np.array([len(tokens)]), 5000)
+    assert rules.tolist() == [[1, 2]] and len(symbols) == len(tokens) - 10
+
+
 def test_odd_rows_and_empty_table(spark, scratch_dir):
     token_files.write_tokens(documents(spark, ODD), f"{scratch_dir}/odd", WORDS, end_id=2)
     assert token_files.read_tokens(spark, f"{scratch_dir}/odd").count() == len(ODD)
