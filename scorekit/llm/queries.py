@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.llm import (exact_dedup, licenses, line_dedup, mixing, page_wrappers, piece_sampling, simhash, toxicity,
+from scorekit.llm import (exact_dedup, licenses, line_dedup, mixing, packing, page_wrappers, piece_sampling, simhash, toxicity,
                           vector_search)
 from scorekit.llm import token_files as token_store
 from scorekit.session import workspace_dir
@@ -81,6 +81,11 @@ def sampled_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     return piece_sampling.sample_pieces(read_raw(spark, sf_dir, "documents"), tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
 
 
+def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document stands in training sequences of 1,024 tokens."""
+    return packing.pack(read_raw(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizer_dir), end_id=2)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels, by a checksum of the id, is kept out of training."""
     docs, held_out = read_raw(spark, sf_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
