@@ -31,6 +31,7 @@ from scorekit.llm.common import slices, stored
 
 TEXT_BYTES = 4_000_000
 CACHED_CHUNKS = 1_000_000
+WORDS_AT_ONCE = 2_000
 
 #: (how many sequences, [(length, how many pieces of it in each)])
 Pattern = tuple[int, list[tuple[int, int]]]
@@ -48,15 +49,27 @@ class ChunkEncoder:
     """
 
     joined_blanks = re.compile(r"\s\s(?:\s|\Z)")
+    plain_word = re.compile(r" ?\S+")
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.line_end, = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.special = ["\0", *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Encodes words as the lines of a few texts, which is faster than one by one, and anything else by itself."""
+        words = [chunk for chunk in chunks if self.plain_word.fullmatch(chunk) and not any(t in chunk for t in self.special)]
+        parts = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        for part, ids in zip(parts, self._encode(["\n".join([*part, ""]) for part in parts]), strict=True):
+            ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end)).tolist()
+            self.known.update(zip(part, (ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)), strict=True))
+        others = list(set(chunks).difference(words))
+        self.known.update(zip(others, self._encode(others), strict=True))
+
     def _chunks(self, text: str) -> list[str]:
         if self.joined_blanks.search(text) or any(token in text for token in self.special):
             return [text]
@@ -68,8 +81,7 @@ class ChunkEncoder:
             split = [self._chunks(text.as_py() or "") for text in texts[low:high]]
             if len(self.known) > CACHED_CHUNKS:
                 self.known.clear()
-            new = list(set().union(*split).difference(self.known))
-            self.known.update(zip(new, self._encode(new), strict=True))
+            self._learn(list(set().union(*split).difference(self.known)))
             for chunks in split:
                 yield b"".join(map(self.known.__getitem__, chunks))
             for chunks in split:
