@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.functions.parsing import parse_decimal_text, parse_whole_number
-from scorekit.functions.periods import utc_month
+from scorekit.functions.periods import utc_date, utc_month
 from scorekit.operators.metrics import line_revenue, line_revenue_rest, money_total
 from scorekit.operators.silver import keep_known, keep_newest
 from scorekit.schemas import RAW_LAYOUT, SCORECARD_KEYS, SCORECARD_MEASURES
@@ -167,3 +167,68 @@ def status_spellings(headers: DataFrame, orders: DataFrame) -> DataFrame:
     return (seen.unionByName(current).groupBy("order_status")
             .agg(F.sum("row").alias("rows"), F.sum("order").alias("orders"), F.sum("late").alias("late_orders"))
             .select("order_status", _normal("order_status", "lower").alias("canonical_status"), "rows", "orders", "late_orders"))
+
+
+# ---------------------------------------------------------------- customers and peers
+
+RETURN_DAYS = 90
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _next_purchases(orders: DataFrame, keys: list[str], span: int) -> DataFrame:
+    """(keys, slab, next_orders): purchases that decide whether any follows a moment of a time slab within ``span``.
+
+    Slabs are ``span`` long.  If anything follows in the slab itself, its latest
+    purchase does; if anything does in the next slab, its earliest one does.  Two
+    of each are kept, since one may be the order that is asked about.
+    """
+    at = F.unix_micros("order_purchase_ts")
+    bought = orders.where(F.col("order_purchase_ts").isNotNull()).select(*keys, "order_id", at.alias("at"), F.floor(at / span).alias("slab"))
+
+    def edge(order: Column, slab: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys, "slab").orderBy(order, "order_id"))
+        return bought.withColumn("rank", rank).where("rank <= 2").select(*keys, slab.alias("slab"), F.struct("order_id", "at").alias("bought"))
+
+    edges = edge(F.col("at").desc(), F.col("slab")).unionByName(edge(F.col("at").asc(), F.col("slab") - 1))
+    return edges.groupBy(*keys, "slab").agg(F.collect_list("bought").alias("next_orders"))
+
+
+def repeat_purchases(orders: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
+    """Per seller and lateness: delivered orders, and those whose customer bought again within ``days``.
+
+    Orders delivered less than ``days`` before the last purchase on record are left
+    out, since their customers still have time.  ``returned_to_seller`` counts those
+    who bought from the same seller.
+    """
+    span = days * MICROS_PER_DAY
+    last = orders.agg(F.max(F.unix_micros("order_purchase_ts")).alias("last"))
+    at = F.unix_micros("delivered_at")
+    taken = orders.where("customer_id IS NOT NULL AND delivered_at IS NOT NULL AND late IS NOT NULL").select(
+        "order_id", "customer_id", "seller_id", "late", at.alias("delivered"), F.floor(at / span).alias("slab")
+    ).where(F.col("delivered") <= last.scalar() - F.lit(span))
+    for keys, name in ((["customer_id"], "returned"), (["customer_id", "seller_id"], "returned_to_seller")):
+        follows = F.exists("next_orders", lambda o: (o["order_id"] != F.col("order_id")) & (o["at"] > F.col("delivered"))
+                           & (o["at"] <= F.col("delivered") + span))
+        joined = taken.join(_next_purchases(orders, keys, span), [*keys, "slab"], "left")
+        taken = joined.withColumn(name, F.coalesce(follows, F.lit(False))).drop("next_orders")
+    return taken.groupBy("seller_id", "late").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("returned").alias("returned"), F.count_if("returned_to_seller").alias("returned_to_seller"))
+
+
+def lateness_against_peers(orders: DataFrame) -> DataFrame:
+    """Per seller: late orders, and how many the marketplace had among as many orders of the same month and promise.
+
+    An order's peers are all orders bought in its month with as many days
+    promised.  A ratio above 1 means later than peers; it is NULL when none of the
+    peers was late.
+    """
+    promised = F.datediff(utc_date("estimated_delivery_at"), utc_date("order_purchase_ts"))
+    grouped = orders.groupBy("seller_id", utc_month("order_purchase_ts").alias("month"), promised.alias("promised_days")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("late").alias("late_orders"))
+    peers = grouped.groupBy(F.col("month").alias("peer_month"), F.col("promised_days").alias("peer_days")).agg(
+        (F.sum("late_orders") / F.sum("orders")).alias("late_share"))
+    same = F.col("month").eqNullSafe(F.col("peer_month")) & F.col("promised_days").eqNullSafe(F.col("peer_days"))
+    totals = grouped.join(peers, same).groupBy("seller_id").agg(
+        F.sum("orders").alias("orders"), F.sum("late_orders").alias("late_orders"),
+        F.sum(F.col("orders") * F.col("late_share")).alias("expected_late_orders"))
+    return totals.withColumn("lateness_ratio", F.try_divide("late_orders", "expected_late_orders"))

@@ -6,15 +6,17 @@ than joining one-row results, so each input is scanned once.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorekit.functions.hashing import null_safe_hash
 from scorekit.functions.parsing import (parse_decimal_text, parse_utc_timestamp,
                                         parse_whole_number)
 from scorekit.operators.metrics import line_revenue, line_revenue_rest
-from scorekit.schemas import RAW_LAYOUT, RAW_PROVENANCE
+from scorekit.schemas import LANDED_AT, RAW_LAYOUT, RAW_PROVENANCE, SOURCE_FILE
 
 
 def raw_schema_validation(raws: Mapping[str, DataFrame],
@@ -157,20 +159,50 @@ def _failure_counts(df: DataFrame, table: str, parsers: Mapping[str, Column]) ->
                              "_rows as rows")
 
 
+def typed_columns() -> dict[str, dict[str, Column]]:
+    """Per raw dataset, the columns that silver types and how it parses them."""
+    return {
+        "sellers": {},
+        "order_headers": {c: parse_utc_timestamp(c) for c in ("order_purchase_ts", "estimated_delivery_at", "delivered_at")},
+        "order_items": {"item_no": parse_whole_number("item_no"), "quantity": parse_whole_number("quantity"),
+                        "unit_price": parse_decimal_text("unit_price"), "freight_value": parse_decimal_text("freight_value")},
+        "order_reviews": {"review_score": parse_whole_number("review_score"), "review_ts": parse_utc_timestamp("review_ts")},
+    }
+
+
 def cast_failure_report(order_headers: DataFrame, order_items: DataFrame,
                         order_reviews: DataFrame) -> DataFrame:
     """Per typed raw column: values present and values that fail to parse."""
-    parts = [
-        _failure_counts(order_headers, "order_headers", {
-            c: parse_utc_timestamp(c)
-            for c in ("order_purchase_ts", "estimated_delivery_at", "delivered_at")}),
-        _failure_counts(order_items, "order_items", {
-            "item_no": parse_whole_number("item_no"),
-            "quantity": parse_whole_number("quantity"),
-            "unit_price": parse_decimal_text("unit_price"),
-            "freight_value": parse_decimal_text("freight_value")}),
-        _failure_counts(order_reviews, "order_reviews", {
-            "review_score": parse_whole_number("review_score"),
-            "review_ts": parse_utc_timestamp("review_ts")}),
-    ]
+    typed = typed_columns()
+    parts = [_failure_counts(df, name, typed[name]) for name, df in
+             (("order_headers", order_headers), ("order_items", order_items), ("order_reviews", order_reviews))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def drop_file_defects(raws: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dataset and drop file: its rows, unparseable values, orphans and rows received before.
+
+    Orphans are order lines of an unknown seller or order and reviews of an
+    unknown order.  Of rows that are equal but for their file and landing time, the
+    first to land isn't re-sent.  Repeats of a row within a file are counted
+    together before any shuffle, so a row sent very often stays cheap.
+    """
+    known = {"seller_id": raws["sellers"], "order_id": raws["order_headers"]}
+    references = {"order_items": ("seller_id", "order_id"), "order_reviews": ("order_id",)}
+    parts = []
+    for name, parsers in typed_columns().items():
+        cols = RAW_LAYOUT[name]
+        bad = [(F.col(c).isNotNull() & parsed.isNull()).cast("long") for c, parsed in parsers.items()]
+        held = raws[name].groupBy(null_safe_hash(cols).alias("content"), SOURCE_FILE, LANDED_AT, *references.get(name, ())).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(sum(bad, F.lit(0).cast("long"))).alias("unparseable"))
+        is_orphan = F.lit(False)
+        for key in references.get(name, ()):
+            ids = known[key].select(F.col(key).alias(f"_{key}")).distinct()
+            held = held.join(ids, F.col(key) == F.col(f"_{key}"), "left")
+            is_orphan = is_orphan | F.col(f"_{key}").isNull()
+        first = F.row_number().over(Window.partitionBy("content").orderBy(LANDED_AT, SOURCE_FILE)) == 1
+        counted = held.withColumn("resent", F.col("rows") - first.cast("long"))
+        parts.append(counted.groupBy(F.lit(name).alias("dataset"), SOURCE_FILE).agg(
+            F.sum("rows").alias("rows"), F.sum("unparseable").alias("unparseable"),
+            F.sum(F.when(is_orphan, F.col("rows")).otherwise(0)).alias("orphans"), F.sum("resent").alias("resent")))
+    return functools.reduce(DataFrame.unionByName, parts)

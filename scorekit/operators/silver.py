@@ -65,11 +65,14 @@ def flag_late(actual: Column | str = "delivered_at",
              .otherwise(a > p))
 
 
+def bronze_version_order() -> list[Column]:
+    """The order of an order's bronze versions, newest first."""
+    return newest_version_order("_landed_at", "_row_hash", "_source_file", ["customer_id", "seller_id", "order_status", *ORDER_TIMESTAMPS])
+
+
 def latest_bronze_orders(bronze_orders: DataFrame) -> DataFrame:
     """Newest landed version of each order, still as bronze text."""
-    rest = ["customer_id", "seller_id", "order_status", *ORDER_TIMESTAMPS]
-    order = newest_version_order("_landed_at", "_row_hash", "_source_file", rest)
-    return keep_newest(bronze_orders, ["order_id"], order)
+    return keep_newest(bronze_orders, ["order_id"], bronze_version_order())
 
 
 def type_orders(bronze_orders: DataFrame) -> DataFrame:

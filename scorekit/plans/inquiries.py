@@ -40,3 +40,13 @@ def seller_state_history(spark: SparkSession, root: str) -> DataFrame:
 def order_status_normalisation_report(spark: SparkSession, root: str) -> DataFrame:
     """Raw spellings of the order status and what each stands for."""
     return inquiries.status_spellings(read_raw(spark, root, "order_headers"), silver_frames(spark, root).orders)
+
+
+def repeat_purchases_after_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Whether customers buy again after a late delivery as often as after one on time."""
+    return inquiries.repeat_purchases(silver_frames(spark, root).orders)
+
+
+def seller_lateness_against_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's late orders beside those of orders with the same month and promise."""
+    return inquiries.lateness_against_peers(silver_frames(spark, root).orders)

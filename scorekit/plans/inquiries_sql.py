@@ -112,3 +112,27 @@ SELECT h.order_status, nullif(lower(trim(h.order_status)), '') AS canonical_stat
         WHERE o.late AND o.order_status IS NOT DISTINCT FROM h.order_status) AS late_orders
 FROM (SELECT order_status, count(*) AS n FROM order_headers GROUP BY order_status) h
 """)
+
+REPEAT_PURCHASES_AFTER_DELIVERY_SQL = gold_query("""
+SELECT seller_id, late, count(*) AS orders, count(*) FILTER (again) AS returned, count(*) FILTER (again_here) AS returned_to_seller
+FROM (
+  SELECT o.seller_id, o.late,
+         EXISTS (SELECT 1 FROM silver_orders n WHERE n.customer_id = o.customer_id AND n.order_id <> o.order_id
+                 AND n.order_purchase_ts > o.delivered_at AND n.order_purchase_ts <= o.delivered_at + INTERVAL 90 DAY) AS again,
+         EXISTS (SELECT 1 FROM silver_orders n WHERE n.customer_id = o.customer_id AND n.order_id <> o.order_id AND n.seller_id = o.seller_id
+                 AND n.order_purchase_ts > o.delivered_at AND n.order_purchase_ts <= o.delivered_at + INTERVAL 90 DAY) AS again_here
+  FROM silver_orders_flagged o
+  WHERE o.customer_id IS NOT NULL AND o.delivered_at IS NOT NULL AND o.late IS NOT NULL
+    AND o.delivered_at <= (SELECT max(order_purchase_ts) FROM silver_orders) - INTERVAL 90 DAY) taken
+GROUP BY seller_id, late
+""")
+
+SELLER_LATENESS_AGAINST_PEERS_SQL = gold_query("""
+SELECT seller_id, count(*) AS orders, count(*) FILTER (late) AS late_orders, sum(expected) AS expected_late_orders,
+       CASE WHEN sum(expected) > 0 THEN count(*) FILTER (late) / sum(expected) END AS lateness_ratio
+FROM (
+  SELECT seller_id, late, avg(CASE WHEN late THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY month, promised) AS expected
+  FROM (SELECT *, date_diff('day', CAST(order_purchase_ts AS DATE), CAST(estimated_delivery_at AS DATE)) AS promised
+        FROM silver_orders_flagged) dated) shared
+GROUP BY seller_id
+""")

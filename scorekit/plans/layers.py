@@ -1,5 +1,8 @@
 """Bronze, silver and gold as runnable jobs.
 
+Raw datasets are Parquet tables or folders of header CSV files (see
+:func:`scorekit.sources.csv.read_drop`); every job takes either.
+
 ``bronze_frames``, ``silver_frames`` and ``gold_seller_month`` take a
 SparkSession and the folder holding the raw datasets and return lazy plans from
 raw text to the requested table, so Catalyst prunes and pushes down across
@@ -28,9 +31,9 @@ from scorekit.operators import metrics, quality
 from scorekit.operators import serving as serving_ops
 from scorekit.operators import silver as silver_ops
 from scorekit.schemas import BRONZE_TABLES, GOLD_TABLE, RAW_LAYOUT, SERVING_SCHEMA
-from scorekit.session import job_dir, workspace_dir
+from scorekit.session import job_dir
 from scorekit.sources import csv as csv_io
-from scorekit.sources.tables import ensure_named, read_raw, read_table, write_named, write_table
+from scorekit.sources.tables import ensure_named, read_table, write_named, write_table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +42,7 @@ log = logging.getLogger(__name__)
 
 def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four raw datasets under ``root``."""
-    return {name: read_raw(spark, root, name) for name in RAW_LAYOUT}
+    return {name: csv_io.read_drop(spark, root, name) for name in RAW_LAYOUT}
 
 
 def bronze_frames(spark: SparkSession, root: str,
@@ -86,7 +89,7 @@ def silver_frames(spark: SparkSession, root: str,
 
 def latest_order_versions(spark: SparkSession, root: str) -> DataFrame:
     """Newest landed version of each order, all nine raw columns as text."""
-    raw = read_raw(spark, root, "order_headers")
+    raw = csv_io.read_drop(spark, root, "order_headers")
     hashed = raw.withColumn("_row_hash", row_hash(RAW_LAYOUT["order_headers"]))
     rest = [c for c in RAW_LAYOUT["order_headers"] if c != "order_id"]
     order = silver_ops.newest_version_order("landed_at", "_row_hash", "source_file", rest)
@@ -150,7 +153,7 @@ def _write_counted(df: DataFrame, root: str, name: str, report: RunReport,
 def _write_bronze(spark: SparkSession, root: str, dataset: str, out_root: str | None) -> DataFrame:
     name = BRONZE_TABLES[dataset]
     out_root = out_root or job_dir(spark, name, root)
-    _write_counted(bronze_ops.to_bronze(read_raw(spark, root, dataset)), out_root, name, RunReport())
+    _write_counted(bronze_ops.to_bronze(csv_io.read_drop(spark, root, dataset)), out_root, name, RunReport())
     return read_table(spark, out_root, name)
 
 
@@ -227,7 +230,7 @@ def land_bronze(spark: SparkSession, raw_root: str, out_root: str | None = None,
 
     Returns ``dataset, rows``; each bronze table is replaced, never appended.
     """
-    out_root = out_root or workspace_dir(spark, "land_bronze")
+    out_root = out_root or job_dir(spark, "land_bronze", raw_root)
     report = land_bronze_tables(spark, raw_root, out_root, ingested_at)
     rows = [(name, report.rows[BRONZE_TABLES[name]]) for name in RAW_LAYOUT]
     return spark.createDataFrame(rows, "dataset string, rows bigint")
@@ -268,7 +271,7 @@ def build_silver_tables(spark: SparkSession, bronze_root: str, out_root: str) ->
 
 def build_silver(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
     """Land bronze, then build and write silver; one row per silver table."""
-    out_root = out_root or workspace_dir(spark, "build_silver")
+    out_root = out_root or job_dir(spark, "build_silver", raw_root)
     land_bronze_tables(spark, raw_root, out_root)
     report = build_silver_tables(spark, out_root, out_root)
     rows = [(name, report.rows[name]) for name in
@@ -304,7 +307,7 @@ def build_gold_tables(spark: SparkSession, silver_root: str, out_root: str) -> R
 def build_gold_scorecard(spark: SparkSession, raw_root: str,
                          out_root: str | None = None) -> DataFrame:
     """Build, write and check gold from the raw datasets; returns the gold table."""
-    out_root = out_root or workspace_dir(spark, "build_gold_scorecard")
+    out_root = out_root or job_dir(spark, "build_gold_scorecard", raw_root)
     land_bronze_tables(spark, raw_root, out_root)
     build_silver_tables(spark, out_root, out_root)
     build_gold_tables(spark, out_root, out_root)
@@ -343,14 +346,14 @@ def raw_to_gold_run(spark: SparkSession, raw_root: str, out_root: str | None = N
 
     Returns the gold table as written.  A rerun replaces every output.
     """
-    out_root = out_root or workspace_dir(spark, "raw_to_gold_run")
+    out_root = out_root or job_dir(spark, "raw_to_gold_run", raw_root)
     run_all_layers(spark, raw_root, out_root)
     return read_table(spark, out_root, GOLD_TABLE)
 
 
 def layer_row_counts(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
     """Rows of every bronze, silver and gold table after a full run, plus raw_total."""
-    out_root = out_root or workspace_dir(spark, "layer_row_counts")
+    out_root = out_root or job_dir(spark, "layer_row_counts", raw_root)
     report = run_all_layers(spark, raw_root, out_root)
     names = [*BRONZE_TABLES.values(), "silver_orders", "silver_items", "silver_rejects",
              "silver_sellers", "silver_reviews", GOLD_TABLE]

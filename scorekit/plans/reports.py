@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.operators import analytics, quality, reports
+from scorekit.operators import analytics, ledger, quality, reports
 from scorekit.operators.bronze import to_bronze
 from scorekit.operators.silver import type_items
-from scorekit.plans.layers import (gold_from_silver, gold_seller_month, raw_tables,
+from scorekit.plans.layers import (bronze_frames, gold_from_silver, gold_seller_month, raw_tables,
                                     silver_frames)
 from scorekit.sources.tables import read_raw, written_once
 
@@ -166,6 +166,11 @@ def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
                                        read_raw(spark, root, "order_reviews"))
 
 
+def drop_file_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Per drop file, what would have to be sent again: unparseable values, orphans and repeats."""
+    return quality.drop_file_defects(raw_tables(spark, root))
+
+
 def raw_schema_validation(spark: SparkSession, root: str) -> DataFrame:
     """Each raw dataset's columns against the expected layout."""
     return quality.raw_schema_validation(raw_tables(spark, root))
@@ -211,3 +216,11 @@ def approx_delivery_delay_quantiles(spark: SparkSession, root: str) -> DataFrame
 def approx_heavy_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Sellers holding a large share of all order lines."""
     return analytics.heavy_sellers(read_raw(spark, root, "order_items"))
+
+
+# ---------------------------------------------------------------- payments
+
+def monthly_payment_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """What each seller is paid per payment date and month, corrections of earlier months included."""
+    bronze = bronze_frames(spark, root)
+    return ledger.payment_ledger(type_items(bronze["bronze_order_items"]), bronze["bronze_sellers"], bronze["bronze_orders"])

@@ -7,7 +7,7 @@ plans' range frames, so the two check each other.
 
 from __future__ import annotations
 
-from scorekit.plans.layers_sql import gold_query, ts_sql, whole_sql
+from scorekit.plans.layers_sql import ORDERS_HASH_SQL, decimal_sql, gold_query, ts_sql, whole_sql
 
 _SUMMARY = ("(SELECT seller_id, seller_state, month, orders, CAST(revenue AS DOUBLE) AS revenue, "
             "late_orders, late_rate, avg_review_score FROM scorecard_summary)")
@@ -245,3 +245,49 @@ FROM order_items WHERE seller_id IS NOT NULL
 GROUP BY seller_id
 HAVING count(*) / (SELECT count(*) FROM order_items) >= 0.05
 """
+
+
+def _defects(table: str, columns: str, parsed: dict[str, str], orphan: str) -> str:
+    bad = " + ".join([f"CAST({c} IS NOT NULL AND {p} IS NULL AS INTEGER)" for c, p in parsed.items()] or ["0"])
+    return f"""
+SELECT '{table}' AS dataset, source_file, count(*) AS rows, CAST(sum({bad}) AS BIGINT) AS unparseable,
+       count(*) FILTER ({orphan}) AS orphans, count(*) FILTER (nth > 1) AS resent
+FROM (SELECT *, row_number() OVER (PARTITION BY {columns} ORDER BY landed_at, source_file) AS nth FROM {table}) t
+GROUP BY source_file"""
+
+
+_UNKNOWN_ORDER = "NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = t.order_id)"
+DROP_FILE_DEFECTS_SQL = "\nUNION ALL ".join([
+    _defects("sellers", "seller_id, seller_state, seller_city", {}, "false"),
+    _defects("order_headers", "order_id, customer_id, seller_id, order_status, order_purchase_ts, estimated_delivery_at, delivered_at",
+             {c: ts_sql(c) for c in ("order_purchase_ts", "estimated_delivery_at", "delivered_at")}, "false"),
+    _defects("order_items", "order_id, item_no, seller_id, product_id, quantity, unit_price, freight_value",
+             {"item_no": whole_sql("item_no"), "quantity": whole_sql("quantity"), "unit_price": decimal_sql("unit_price"),
+              "freight_value": decimal_sql("freight_value")},
+             f"NOT EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = t.seller_id) OR {_UNKNOWN_ORDER}"),
+    _defects("order_reviews", "review_id, order_id, review_score, review_comment, review_ts",
+             {"review_score": whole_sql("review_score"), "review_ts": ts_sql("review_ts")}, _UNKNOWN_ORDER)])
+
+# Recomputes the revenue of all months for each payment date, which the Spark job avoids.
+MONTHLY_PAYMENT_LEDGER_SQL = f"""
+WITH dates AS (SELECT CAST(range AS DATE) AS payment_date FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2028-01-01', INTERVAL 1 MONTH)),
+order_months AS (
+  SELECT payment_date, order_id, CAST(date_trunc('month', {ts_sql('order_purchase_ts')}) AS DATE) AS month
+  FROM order_headers JOIN dates ON landed_at < payment_date
+  QUALIFY row_number() OVER (PARTITION BY payment_date, order_id ORDER BY landed_at DESC, {ORDERS_HASH_SQL}, source_file) = 1),
+known AS (
+  SELECT d.payment_date, i.seller_id, o.month,
+         CAST(round(sum({whole_sql('i.quantity')} * CAST({decimal_sql('i.unit_price')} AS DECIMAL(24,6))), 2) AS DOUBLE) AS revenue
+  FROM order_items i JOIN dates d ON i.landed_at < d.payment_date
+  JOIN order_months o ON o.payment_date = d.payment_date AND o.order_id = i.order_id
+  WHERE o.month + INTERVAL 1 MONTH <= d.payment_date
+    AND EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = i.seller_id AND s.landed_at < d.payment_date)
+  GROUP BY ALL),
+series AS (
+  SELECT payment_date, seller_id, month, coalesce(revenue, 0) AS revenue_now,
+         coalesce(lag(revenue) OVER (PARTITION BY seller_id, month ORDER BY payment_date), 0) AS revenue_before
+  FROM (SELECT DISTINCT seller_id, month FROM known) CROSS JOIN dates LEFT JOIN known USING (payment_date, seller_id, month))
+SELECT payment_date, seller_id, month, revenue_before, revenue_now, round(revenue_now - revenue_before, 2) AS amount,
+       month + INTERVAL 1 MONTH < payment_date AS correction
+FROM series WHERE revenue_now <> revenue_before
+"""

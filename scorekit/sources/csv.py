@@ -8,11 +8,17 @@ every column as text and accept quoted fields that span lines.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorekit.functions.parsing import parse_utc_timestamp
 from scorekit.operators.serving import load_lines_strict
-from scorekit.schemas import SCORECARD_COLUMNS
+from scorekit.schemas import LANDED_AT, RAW_LAYOUT, SCORECARD_COLUMNS, SOURCE_FILE
+from scorekit.sources.tables import path_exists, read_raw, table_path
 
 DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
            "nullValue": "", "lineSep": "\n",
@@ -71,6 +77,55 @@ def read_csv_positional(spark: SparkSession, path: str, columns: list[str],
     return with_file(df)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str], glob: str = "*.csv") -> DataFrame:
+    """Read header CSV files whose headers may order ``columns`` differently, as text.
+
+    Each file's own header says which field is which.  A header with other names
+    than ``columns``, or a line with more or fewer fields, fails the read.  Empty
+    fields are NULL.  Adds ``file_name`` and ``file_modified_at``.  Files are read
+    once: a task reads a file from its start, so it meets the header first.
+    """
+    fields = ", ".join(f"_{i} string" for i in range(len(columns)))
+    lines = (spark.read.options(**DIALECT | {"header": "false"}).option("multiLine", "true").option("mode", "FAILFAST")
+             .option("pathGlobFilter", glob).schema(fields).csv(path))
+
+    def by_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, places = None, []
+        for batch in batches:
+            files = batch.column("file_name")
+            starts = np.flatnonzero(np.diff(files.dictionary_encode().indices.to_numpy(), prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+                if files[start].as_py() != current:
+                    current = files[start].as_py()
+                    header = [batch.column(i)[start].as_py() for i in range(len(columns))]
+                    if set(header) != set(columns):
+                        raise ValueError(f"{current}: expected the columns {', '.join(columns)}, found {header}")
+                    places = [*map(header.index, columns), len(columns), len(columns) + 1]
+                    start += 1
+                yield pa.RecordBatch.from_arrays([batch.column(i).slice(start, end - start) for i in places], names)
+
+    names = [*columns, "file_name", "file_modified_at"]
+    schema = ", ".join([*(f"`{c}` string" for c in columns), "file_name string", "file_modified_at timestamp"])
+    named = with_file(lines).mapInArrow(by_name, schema)
+    return named.select(*(F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns), "file_name", "file_modified_at")
+
+
+def read_drop(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw dataset with its provenance: ``<root>/<name>.parquet``, or header CSV files in ``<root>/<name>``.
+
+    Rows of CSV files come from the file that holds them.  They landed at the time
+    in their ``landed_at`` field or, where files have no such field, when the file
+    was last changed.
+    """
+    if path_exists(spark, table_path(root, f"{name}.parquet")):
+        return read_raw(spark, root, name)
+    folder = table_path(root, name)
+    has_time = LANDED_AT in spark.read.options(**DIALECT).option("pathGlobFilter", "*.csv").csv(folder).columns
+    rows = read_csv_by_name(spark, folder, [*RAW_LAYOUT[name], *([LANDED_AT] if has_time else [])])
+    landed = parse_utc_timestamp(LANDED_AT) if has_time else F.col("file_modified_at")
+    return rows.select(*RAW_LAYOUT[name], F.col("file_name").alias(SOURCE_FILE), landed.alias(LANDED_AT))
+
+
 def with_file(lines: DataFrame) -> DataFrame:
     """Lines read from files, with ``file_name`` (the file's path) and ``file_modified_at``."""
     return lines.select("*", F.col("_metadata.file_path").alias("file_name"),

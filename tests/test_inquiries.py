@@ -14,7 +14,8 @@ from scorekit.plans import serving as serving_jobs
 from scorekit.schemas import SCORECARD_KEYS, SERVING_SCHEMA
 
 QUERIES = ["revenue_by_order_outcome", "late_delivery_escalations", "scorecard_restatements", "quarantine_triage",
-           "seller_state_history", "order_status_normalisation_report"]
+           "seller_state_history", "order_status_normalisation_report", "repeat_purchases_after_delivery",
+           "seller_lateness_against_peers"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -46,6 +47,17 @@ def test_the_earliest_of_tied_months_is_the_escalation(spark):
     assert tuple(row)[2:] == (1.0, 0.0, 0.75, 4.5, None)
 
 
+def test_an_order_is_no_repeat_of_itself(spark):
+    # The first order's purchase is recorded after its delivery; only other purchases count, up to 90 days later.
+    rows = [("O1", "C1", "S1", False, day(5), day(2)), ("O2", "C2", "S1", False, day(1), day(2)), ("O3", "C2", "S2", None, day(2), None),
+            ("O4", "C2", "S1", None, day(2) + dt.timedelta(90), None), ("O5", "C3", None, True, day(1), day(2)),
+            ("O6", "C3", None, None, day(2) + dt.timedelta(90, 0, 1), None)]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, seller_id string, late boolean, "
+                                         "order_purchase_ts timestamp, delivered_at timestamp")
+    got = {tuple(r) for r in inquiries.repeat_purchases(orders).collect()}
+    assert got == {("S1", False, 2, 1, 1), (None, True, 1, 0, 0)}
+
+
 def test_stand_in_lines_keep_their_proportions_under_any_partitioning(spark):
     n, sellers = 20_000, 25
     lines = synth.synthetic_order_lines(spark, n, sellers, 42)
