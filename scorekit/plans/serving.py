@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorekit.operators import serving as serving_ops
 from scorekit.plans.layers import gold_seller_month
@@ -17,7 +18,7 @@ from scorekit.schemas import SCORECARD_COLUMNS
 from scorekit.session import job_dir
 from scorekit.sources import csv as csv_io
 from scorekit.sources.tables import latest_version, publish_version, read_latest, read_raw
-from scorekit.streaming import landing, late_counts, versions
+from scorekit.streaming import landing, late_counts, refresh, versions
 
 EXPORTS_FILE = "scorecard_exports*.parquet"
 EXPORTS_SCHEMA = ("file_name string, file_modified_at timestamp, row_no int, seller_id string, "
@@ -96,23 +97,42 @@ def refresh_summary(spark: SparkSession, staged_root: str, initial_summary: Data
                     out_dir: str, glob: str = EXPORTS_FILE) -> DataFrame:
     """Load new staged files once, then apply pending changes as a new version.
 
-    Returns the current summary.  When nothing is pending nothing is written
-    and the current version stays; readers always see one whole version.
+    Returns the current summary.  Only batches loaded since the last run are read.
+    When nothing is pending no summary is written and the current version stays;
+    readers always see one whole version.
     """
     serving = os.path.join(out_dir, "serving")
-    summary_root = os.path.join(out_dir, "summary")
     landing.load_serving_once(spark, staged_root, serving, EXPORTS_SCHEMA, glob=glob)
-    current = read_latest(spark, summary_root)
-    if current is None:
-        publish_version(initial_summary.select(*SCORECARD_COLUMNS), summary_root)
-        current = read_latest(spark, summary_root)
+    refresh.open_summary(spark, out_dir, initial_summary)
+    # A run has the number of the first batch that it leaves to the next run.
+    start, newest = refresh.last_run(spark, out_dir), latest_version(spark, serving)
+    if newest is not None and newest >= start:
+        refresh.merge_run(spark, out_dir, newest + 1, landing.landed(spark, serving, since=start), landing.landed(spark, serving),
+                          F.current_timestamp())
+    return refresh.current_summary(spark, out_dir)
+
+
+def refresh_hourly(spark: SparkSession, staged_root: str, initial_summary: DataFrame, out_dir: str, glob: str = EXPORTS_FILE) -> DataFrame:
+    """Make up for all hourly refreshes that are due, one after the other; return the log of all runs.
+
+    A staged line belongs to the first full hour after it was staged or, when that
+    hour's run is over, to the next run.  Loaded lines are filed by that hour, so a
+    run reads only its own.  Runs are numbered by hour; hours without lines are skipped.
+    """
+    serving, last = os.path.join(out_dir, "serving"), refresh.last_run(spark, out_dir)
+    hour = F.ceil(F.unix_micros("file_modified_at") / F.lit(3_600_000_000))
+    landing.load_serving_once(spark, staged_root, serving, EXPORTS_SCHEMA, glob=glob, due=F.greatest(hour, F.lit(last + 1)))
+    refresh.open_summary(spark, out_dir, initial_summary)
     loaded = landing.landed(spark, serving)
-    source = serving_ops.newest_per_key(loaded).select(*SCORECARD_COLUMNS)
-    pending = serving_ops.pending_changes(current, source)
-    if pending.isEmpty():
-        return current
-    publish_version(serving_ops.upsert(current, pending.drop("change")), summary_root)
-    return read_latest(spark, summary_root)
+    for due in sorted(row["due"] for row in loaded.where(F.col("due") > last).select("due").distinct().collect()):
+        refresh.merge_run(spark, out_dir, due, loaded.where(F.col("due") == due), loaded, F.timestamp_seconds(F.lit(due * 3600)))
+    return refresh.run_log(spark, out_dir)
+
+
+def scheduled_summary_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """What each hourly refresh of the served summary took in and changed."""
+    out_dir = out_dir or job_dir(spark, "scheduled_summary_refresh", root)
+    return refresh_hourly(spark, root, read_raw(spark, root, "scorecard_summary"), out_dir).drop("newest_staged")
 
 
 def summary_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -132,9 +152,9 @@ def merge_exports(spark: SparkSession, export_dir: str, initial_summary: DataFra
     landing.load_exports_once(spark, export_dir, serving)
     if latest_version(spark, summary) is None:
         publish_version(serving_ops.conform(initial_summary), summary, 0)
-    batch = landing.newest_batch(spark, serving)
-    if batch is not None and latest_version(spark, summary) < batch + 1:
-        loaded = serving_ops.newest_per_key(landing.landed(spark, serving))
+    batch, start = latest_version(spark, serving), latest_version(spark, summary)
+    if batch is not None and start <= batch:
+        loaded = serving_ops.newest_per_key(landing.landed(spark, serving, since=start))
         publish_version(serving_ops.merge_rows(read_latest(spark, summary), loaded), summary, batch + 1)
     return read_latest(spark, summary)
 

@@ -111,3 +111,23 @@ FROM gold
 """)
 
 EXPORT_GOLD_CSV_SQL = SERVING_CONFORM_SQL
+
+_BEFORE = ", ".join(f"lag({m}) OVER runs AS {m}_run, t.{m} AS {m}_served" for m in _MEASURES)
+_CHANGED = " OR ".join(f"{m} IS DISTINCT FROM CASE WHEN nth = 1 THEN {m}_served ELSE {m}_run END" for m in _MEASURES)
+
+SCHEDULED_SUMMARY_REFRESH_SQL = f"""
+WITH {_LINES},
+  due AS (SELECT *, to_timestamp(ceil(epoch_us(file_modified_at) / 3600000000) * 3600) AS refreshed_at FROM distinct_lines),
+  taken AS (SELECT refreshed_at, count(DISTINCT file_name) AS files, count(*) AS lines FROM due GROUP BY refreshed_at),
+  merged AS (
+    SELECT * FROM due
+    QUALIFY row_number() OVER (PARTITION BY refreshed_at, seller_id, month ORDER BY file_modified_at DESC, file_name DESC, row_no DESC) = 1),
+  compared AS (
+    SELECT m.*, t.seller_id IS NOT NULL AS is_served, row_number() OVER runs AS nth, {_BEFORE.replace("lag(", "lag(m.")}
+    FROM merged m LEFT JOIN scorecard_summary t ON t.seller_id = m.seller_id AND t.month = m.month
+    WINDOW runs AS (PARTITION BY m.seller_id, m.month ORDER BY m.refreshed_at)),
+  tagged AS (SELECT refreshed_at, nth = 1 AND NOT is_served AS is_new, {_CHANGED} AS differs FROM compared)
+SELECT refreshed_at, any_value(files) AS files, any_value(lines) AS lines, count(*) FILTER (is_new) AS inserted,
+       count(*) FILTER (NOT is_new AND differs) AS updated, count(*) FILTER (NOT is_new AND NOT differs) AS unchanged
+FROM tagged JOIN taken USING (refreshed_at) GROUP BY refreshed_at
+"""

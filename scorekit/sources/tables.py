@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from scorekit.session import workspace_dir
 
-_VERSION_DIR = re.compile(r"^v=(\d+)$")
+_NUMBERED_DIR = re.compile(r"^[a-z]+=(\d+)$")
 
 
 def table_path(root: str, name: str) -> str:
@@ -95,21 +95,21 @@ def _committed_versions(spark: SparkSession, root: str) -> list[int]:
         return []
     versions = []
     for status in fs.listStatus(p):
-        match = _VERSION_DIR.match(status.getPath().getName())
+        match = _NUMBERED_DIR.match(status.getPath().getName())
         if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             versions.append(int(match.group(1)))
     return sorted(versions)
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Number of the newest committed snapshot under ``root`` (below ``before``), or None."""
+    """Number of the newest committed snapshot or batch under ``root`` (below ``before``), or None."""
     versions = [v for v in _committed_versions(spark, root) if before is None or v < before]
     return versions[-1] if versions else None
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed snapshot under ``root``, or None when there is none."""
-    version = latest_version(spark, root)
+def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed snapshot under ``root`` (below ``before``), or None when there is none."""
+    version = latest_version(spark, root, before)
     if version is None:
         return None
     return spark.read.parquet(os.path.join(root, f"v={version}"))

@@ -15,17 +15,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorekit.functions.parsing import parse_iso_date
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import serving as serving_ops
-from scorekit.schemas import SCORECARD_COLUMNS
+from scorekit.schemas import EXPORT_LINE_KEYS, SCORECARD_COLUMNS
 from scorekit.sources.csv import DIALECT, number_lines, with_file
 from scorekit.sources.tables import path_exists
 
+#: Keys that streams remember are kept on disk, within bounded memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -47,34 +55,40 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType | str,
 
 
 def run_until_caught_up(stream: DataFrame, write_batch: BatchWriter, checkpoint: str) -> None:
-    """Process everything that has arrived, then stop."""
-    query = (stream.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    """Process everything that has arrived, then stop.  State that the stream keeps is on disk."""
+    spark = stream.sparkSession
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    try:
+        for key, value in STATE_SETTINGS.items():
+            spark.conf.set(key, value)
+        query = (stream.writeStream.foreachBatch(write_batch)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def write_batch_folder(rows: DataFrame, target: str, batch_id: int) -> None:
+def write_batch_folder(rows: DataFrame, target: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target}/batch={batch_id}")
+
 
+def landed(spark: SparkSession, target: str, before: int | None = None, since: int = 0) -> DataFrame | None:
+    """The rows landed in ``target`` by batches from ``since`` on and before ``before``, or None when nothing has.
 
-def landed(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The rows landed in ``target`` (by batches before ``before``), or None when nothing has."""
+    Folders of other batches aren't read.
+    """
     if not path_exists(spark, target):
         return None
-    rows = spark.read.parquet(target)
+    rows = spark.read.parquet(target).where(F.col("batch") >= since)
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
-def newest_batch(spark: SparkSession, target: str) -> int | None:
-    """Number of the newest micro-batch that landed rows in ``target``, or None."""
-    return spark.read.parquet(target).agg(F.max("batch")).first()[0] if path_exists(spark, target) else None
-
-
 def land_files_once(spark: SparkSession, source_dir: str, target: str, schema: StructType | str,
                     glob: str = "*", fmt: str = "parquet", max_files: int | None = None,
                     checkpoint: str | None = None) -> None:
@@ -92,27 +106,22 @@ def land_files_once(spark: SparkSession, source_dir: str, target: str, schema: S
 
 def load_serving_once(spark: SparkSession, source_dir: str, target: str,
                       schema: StructType | str, glob: str = "*", fmt: str = "parquet",
-                      max_files: int | None = None) -> None:
+                      max_files: int | None = None, due: Column | None = None) -> None:
     """Append staged scorecard lines to the serving table, each file once.
 
     Lines are typed strictly: one unparseable field fails the batch and
-    nothing of it is appended.  A file staged twice loads once: lines that
-    repeat ``(file_name, row_no)``, here or in an earlier batch, are skipped.
+    nothing of it is appended.  A file staged twice loads once: the stream keeps
+    every ``(file_name, row_no)`` it has seen in its own state, on disk, so no batch
+    reads the table.  With ``due``, lines are also filed under that column, and a
+    reader of some values skips the others' files.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _load_new_lines(batch, target, batch_id)
+        # One action only: every action on a batch runs its state anew.
+        lines = serving_ops.parse_serving_lines(batch)
+        write_batch_folder(lines if due is None else lines.withColumn("due", due), target, batch_id, [] if due is None else ["due"])
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
-    run_until_caught_up(stream, write_batch, progress_dir(target))
-
-
-def _load_new_lines(lines: DataFrame, target: str, batch_id: int) -> None:
-    line = ["file_name", "row_no"]
-    held = landed(lines.sparkSession, target, batch_id)
-    lines = lines.dropDuplicates(line)
-    if held is not None:
-        lines = lines.join(held.select(*line), line, "left_anti")
-    write_batch_folder(serving_ops.load_lines_strict(lines), target, batch_id)
+    run_until_caught_up(stream.dropDuplicates(list(EXPORT_LINE_KEYS)), write_batch, progress_dir(target))
 
 
 def load_exports_once(spark: SparkSession, export_dir: str, target: str, glob: str = "*.csv",
@@ -123,7 +132,7 @@ def load_exports_once(spark: SparkSession, export_dir: str, target: str, glob: s
     number taken from the file itself.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _load_new_lines(number_lines(batch), target, batch_id)
+        write_batch_folder(serving_ops.load_lines_strict(number_lines(batch)), target, batch_id)
 
     schema = ", ".join(f"{column} string" for column in SCORECARD_COLUMNS)
     stream = file_stream(spark, export_dir, schema, glob, "csv", max_files, DIALECT | {"multiLine": "true", "mode": "FAILFAST"})
@@ -137,21 +146,19 @@ def emit_change_feed(spark: SparkSession, source_dir: str, target: str, summary:
     """Append one tagged row per new staged line to a change-feed table.
 
     A line inserts when its key is in neither the summary nor any line
-    emitted before it (in staging order), else it updates.  Lines already in
-    the feed are skipped, so a replayed batch emits nothing twice.
+    emitted before it (in staging order), else it updates.  The stream's state
+    has the lines already seen, so a line staged twice is emitted once; of the feed
+    only the keys that it inserted are read, which are filed apart.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        lines = batch.dropDuplicates(["file_name", "row_no"])
-        emitted = landed(spark_, target, batch_id)
+        # Read more than once below; the state should run only once.
+        lines = batch.withColumn("month", parse_iso_date("month")).persist()
+        emitted = landed(batch.sparkSession, target, batch_id)
+        known = summary.select(*keys)
         if emitted is not None:
-            lines = lines.join(emitted.select("file_name", "row_no"), ["file_name", "row_no"],
-                               "left_anti")
-            known = summary.select(*keys).unionByName(emitted.select(*keys))
-        else:
-            known = summary.select(*keys)
-        typed = lines.withColumn("month", parse_iso_date("month"))
-        write_batch_folder(serving_ops.change_feed(known, typed, keys), target, batch_id)
+            known = known.unionByName(emitted.where("change = 'insert'").select(*keys))
+        write_batch_folder(serving_ops.change_feed(known, lines, keys), target, batch_id, ["change"])
+        lines.unpersist()
 
     stream = file_stream(spark, source_dir, schema, glob, fmt, max_files)
-    run_until_caught_up(stream, write_batch, progress_dir(target))
+    run_until_caught_up(stream.dropDuplicates(list(EXPORT_LINE_KEYS)), write_batch, progress_dir(target))
