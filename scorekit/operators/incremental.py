@@ -1,106 +1,56 @@
-"""Incremental scorecard maintenance: recompute only the seller-months that
-new rows touch.
+"""Keeping scorecard totals current without recomputing them.
 
-A group ``(seller_id, month)`` of gold can change when
+Every figure of a seller-month is a sum over orders (see
+:func:`scorekit.operators.metrics.scorecard_contributions`).  So when rows
+arrive, what their orders contributed before is taken off the totals and what
+they contribute now is added; no other order is looked at.  Beside each sum that
+can be NULL stands the number of its values, which tells zero from nothing.
 
-* an order gains a version: its old and new order group change, and so do the
-  revenue groups (line seller, month) of all its lines, under the old and the
-  new month;
-* a line or review arrives for an order: that order's groups change, as above;
-* a seller is listed (again): every group of that seller changes, since the
-  listing decides both ``seller_state`` and which lines count as known.
-
-The touched groups are recomputed from the current silver rows restricted to
-them (semi joins on the group keys, NULL matching NULL), and the gold rows of
-those groups are swapped for the recomputed ones.
+The seller master is applied last, when totals become a scorecard.  A new
+listing therefore changes a seller's rows without a look at its lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.functions.periods import utc_month
-from scorekit.operators import metrics
+from scorekit.operators.metrics import FACT_MONEY_TYPE, scorecard_contributions
 
 KEYS = ("seller_id", "month")
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str] = KEYS) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def restrict(df: DataFrame, groups: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Rows of ``df`` whose keys are among ``groups`` (NULL matches NULL)."""
-    return df.join(groups, null_safe_on(df, groups, keys), "left_semi")
-
-
-def exclude(df: DataFrame, groups: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Rows of ``df`` whose keys are not among ``groups`` (NULL matches NULL)."""
-    return df.join(groups, null_safe_on(df, groups, keys), "left_anti")
-
-
-def order_keys(orders: DataFrame) -> DataFrame:
-    """``order_id, seller_id, month`` of typed silver orders."""
-    return orders.select("order_id", "seller_id", utc_month("order_purchase_ts").alias("month"))
-
-
-def touched_groups(before_keys: DataFrame | None, orders_after: DataFrame,
-                   items_after: DataFrame, touched_orders: DataFrame,
-                   new_sellers: DataFrame) -> DataFrame:
-    """Distinct (seller_id, month) groups a batch of new rows can change.
-
-    ``touched_orders`` holds the ``order_id`` of every new order version, line
-    and review; ``new_sellers`` the ``seller_id`` of every new listing.
-    ``before_keys`` are :func:`order_keys` of the touched orders as they stood
-    before the batch; ``orders_after`` are typed silver orders after it.
-    """
-    ids = touched_orders.select("order_id").distinct()
-    sides = [order_keys(orders_after).join(ids, "order_id", "left_semi")]
-    if before_keys is not None:
-        sides.append(before_keys)
-    parts = []
-    for mine in sides:
-        parts.append(mine.select(*KEYS))
-        lines = items_after.join(ids, "order_id", "left_semi").select("order_id", "seller_id")
-        parts.append(lines.join(mine.select("order_id", "month"), "order_id").select(*KEYS))
-    sellers = new_sellers.select("seller_id").distinct()
-    after_months = order_keys(orders_after).select("order_id", "month")
-    months_of_new_sellers = (order_keys(orders_after).select(*KEYS)
-                             .unionByName(items_after.select("seller_id", "order_id")
-                                          .join(after_months, "order_id").select(*KEYS))
-                             .join(sellers, "seller_id", "left_semi"))
-    parts.append(months_of_new_sellers)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def recompute_groups(groups: DataFrame, orders: DataFrame, items: DataFrame,
-                     reviews: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Gold rows of ``groups`` only, from the current silver rows."""
-    keyed = orders.withColumn("month", utc_month("order_purchase_ts"))
-    group_orders = restrict(keyed, groups).drop("month")
-    order_ids = group_orders.select("order_id")
-    group_reviews = reviews.join(order_ids, "order_id", "left_semi")
-    per_group = metrics.order_group_metrics(group_orders, group_reviews)
-    months = keyed.select("order_id", "month")
-    line_groups = restrict(items.join(months, "order_id"), groups).drop("month")
-    revenue = metrics.revenue_by_period(line_groups, orders)
-    states = sellers.select("seller_id", "seller_state")
-    return (per_group.join(revenue, list(KEYS), "left")
-            .join(states, "seller_id", "left")
-            .select("seller_id", "seller_state", "month", "orders", "revenue",
-                    "late_orders", "late_rate", "avg_review_score"))
-
-
-def replace_groups(gold: DataFrame, groups: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Gold with every row of ``groups`` swapped for ``fresh``."""
-    return exclude(gold, groups).unionByName(fresh)
+#: Total -> the contribution that it sums.
+SUMS = {"orders": "_o", "late": "_l", "score": "_ss", "scores": "_sn", "revenue": "_r", "rest": "_x"}
+#: Number of values -> the contribution that it counts.
+COUNTS = {"late_values": "_l", "revenue_values": "_r", "rest_values": "_x"}
+
+
+def group_totals(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Totals per order or line seller and month; ``items`` are typed lines, those of unknown sellers included."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in SUMS.items()]
+    return scorecard_contributions(orders, items, reviews).groupBy(*KEYS).agg(*sums, *(F.count(c).alias(n) for n, c in COUNTS.items()))
+
+
+def fold_totals(held: DataFrame | None, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Totals ``held`` so far, with the part ``before`` replaced by ``after``."""
+    parts = [part for part in (held, after) if part is not None]
+    if before is not None:
+        parts.append(before.select(*KEYS, *((-F.col(name)).alias(name) for name in [*SUMS, *COUNTS])))
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part)
+    summed = both.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in [*SUMS, *COUNTS]))
+    return summed.withColumn("revenue", F.col("revenue").cast(FACT_MONEY_TYPE))
+
+
+def scorecard(totals: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The seller-month scorecard from totals and the seller master."""
+    is_named = F.col("seller_id").isNotNull() & F.col("month").isNotNull()
+    exact = F.round("revenue", 2).cast("double")
+    revenue = F.when(F.col("rest_values") > 0, F.round(F.col("revenue").cast("double") + F.col("rest"), 2)).otherwise(exact)
+    listed = sellers.select("seller_id", "seller_state", F.lit(True).alias("is_listed"))
+    return totals.where("orders > 0").join(listed, "seller_id", "left").select(
+        "seller_id", "seller_state", "month", "orders",
+        F.when(is_named & F.col("is_listed") & (F.col("revenue_values") > 0), revenue).alias("revenue"),
+        F.when(F.col("late_values") > 0, F.col("late")).alias("late_orders"),
+        F.when(F.col("late_values") > 0, F.col("late") / F.col("orders")).alias("late_rate"),
+        F.when(is_named, F.try_divide("score", "scores")).alias("avg_review_score"))

@@ -1,10 +1,11 @@
 """Keeping the scorecard current as drops land.
 
-``apply_arrival`` is the scheduled job: given the rows that landed since the
-last run, it appends them to the landed history and to the newest-version state
-of orders, finds the seller-months they touch, and publishes a new gold version
-in which only those seller-months were recomputed.  Every step writes its
-table, so each run starts from storage, not from a growing lineage.
+``apply_arrival`` is the scheduled job: it lands the rows that arrived since the
+last run, works out what their orders add to the seller-months' totals now and
+added before, and publishes new totals and a new scorecard.
+
+Landed rows lie in folders by a hash of their order (``bucket``), so a run reads
+the history of the buckets that its orders fall into and of no others.
 
 ``gold_incremental_refresh`` replays the raw tables in landing order, one
 landing period per run, and returns gold after the last run; it equals gold
@@ -13,76 +14,87 @@ built from all rows at once.
 
 from __future__ import annotations
 
+import functools
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.operators import bronze as bronze_ops
 from scorekit.operators import incremental
 from scorekit.operators import silver as silver_ops
 from scorekit.plans.layers import raw_tables
-from scorekit.schemas import BRONZE_TABLES, GOLD_SCHEMA
+from scorekit.schemas import BRONZE_TABLES, RAW_LAYOUT
 from scorekit.session import workspace_dir
-from scorekit.sources.tables import latest_version, path_exists, publish_version, read_latest
-from scorekit.streaming.versions import add_versions, newest_orders, newest_versions
+from scorekit.sources.tables import latest_version, publish_version, read_latest
+
+#: Folders that the history of orders, lines and reviews is spread over.  More of them
+#: mean less to read for a small arrival, and more files.
+BUCKETS = 32
+ORDER_TABLES = {BRONZE_TABLES[name]: name for name in ("order_headers", "order_items", "order_reviews")}
+LANDED_COLUMNS = "_source_file string, _landed_at timestamp, _ingested_at timestamp, _row_hash string, bucket int, arrival int"
 
 
-def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, name)).drop("arrival")
+def bucket(buckets: int) -> Column:
+    """The folder number of a row's order."""
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
-def _content(rows: DataFrame) -> tuple:
-    """Number and hash sum of rows, whenever they were ingested."""
-    columns = sorted(c for c in rows.columns if c not in ("_ingested_at", "arrival"))
-    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
+def _content(arrived: dict[str, DataFrame]) -> str:
+    """Number and hash sum of the rows that arrived per dataset."""
+    sums = [df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")).alias("hashes"))
+            .withColumn("name", F.lit(name)) for name, df in sorted(arrived.items())]
+    return str(sorted(tuple(row) for row in functools.reduce(DataFrame.unionByName, sums).select("name", "rows", "hashes").collect()))
 
 
-def _land_arrival(spark: SparkSession, rows: DataFrame, target: str, number: int) -> None:
-    """Write an arrival's rows to its own folder; a repeat of the arrival before it adds nothing."""
-    if path_exists(spark, target):
-        held = spark.read.parquet(target).where(F.col("arrival") < number)
-        last = held.agg(F.max("arrival")).first()[0]
-        if last is not None and _content(held.where(F.col("arrival") == last)) == _content(rows):
-            rows = rows.limit(0)
-    rows.write.mode("overwrite").parquet(os.path.join(target, f"arrival={number}"))
+def history(spark: SparkSession, state_dir: str, name: str, buckets: list[int], upto: int) -> DataFrame:
+    """Rows of a table in some buckets, as landed by arrivals up to ``upto``."""
+    columns = [f"{c} string" for c in RAW_LAYOUT[ORDER_TABLES[name]]]
+    rows = spark.read.schema(", ".join([*columns, LANDED_COLUMNS])).parquet(os.path.join(state_dir, name))
+    return rows.where(F.col("bucket").isin(buckets) & (F.col("arrival") <= upto)).drop("bucket", "arrival")
 
 
-def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFrame]) -> None:
+def apply_arrival(spark: SparkSession, state_dir: str, arrived: dict[str, DataFrame], buckets: int = BUCKETS) -> None:
     """Fold one batch of landed raw rows into the maintained gold table.
 
-    ``arrived`` maps raw dataset names to their newly landed rows.  Every
-    table gets a folder for the arrival, which a repeated run replaces; gold is
+    ``arrived`` maps raw dataset names to their newly landed rows.  An arrival
+    that repeats the one before it changes nothing.  One that was stopped is
+    applied again under the same number and replaces what it left behind.  Gold is
     published as a whole new version, so readers switch to it at once.
+    ``buckets`` must stay the same for a folder.
     """
+    totals_root, gold_root, log_root = (os.path.join(state_dir, part) for part in ("totals", "gold", "arrivals"))
+    content, last = _content(arrived), read_latest(spark, log_root)
+    if last is not None and last.first()["content"] == content:
+        return
+    number = 0 if last is None else latest_version(spark, log_root) + 1
     bronze = {BRONZE_TABLES[n]: bronze_ops.to_bronze(df) for n, df in arrived.items()}
-    orders_root = os.path.join(state_dir, "newest_orders")
-    gold_root = os.path.join(state_dir, "gold")
-    # A run that failed before publishing gold repeats its number, and so replaces its rows.
-    published = latest_version(spark, gold_root)
-    arrival = 0 if published is None else published + 1
-
-    touched_orders = (bronze["bronze_orders"].select("order_id")
-                      .unionByName(bronze["bronze_order_items"].select("order_id"))
-                      .unionByName(bronze["bronze_order_reviews"].select("order_id")))
-    before = newest_versions(spark, orders_root, before=arrival, orders=touched_orders.distinct())
-    before_keys = None if before is None else incremental.order_keys(silver_ops.type_orders(before))
-    add_versions(spark, orders_root, bronze["bronze_orders"], arrival)
-    orders_after = newest_orders(spark, orders_root)
-
-    for name in ("bronze_order_items", "bronze_order_reviews", "bronze_sellers"):
-        _land_arrival(spark, bronze[name], os.path.join(state_dir, name), arrival)
-    sellers = silver_ops.silver_sellers(_landed(spark, state_dir, "bronze_sellers"))
-    items = silver_ops.silver_items(_landed(spark, state_dir, "bronze_order_items"), sellers)
-    reviews = silver_ops.silver_reviews(_landed(spark, state_dir, "bronze_order_reviews"))
-
-    groups = incremental.touched_groups(before_keys, orders_after, items, touched_orders,
-                                        bronze["bronze_sellers"])
-    fresh = incremental.recompute_groups(groups, orders_after, items, reviews, sellers)
-    gold = read_latest(spark, gold_root)
-    if gold is None:
-        gold = spark.createDataFrame([], GOLD_SCHEMA)
-    publish_version(incremental.replace_groups(gold, groups, fresh), gold_root)
+    new_ids = []
+    for name in ORDER_TABLES:
+        path = os.path.join(state_dir, name, f"arrival={number}")
+        rows = bronze[name].withColumn("bucket", bucket(buckets))
+        # Gathers each bucket in one file, or in several where it is large.
+        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        new_ids.append(spark.read.schema(rows.schema).parquet(path).select("order_id", "bucket"))
+    bronze["bronze_sellers"].write.mode("overwrite").parquet(os.path.join(state_dir, "bronze_sellers", f"arrival={number}"))
+
+    ids = functools.reduce(DataFrame.unionByName, new_ids).distinct()
+    touched = sorted(row["bucket"] for row in ids.select("bucket").distinct().collect())
+
+    def contributed(upto: int) -> DataFrame:
+        orders, items, reviews = (history(spark, state_dir, name, touched, upto).join(ids.select("order_id"), "order_id", "left_semi")
+                                  for name in ORDER_TABLES)
+        return incremental.group_totals(silver_ops.silver_orders(orders), silver_ops.type_items(items), silver_ops.silver_reviews(reviews))
+
+    held = read_latest(spark, totals_root, before=number)
+    totals = held
+    if touched:
+        totals = incremental.fold_totals(held, contributed(number - 1) if number else None, contributed(number))
+    if totals is not None:
+        publish_version(totals, totals_root, number)
+        sellers = spark.read.parquet(os.path.join(state_dir, "bronze_sellers")).where(F.col("arrival") <= number)
+        publish_version(incremental.scorecard(spark.read.parquet(os.path.join(totals_root, f"v={number}")), sellers), gold_root, number)
+    publish_version(spark.createDataFrame([(content, touched)], "content string, buckets array<int>"), log_root, number)
 
 
 def landing_periods(raws: dict[str, DataFrame], months: int) -> list[int]:

@@ -65,3 +65,20 @@ def test_a_drop_that_arrives_in_two_parts_counts_whole(spark, scratch_dir):
     got = read_latest(spark, f"{scratch_dir}/gold").collect()
     expected = full_gold(spark, [first, second]).collect()
     assert got == expected
+
+
+def test_a_small_arrival_reads_only_its_orders_buckets(spark, scratch_dir):
+    orders = [order(f"O{i}", seller=f"S{i % 3}") for i in range(400)]
+    items = [item(f"O{i}", seller=f"S{i % 3}", price=f"{i}.00") for i in range(400)]
+    first = {"sellers": [seller("S1"), seller("S2")], "order_headers": orders, "order_items": items, "order_reviews": []}
+    # One order moves to another seller and month.
+    second = {"sellers": [], "order_headers": [order("O7", seller="S2", purchase="2025-02-10 10:00:00", landed=at(9))],
+              "order_items": [], "order_reviews": []}
+    for rows in (first, second):
+        incremental_jobs.apply_arrival(spark, scratch_dir, {n: raw(spark, n, rows[n]) for n in rows})
+    (number,) = read_latest(spark, f"{scratch_dir}/arrivals").first()["buckets"]
+    held = incremental_jobs.history(spark, scratch_dir, "bronze_order_items", [number], upto=1)
+    assert 0 < held.count() < 400 / 16
+    assert "bucket" in held._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    got = read_latest(spark, f"{scratch_dir}/gold").collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in full_gold(spark, [first, second]).collect()])
