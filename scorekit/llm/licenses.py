@@ -8,9 +8,11 @@ starts and ends, and how many edits it takes.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -30,7 +32,8 @@ NOTICES = (
     ("cc0", "cc0", 0),
     ("cc0", "creative commons zero", 2),
     ("gpl", "gnu general public license", 2),
-    ("isc", "permission to use copy modify and or distribute this software", 4),
+    ("isc", "distribute this software for any purpose with or without fee", 3),
+    ("isc", "permission to use copy modify and or distribute this software", 2),
     ("isc", "under the isc license", 1),
     ("lgpl", "gnu lesser general public license", 2),
     ("lgpl", "gnu library general public license", 2),
@@ -39,6 +42,9 @@ NOTICES = (
     ("mpl", "mozilla public license", 2),
 )
 
+#: Words after a phrase that make it another licence.
+OTHERWISE = {"licensed under cc by": (b"nc", b"nd", b"sa")}
+
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
@@ -76,12 +82,20 @@ class NoticeSearch:
                 low, high = max(0, at - offset - edits), at - offset + length + edits
                 match = pattern.search(joined, low, min(len(joined), high))
                 if match and _digits(match[0]) == _digits(phrase.encode()):
-                    found.add((sum(match.fuzzy_counts), *match.span(), label, phrase))
+                    if joined[match.end() + 1:match.end() + 3] not in OTHERWISE.get(phrase, ()):
+                        found.add((sum(match.fuzzy_counts), *match.span(), label, phrase))
                 at = joined.find(seed, at + 1)
+        if not found:
+            return len(words), []
+        blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+        taken: dict[str, list[tuple[int, int]]] = {}
         hits: list[Hit] = []
         for edits, start, end, label, phrase in sorted(found):
-            if not any(h.label == label and start < h.end and h.start < end for h in hits):
-                hits.append(Hit(label, phrase, joined.count(b" ", 0, start) - 1, start, end, edits))
+            spans = taken.setdefault(label, [])
+            place = bisect.bisect(spans, (start, end))
+            if (place == 0 or spans[place - 1][1] <= start) and (place == len(spans) or spans[place][0] >= end):
+                spans.insert(place, (start, end))
+                hits.append(Hit(label, phrase, int(np.searchsorted(blanks, start)) - 1, start, end, edits))
         return len(words), sorted(hits, key=lambda h: (h.start, h.end, h.label))
 
 

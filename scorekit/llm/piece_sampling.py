@@ -108,7 +108,7 @@ class PieceSampler:
         begin_of = np.repeat(begins, lengths)
         # A word's end is the next word's begin, so sums are kept for the place behind each byte.
         depth = end - begin_of[start]
-        order = np.sort((depth * (len(data) + 1) + end) * len(end) + np.arange(len(end))) % len(end)
+        order = np.lexsort((end, depth))
         start, end, piece, depth = start[order], end[order], piece[order], depth[order]
         forward = np.zeros(len(data) + 1)
         weight, chance = self.weight[piece], np.empty(len(piece))

@@ -48,7 +48,11 @@ BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licences that each document names, exactly or misspelt, and where."""
-    found = licenses.find_notices(read_raw(spark, sf_dir, "documents"))
+    return license_report(licenses.find_notices(read_raw(spark, sf_dir, "documents")))
+
+
+def license_report(found: DataFrame) -> DataFrame:
+    """Per document: places of the base phrases, the labels found and how close the closest notice is."""
     base = F.filter("hits", lambda h: (h["edits"] == 0) & h["phrase"].isin(*BASE_PHRASES))
 
     def labels(hits):

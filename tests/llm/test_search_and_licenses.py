@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorekit.llm import vector_search
 from scorekit.llm.licenses import find_notices
+from scorekit.llm.queries import license_report
 
 
 def plain_top(rows: dict[int, list[float]], k: int) -> set[tuple]:
@@ -62,3 +63,33 @@ def test_common_short_notices_are_known(spark):
                "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose", "gpl": "GNU General Public License"}
     got = {r.doc_id: [h.label for h in r.hits] for r in find_notices(documents(spark, list(notices.values()))).collect()}
     assert got == {i: [label] for i, label in enumerate(notices)}
+
+
+def test_licences_that_begin_alike_are_told_apart(spark):
+    texts = ["Licensed under CC BY 4.0", "Licensed under CC BY-NC 4.0", "licensed under cc by-sa", "licensed under CC-BY-ND",
+             "Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without fee",
+             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"]
+    got = {r.doc_id: [h.label for h in r.hits] for r in find_notices(documents(spark, texts)).collect()}
+    assert got == {0: ["cc-by"], 1: ["cc-by-nc"], 2: ["cc-by-sa"], 3: [], 4: [], 5: ["isc"]}
+
+
+def test_a_long_list_of_notices(spark):
+    docs = documents(spark, ["under the MIT license\n" * 90_000])
+    (row,) = find_notices(docs.withColumn("hits", F.lit(1))).collect()
+    assert [h.word for h in row.hits] == list(range(0, 360_000, 4))
+    assert find_notices(docs.limit(0)).count() == 0
+
+
+def test_exact_phrases_against_a_plain_scan(spark):
+    rng = np.random.default_rng(3)
+    parts = "Under the MIT license apache License, version 2 2.0 cc by-nc by nc 1 é".split()
+    texts = [" ".join(rng.choice(parts, 40)) for _ in range(200)]
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    got = {r.doc_id: r for r in license_report(find_notices(documents(spark, texts))).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        found = [(at, label) for phrase, label in phrases.items() for at in range(len(words)) if words[at:at + len(phrase.split())] == phrase.split()]
+        row, places = got[i], [at for at, _ in found]
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(found), ",".join(sorted({label for _, label in found})))
+        assert (row.first_word, row.last_word) == (min(places, default=None), max(places, default=None))
+        assert {label for _, label in found} <= set(row.labels.split(",")) and 0 <= row.score <= 1
