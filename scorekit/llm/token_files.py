@@ -30,6 +30,8 @@ PAIR_SLOTS = 1 << 18
 #: A rule takes as much room as three ids, so it pays from four uses on.
 MIN_PAIRS = 4
 CACHED_WORDS = 1_000_000
+#: Short texts encode faster than one long one.
+WORDS_AT_ONCE = 2_000
 
 
 class WordEncoder:
@@ -73,7 +75,9 @@ class WordEncoder:
         if letters:
             joined = " ".join([texts[i] for i in letters])
             is_clean = joined == joined.lower() and unicodedata.is_normalized("NFC", joined)
-            ids = self._encode([joined], self.letters if is_clean else None)[0]
+            words = joined.split(" ")
+            parts = [" ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+            ids = np.concatenate(self._encode(parts, self.letters if is_clean else None))
             last = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(last) == len(letters):
                 ids = ids.tobytes()
@@ -110,20 +114,26 @@ def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.
     """Re-Pair: (rules, symbols, ends).
 
     Rule ``i`` is a pair of symbols and has symbol ``first_rule + i``.  All pairs
-    that are frequent in one pass are replaced together, the most frequent ones
-    in the first passes.  Passes go on until one finds no pair that pays for its
-    rule.  No pair crosses the end of a document.
+    that are frequent in one pass are replaced together.  That makes new pairs
+    only beside the new symbols, so the next passes count there alone; when these
+    give no more, all pairs are counted again with a lower bound on how frequent
+    they must be.  The last count finds no pair that pays for its rule.  No pair
+    crosses the end of a document.
     """
     rules = [np.empty((0, 2), np.uint32)]
     n_rules, tokens, ends = 0, tokens.astype(np.uint32), ends.copy()
-    least = max(MIN_PAIRS, len(tokens) // 20_000)
+    least, newest = max(MIN_PAIRS, len(tokens) // 20_000), None
     while len(tokens) > 1:
         left, right = tokens[:-1], tokens[1:]
-        slot = ((left * np.uint32(2654435761) ^ right * np.uint32(2246822519)) >> np.uint32(14)).astype(np.int32)
-        inside = np.ones(len(slot), bool)
-        inside[ends[(ends > 0) & (ends < len(tokens))] - 1] = False
-        # Pairs that share a slot are told apart below; a slot with few can't hold a frequent one.
-        at = np.flatnonzero(inside & (np.bincount(slot[inside], minlength=PAIR_SLOTS) >= least)[slot])
+        if newest is None:
+            slot = ((left * np.uint32(2654435761) ^ right * np.uint32(2246822519)) >> np.uint32(14)).astype(np.int32)
+            # Pairs that share a slot are told apart below; a slot with few can't hold a frequent one.
+            is_candidate = (np.bincount(slot, minlength=PAIR_SLOTS) >= least)[slot]
+        else:
+            is_new = tokens >= newest
+            is_candidate = is_new[:-1] | is_new[1:]
+        is_candidate[ends[(ends > 0) & (ends < len(tokens))] - 1] = False
+        at = np.flatnonzero(is_candidate)
         pairs, which, counts = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
         is_frequent = (counts >= least)[which]
         at, which = at[is_frequent], which[is_frequent]
@@ -134,14 +144,14 @@ def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.
         used = np.bincount(which, minlength=len(pairs))
         pays = used >= MIN_PAIRS
         at, which = at[pays[which]], which[pays[which]]
-        if len(at) * 25 < len(tokens) and least > MIN_PAIRS:
-            least = max(MIN_PAIRS, least // 3)
-            if not len(at):
-                continue
-        elif not len(at):
-            break
+        if not len(at):
+            if newest is None and least == MIN_PAIRS:
+                break
+            newest, least = None, max(MIN_PAIRS, least // 3)
+            continue
+        newest = first_rule + n_rules
         chosen = pairs[pays]
-        symbol = (first_rule + n_rules + np.cumsum(pays) - 1).astype(np.uint32)
+        symbol = (newest + np.cumsum(pays) - 1).astype(np.uint32)
         rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
         n_rules += len(chosen)
         ends -= np.searchsorted(at + 1, ends)
