@@ -9,6 +9,8 @@ from scorekit.llm.common import BLANKS, ascii_lower, stored
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
+#: A line that very many documents hold is joined in this many parts.
+SPLITS = 16
 
 
 def _lines(text: Column) -> Column:
@@ -42,8 +44,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys = stored(line_keys(docs, id_col, text_col, min_chars), "line-keys")
     shared = (keys.groupBy("high", "low")
               .agg(F.count_distinct(F.struct(id_col, "text_key")).alias("documents"), F.max(id_col).alias("keeper"))
-              .where(F.col("documents") >= min_documents).select("high", "low", "keeper"))
-    dropped = (keys.join(shared, ["high", "low"]).where(~F.col(id_col).eqNullSafe(F.col("keeper")))
+              .where(F.col("documents") >= min_documents)
+              .select("high", "low", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))).alias("split")))
+    split = F.pmod(F.xxhash64(id_col, "text_key"), F.lit(SPLITS)).cast("int")
+    dropped = (keys.withColumn("split", split).join(shared, ["high", "low", "split"]).where(~F.col(id_col).eqNullSafe(F.col("keeper")))
                .groupBy(F.col(id_col).alias("at_id"), F.col("text_key").alias("at_key"))
                .agg(F.collect_set("position").alias("at_lines")))
     joined = docs.join(dropped, docs[id_col].eqNullSafe(dropped["at_id"])
