@@ -42,7 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"), "text_key", "copies")
     joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]) & docs["source"].eqNullSafe(taken["taken_source"])
                        & (F.xxhash64(docs["text"]) == taken["text_key"]))
-    return joined.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("col")
+    copy = "_".join([*docs.columns, "copy"])  # no column of the documents has this name
+    return joined.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias(copy)).drop(copy)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
