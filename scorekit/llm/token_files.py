@@ -11,6 +11,9 @@ them, and a lost task's files are never seen.
 from __future__ import annotations
 
 import functools
+import itertools
+import operator
+import os
 import unicodedata
 from collections.abc import Iterator
 
@@ -26,7 +29,6 @@ from scorekit.llm.common import slices
 
 BLOCK_TOKENS = 2_000_000
 TEXT_BYTES = 1_000_000
-PAIR_SLOTS = 1 << 18
 #: A rule takes as much room as three ids, so it pays from four uses on.
 MIN_PAIRS = 4
 CACHED_WORDS = 1_000_000
@@ -61,7 +63,7 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         known = self.known
-        plain, other, marked = [], [], []
+        plain, marked = [], []
         for word in words:
             stem = word if word.isalpha() else word.rstrip(b".,!?")
             if len(stem) < len(word) and stem[-1:].isalnum():  # the marks are a piece of their own
@@ -69,22 +71,20 @@ class WordEncoder:
             else:
                 plain.append(word)
         plain = list({*plain, *(part for _, *parts in marked for part in parts if part not in known)})
-        texts = [word.decode("utf-8", "replace") for word in plain]
-        other = [i for i, text in enumerate(texts) if not text.isalpha()]
-        letters = [i for i, text in enumerate(texts) if text.isalpha()]
-        if letters:
-            joined = " ".join([texts[i] for i in letters])
+        texts = b" ".join(plain).decode("utf-8", "replace").split(" ") if plain else []
+        is_letters = list(map(str.isalpha, texts))
+        other = list(itertools.compress(range(len(texts)), map(operator.not_, is_letters)))
+        if len(other) < len(texts):
+            joined = " ".join(itertools.compress(texts, is_letters))
             is_clean = joined == joined.lower() and unicodedata.is_normalized("NFC", joined)
-            words = joined.split(" ")
-            parts = [" ".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+            letters = joined.split(" ")
+            parts = [" ".join(letters[i:i + WORDS_AT_ONCE]) for i in range(0, len(letters), WORDS_AT_ONCE)]
             ids = np.concatenate(self._encode(parts, self.letters if is_clean else None))
             last = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(last) == len(letters):
-                ids = ids.tobytes()
-                for i, start, end in zip(letters, [0, *last], last):
-                    known[plain[i]] = ids[start:end]
+                known.update(zip(itertools.compress(plain, is_letters), map(ids.tobytes().__getitem__, map(slice, [0, *last], last))))
             else:  # lower-casing or composing split a word
-                other += letters
+                other = range(len(texts))
         for i, ids in zip(other, self._encode([texts[i] for i in other]), strict=True):
             known[plain[i]] = ids.tobytes()
         for word, stem, marks in marked:
@@ -106,76 +106,84 @@ class WordEncoder:
 
 @functools.cache
 def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder for all tasks of a Python worker."""
+    """One encoder for all tasks of a Python worker; Spark already keeps the cores busy, so it starts no threads."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer_file)
 
 
+def _sorted_pairs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays of unsigned 64-bit integers, ordered by key and then by value."""
+    bits = np.uint64(int(values.max(initial=0)).bit_length())
+    if int(keys.max(initial=0)).bit_length() + int(bits) > 64:
+        order = np.lexsort((values, keys))
+        return keys[order], values[order]
+    both = np.sort(keys << bits | values)
+    return both >> bits, both & ((np.uint64(1) << bits) - np.uint64(1))
+
+
 def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: (rules, symbols, ends).
 
     Rule ``i`` is a pair of symbols and has symbol ``first_rule + i``.  All pairs
-    that are frequent in one pass are replaced together.  That makes new pairs
-    only beside the new symbols, so the next passes count there alone; when these
-    give no more, all pairs are counted again with a lower bound on how frequent
-    they must be.  The last count finds no pair that pays for its rule.  No pair
-    crosses the end of a document.
+    that are frequent in one pass are replaced together.  The next pass counts
+    only where a frequent pair can stand: at those left over and beside the new
+    symbols.  When no pair is left, all are counted again with a lower bound on
+    how frequent they must be, until a pass finds none that pays for its rule.  No pair crosses
+    the end of a document.
     """
     rules = [np.empty((0, 2), np.uint32)]
     n_rules, tokens, ends = 0, tokens.astype(np.uint32), ends.copy()
-    least, newest = max(MIN_PAIRS, len(tokens) // 20_000), None
+    least = max(MIN_PAIRS, len(tokens) // 20_000)
+    is_open = np.ones(len(tokens), bool)
     while len(tokens) > 1:
-        left, right = tokens[:-1], tokens[1:]
-        if newest is None:
-            slot = ((left * np.uint32(2654435761) ^ right * np.uint32(2246822519)) >> np.uint32(14)).astype(np.int32)
-            # Pairs that share a slot are told apart below; a slot with few can't hold a frequent one.
-            is_candidate = (np.bincount(slot, minlength=PAIR_SLOTS) >= least)[slot]
-        else:
-            is_new = tokens >= newest
-            is_candidate = is_new[:-1] | is_new[1:]
-        is_candidate[ends[(ends > 0) & (ends < len(tokens))] - 1] = False
-        at = np.flatnonzero(is_candidate)
-        pairs, which, counts = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True, return_counts=True)
-        is_frequent = (counts >= least)[which]
-        at, which = at[is_frequent], which[is_frequent]
-        if len(at):  # of pairs that overlap, every second one from the left
-            starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-            run = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
-            at, which = at[run % 2 == 0], which[run % 2 == 0]
-        used = np.bincount(which, minlength=len(pairs))
-        pays = used >= MIN_PAIRS
+        is_open[ends[ends > 0] - 1] = False
+        is_open[-1] = False
+        at = np.flatnonzero(is_open)
+        n_symbols = np.uint64(first_rule + n_rules)
+        pairs, places = _sorted_pairs(tokens[at] * n_symbols + tokens[at + 1], at.astype(np.uint64))
+        starts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+        counts = np.diff(starts, append=len(pairs))
+        is_frequent = counts >= least
+        pairs = pairs[starts[is_frequent]]
+        which = np.repeat(np.arange(len(pairs), dtype=np.uint64), counts[is_frequent])
+        at, which = (x.astype(np.int64) for x in _sorted_pairs(places[np.repeat(is_frequent, counts)], which))
+        is_open[:] = False
+        is_open[at] = True
+        # Of pairs that overlap, every second one from the left is replaced.
+        starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+        is_free = (np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) % 2 == 0
+        at, which = at[is_free], which[is_free]
+        pays = np.bincount(which, minlength=len(pairs)) >= MIN_PAIRS
         at, which = at[pays[which]], which[pays[which]]
         if not len(at):
-            if newest is None and least == MIN_PAIRS:
+            if least == MIN_PAIRS:
                 break
-            newest, least = None, max(MIN_PAIRS, least // 3)
+            least = least // 3 if least >= 6 * MIN_PAIRS else MIN_PAIRS
+            is_open[:] = True
             continue
-        newest = first_rule + n_rules
-        chosen = pairs[pays]
-        symbol = (newest + np.cumsum(pays) - 1).astype(np.uint32)
-        rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
-        n_rules += len(chosen)
-        ends -= np.searchsorted(at + 1, ends)
+        rules.append(np.stack(np.divmod(pairs[pays], n_symbols), axis=1).astype(np.uint32))
         tokens = tokens.copy()
-        tokens[at] = symbol[which]
-        tokens = np.delete(tokens, at + 1)
+        tokens[at] = (first_rule + n_rules + np.cumsum(pays) - 1)[which]
+        n_rules += len(rules[-1])
+        is_open[at] = True
+        is_open[np.maximum(at - 1, 0)] = True
+        is_kept = np.ones(len(tokens), bool)
+        is_kept[at + 1] = False
+        tokens, is_open = tokens[is_kept], is_open[is_kept]
+        ends -= np.searchsorted(at + 1, ends)
     return np.concatenate(rules), tokens, ends
 
 
 def expansions(rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """(flat, starts): the ids that each rule stands for, one after the other."""
-    starts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-    flat = np.empty(starts[-1], np.uint32)
-    for rule, pair in enumerate(rules.tolist()):
-        at = starts[rule]
-        for symbol in pair:
-            if symbol < first_rule:
-                flat[at] = symbol
-                at += 1
-            else:
-                known = symbol - first_rule
-                flat[at:at + lengths[known]] = flat[starts[known]:starts[known + 1]]
-                at += lengths[known]
-    return flat, starts[:-1]
+    flat = rules.reshape(-1)
+    while (is_rule := flat >= first_rule).any():
+        size = is_rule + 1
+        first = (np.cumsum(size) - size)[is_rule]
+        pairs = rules[flat[is_rule] - np.uint32(first_rule)]
+        flat = np.repeat(flat, size)
+        flat[first], flat[first + 1] = pairs[:, 0], pairs[:, 1]
+    return flat, np.cumsum(lengths, dtype=np.int64) - lengths
 
 
 def expand(symbols: np.ndarray, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
