@@ -30,10 +30,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id, without an id only if none has one.
+
+    Rows count by id and text, so other texts under the id of a copy stay.
+    """
+    key = "_".join([*docs.columns, "key"])  # no column of the documents has this name
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key")))
+    groups = simhash.near_duplicates(keyed, id_col=key, shingle_words=3, max_bits=3)
+    times = f"{key}_times"
+    kept = keyed.join(groups.where(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count("*").alias(times)), key)
+    repeated = kept.where(F.col(times) > 1).dropDuplicates([key])
+    return kept.where(F.col(times) == 1).unionByName(repeated).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +50,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]) & docs["source"].eqNullSafe(taken["taken_source"])
                        & (F.xxhash64(docs["text"]) == taken["text_key"]))
     copy = "_".join([*docs.columns, "copy"])  # no column of the documents has this name
-    return joined.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias(copy)).drop(copy)
+    return joined.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1).cast("long"), taken["copies"])).alias(copy)).drop(copy)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
