@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from scorekit.llm.common import draw, stored
 
 LABELLED_PER_CLASS = 4000
+#: Words that each dictionary holds at most, the most telling or most common first.
 COMMON_WORDS = 2500
 REMEMBERED_WORDS = 1_200_000
 #: Stands around each window and in both dictionaries, so that short windows compress at all.
@@ -115,7 +116,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     At most ``labelled_per_class`` documents of each class are used, chosen by
     a hash of their id.  Words count as toxic when at least one in a hundred
     toxic documents (and four) has them, ten times more often than ordinary
-    ones.  Rows without a label are left out; without toxic examples nothing
+    ones.  Each dictionary holds its first ``COMMON_WORDS`` words; texts are
+    scored whole either way.  Rows without a label are left out; without toxic examples nothing
     scores as toxic.
     """
     chosen = [labels.where(F.col(label_col) == kind).orderBy(draw(F.col(id_col)), id_col).limit(labelled_per_class)
