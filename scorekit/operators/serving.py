@@ -11,9 +11,10 @@ is needed, so plain Parquet serves as storage.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.functions.parsing import null_token, parse_iso_date, parse_whole_number
@@ -208,6 +209,49 @@ def pending_changes(summary: DataFrame, source: DataFrame, keys: Sequence[str] =
             .select(*columns, "change"))
 
 
+def merge_by_run(summary: DataFrame, lines: DataFrame, earlier: DataFrame | None = None, keys: Sequence[str] = SCORECARD_KEYS,
+                 order: Sequence[str] = LINE_ORDER, compare: Sequence[str] = SCORECARD_MEASURES,
+                 columns: Sequence[str] = SCORECARD_COLUMNS) -> DataFrame:
+    """What each run merges into the summary, for many runs at once: one row per ``run`` and key that it has lines of.
+
+    ``lines`` have the number of their ``run``.  A row holds the key as the run leaves
+    it, with its ``change``: insert, update or NULL.  Of all lines up to a run the
+    newest one counts, those ``earlier`` merged included.  Keys match by ``=``, so a
+    key with a NULL is inserted by every run.
+    """
+    others = [c for c in columns if c not in keys and c not in compare]
+    steps = newest_per_key(lines.select("run", *columns, *order), ["run", *keys], order)
+    if earlier is not None:
+        held = newest_per_key(earlier.join(lines.select(*keys), list(keys), "left_semi"), keys, order)
+        steps = steps.unionByName(held.select(F.lit(None).cast("bigint").alias("run"), *columns, *order))
+    by_run = Window.partitionBy(*keys).orderBy("run")
+    so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_named = functools.reduce(Column.__and__, (F.col(c).isNotNull() for c in keys))
+    line = F.struct(*order, *compare)
+    steps = steps.select("run", *keys, F.when(is_named, F.max(line).over(so_far)).otherwise(line).alias("_now"),
+                         *(F.when(is_named, F.first(c).over(so_far)).otherwise(F.col(c)).alias(c) for c in others))
+    steps = steps.withColumn("_before", F.when(is_named, F.lag("_now").over(by_run))).where("run IS NOT NULL")
+    held = summary.select(*keys, F.struct(*others, *compare).alias("_held"))
+    is_first = F.col("_before").isNull()
+
+    def differs(state: str) -> Column:
+        return functools.reduce(Column.__or__, (~F.col(f"_now.{c}").eqNullSafe(F.col(f"{state}.{c}")) for c in compare))
+
+    change = (F.when(is_first & F.col("_held").isNull(), F.lit("insert"))
+              .when(F.when(is_first, differs("_held")).otherwise(differs("_before")), F.lit("update")))
+    value = {c: F.col(c) for c in keys} | {c: F.col(f"_now.{c}") for c in compare}
+    value |= {c: F.when(F.col("_held").isNotNull(), F.col(f"_held.{c}")).otherwise(F.col(c)) for c in others}
+    return steps.join(held, list(keys), "left").select("run", *(value[c].alias(c) for c in columns), change.alias("change"))
+
+
+def after_runs(summary: DataFrame, steps: DataFrame, keys: Sequence[str] = SCORECARD_KEYS) -> DataFrame:
+    """The summary after the runs whose ``steps`` :func:`merge_by_run` gave."""
+    is_named = functools.reduce(Column.__and__, (F.col(c).isNotNull() for c in keys))
+    changes = steps.where("change IS NOT NULL")
+    last = keep_newest(changes.where(is_named), keys, [F.col("run").desc()])
+    return upsert(summary, last.unionByName(changes.where(~is_named)), keys)
+
+
 def table_changes(current: DataFrame, previous: DataFrame, keys: Sequence[str] = SCORECARD_KEYS,
                   compare: Sequence[str] = SCORECARD_MEASURES) -> DataFrame:
     """Rows changed between two snapshots of a keyed table.

@@ -105,34 +105,36 @@ def refresh_summary(spark: SparkSession, staged_root: str, initial_summary: Data
     landing.load_serving_once(spark, staged_root, serving, EXPORTS_SCHEMA, glob=glob)
     refresh.open_summary(spark, out_dir, initial_summary)
     # A run has the number of the first batch that it leaves to the next run.
-    start, newest = refresh.last_run(spark, out_dir), latest_version(spark, serving)
+    start, newest = refresh.next_batch(spark, out_dir), latest_version(spark, serving)
     if newest is not None and newest >= start:
-        refresh.merge_run(spark, out_dir, newest + 1, landing.landed(spark, serving, since=start), landing.landed(spark, serving),
-                          F.current_timestamp())
+        refresh.merge_runs(spark, out_dir, landing.landed(spark, serving, since=start).withColumn("run", F.lit(newest + 1).cast("bigint")),
+                           landing.landed(spark, serving, before=start), F.current_timestamp(), newest + 1)
     return refresh.current_summary(spark, out_dir)
 
 
 def refresh_hourly(spark: SparkSession, staged_root: str, initial_summary: DataFrame, out_dir: str, glob: str = EXPORTS_FILE) -> DataFrame:
-    """Make up for all hourly refreshes that are due, one after the other; return the log of all runs.
+    """Make up for all hourly refreshes that are due, in one go; return the log of all runs.
 
     A staged line belongs to the first full hour after it was staged or, when that
-    hour's run is over, to the next run.  Loaded lines are filed by that hour, so a
-    run reads only its own.  Runs are numbered by hour; hours without lines are skipped.
+    hour's run is over, to the next run.  Only batches loaded since the last run are
+    read.  Runs are numbered by hour; hours without lines are skipped.
     """
-    serving, last = os.path.join(out_dir, "serving"), refresh.last_run(spark, out_dir)
-    hour = F.ceil(F.unix_micros("file_modified_at") / F.lit(3_600_000_000))
-    landing.load_serving_once(spark, staged_root, serving, EXPORTS_SCHEMA, glob=glob, due=F.greatest(hour, F.lit(last + 1)))
+    serving = os.path.join(out_dir, "serving")
+    landing.load_serving_once(spark, staged_root, serving, EXPORTS_SCHEMA, glob=glob)
     refresh.open_summary(spark, out_dir, initial_summary)
-    loaded = landing.landed(spark, serving)
-    for due in sorted(row["due"] for row in loaded.where(F.col("due") > last).select("due").distinct().collect()):
-        refresh.merge_run(spark, out_dir, due, loaded.where(F.col("due") == due), loaded, F.timestamp_seconds(F.lit(due * 3600)))
+    start, newest, last = refresh.next_batch(spark, out_dir), latest_version(spark, serving), refresh.last_run(spark, out_dir)
+    if newest is not None and newest >= start:
+        hour = F.ceil(F.unix_micros("file_modified_at") / F.lit(3_600_000_000))
+        new = landing.landed(spark, serving, since=start).withColumn("run", F.greatest(hour, F.lit(last + 1)))
+        refresh.merge_runs(spark, out_dir, new, landing.landed(spark, serving, before=start), F.timestamp_seconds(F.col("run") * 3600),
+                           newest + 1)
     return refresh.run_log(spark, out_dir)
 
 
 def scheduled_summary_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """What each hourly refresh of the served summary took in and changed."""
     out_dir = out_dir or job_dir(spark, "scheduled_summary_refresh", root)
-    return refresh_hourly(spark, root, read_raw(spark, root, "scorecard_summary"), out_dir).drop("newest_staged")
+    return refresh_hourly(spark, root, read_raw(spark, root, "scorecard_summary"), out_dir).drop("newest_staged", "next_batch")
 
 
 def summary_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from frames import assert_matches_sql
 from scorekit.plans import serving as jobs
 from scorekit.plans import serving_sql
 from scorekit.schemas import SERVING_SCHEMA
-from scorekit.sources.tables import latest_version
+from scorekit.sources.tables import committed_versions, latest_version
 from scorekit.streaming import landing, refresh
 
 COLUMNS = [c.split()[0] for c in jobs.EXPORTS_SCHEMA.split(", ")]
@@ -58,6 +58,21 @@ def test_hourly_runs_take_each_line_once(spark, scratch_dir):
     assert latest_version(spark, os.path.join(out, "summary")) == version
 
 
+def test_due_runs_are_made_up_for_together(spark, scratch_dir):
+    staged, out = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "out")
+    for hour, lines in {3: [("S1", 1, "VR")], 5: [("S1", 2, "AB"), ("S0", 8, "AB")], 6: [("S1", 2, "AB")], 9: [("S2", 5, "AB"), ("S1", 1, "AB")]}.items():
+        stage(staged, f"f{hour}", hour, lines)
+    assert run(spark, scratch_dir) == [(4, 1, 1, 1, 0, 0), (6, 1, 2, 0, 2, 0), (7, 1, 1, 0, 0, 1), (10, 1, 2, 1, 1, 0)]
+    last = refresh.last_run(spark, out)
+    assert committed_versions(spark, os.path.join(out, "runs")) == [last]
+    # The summary is whole as each of the runs left it.
+    left = {back: {r["seller_id"]: (r["orders"], r["seller_state"]) for r in refresh.summary_after(spark, out, last - back).collect()}
+            for back in (7, 6, 4, 3, 0)}
+    assert left == {7: {"S0": (7, "VR")}, 6: {"S0": (7, "VR"), "S1": (1, "VR")}, 4: {"S0": (8, "VR"), "S1": (2, "VR")},
+                    3: {"S0": (8, "VR"), "S1": (2, "VR")}, 0: {"S0": (8, "VR"), "S1": (1, "VR"), "S2": (5, "AB")}}
+    assert orders(spark, scratch_dir) == left[0]
+
+
 def test_a_run_stopped_before_its_log_is_done_again(spark, scratch_dir):
     staged, out = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "out")
     stage(staged, "a", 8, [("S1", 1, "VR")])
