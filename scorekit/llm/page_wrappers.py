@@ -16,6 +16,7 @@ import functools
 import hashlib
 import html
 import json
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Set
@@ -31,9 +32,6 @@ from scorekit.llm.common import stored
 TEXT = "#"
 #: Shapes that are merged in one group, about.
 GROUP = 64
-#: Parts are aligned in full up to this many pairs of them; beyond that each part looks this far ahead.
-MOST_COMPARED = 1_000_000
-NEAR = 50
 #: Elements nested deeper aren't part of wrappers; pages are read at any depth.
 WRAPPER_DEPTH = 120
 
@@ -155,25 +153,44 @@ def wrapper_of(node: list | str, depth: int = 1) -> list:
 
 
 def _matches(one: list[str], other: list[str]) -> Iterator[tuple[int, int]]:
-    """Places of a common subsequence: the longest one, or for very long sequences one of near neighbours."""
-    if len(one) * len(other) > MOST_COMPARED:
-        following = 0
-        for i, label in enumerate(one):
-            j = next((j for j in range(following, min(following + NEAR, len(other))) if other[j] == label), None)
-            if j is not None:
-                yield i, j
-                following = j + 1
-        return
-    longest = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+    """Places of a longest common subsequence.
+
+    How much the rest of ``one`` has in common with each rest of ``other`` is kept
+    as the bits of a number: a zero wherever one more label of ``other`` adds one.  A
+    number takes a few operations however long ``other`` is.  Only some are
+    kept and those between them worked out again, so long sequences take little memory.
+    """
+    places: dict[str, int] = {}
+    for j, label in enumerate(reversed(other)):
+        places[label] = places.get(label, 0) | 1 << j
+    everything = (1 << len(other)) - 1
+
+    def before(rest: int, label: str) -> int:
+        common = rest & places.get(label, 0)
+        return (rest + common | rest - common) & everything
+
+    step = math.isqrt(len(one)) + 1
+    kept, rest = {len(one): everything}, everything
     for i in reversed(range(len(one))):
-        for j in reversed(range(len(other))):
-            longest[i][j] = 1 + longest[i + 1][j + 1] if one[i] == other[j] else max(longest[i + 1][j], longest[i][j + 1])
+        rest = before(rest, one[i])
+        if i % step == 0:
+            kept[i] = rest
     i = j = 0
+    rests: dict[int, int] = {}
     while i < len(one) and j < len(other):
+        if i not in rests or i + 1 not in rests:
+            end = min(i - i % step + step, len(one))
+            rests = {end: kept[end]}
+            for k in reversed(range(i, end)):
+                rests[k] = before(rests[k + 1], one[k])
         if one[i] == other[j]:
             yield i, j
             i, j = i + 1, j + 1
-        elif longest[i + 1][j] >= longest[i][j + 1]:
+            continue
+        # Without this label of ``one`` as much is in common as without that of ``other``, or more.
+        left = len(other) - j
+        ahead, behind = (rests[k] & (1 << size) - 1 for k, size in ((i + 1, left), (i, left - 1)))
+        if left - ahead.bit_count() >= left - 1 - behind.bit_count():
             i += 1
         else:
             j += 1

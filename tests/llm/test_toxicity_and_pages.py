@@ -116,3 +116,19 @@ def test_pages_of_very_many_blocks_and_none(spark):
     got = {r.page_id: r.text for r in main_text(table).collect()}
     assert got == dict.fromkeys(range(2), "\n\n".join(str(i // 2) for i in range(40_000)))
     assert main_text(table.limit(0)).count() == 0
+
+
+def test_sequences_of_any_length_are_aligned_in_full():
+    def longest(one, other):
+        table = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+        for i in reversed(range(len(one))):
+            for j in reversed(range(len(other))):
+                table[i][j] = 1 + table[i + 1][j + 1] if one[i] == other[j] else max(table[i + 1][j], table[i][j + 1])
+        return table[0][0]
+
+    draw = random.Random(5)
+    for size in (0, 1, 2, 7, 40, 1100):
+        one, other = ([draw.choice("abcdefgh") for _ in range(n)] for n in (size, size + size // 9))
+        found = list(page_wrappers._matches(one, other))
+        assert all(one[i] == other[j] for i, j in found)
+        assert found == sorted(found) and len({i for i, _ in found}) == len({j for _, j in found}) == len(found) == longest(one, other)
