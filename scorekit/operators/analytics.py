@@ -151,11 +151,17 @@ def multi_seller_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate
 
-def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per seller and month."""
+def approx_distinct_customers(orders: DataFrame, log2_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per seller and month.
+
+    A sketch grows with its group's customers, up to ``2 ** log2_size`` counters
+    (standard error below 1 %), so the many small groups take little memory.  Customers are
+    hashed first, as sketches ignore empty texts.
+    """
+    customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     return (orders.groupBy("seller_id", utc_month("order_purchase_ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(customer, F.lit(log2_size))).cast("double").alias("customers_estimate")))
 
 
 def approx_delivery_delay_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -153,6 +153,18 @@ def test_approximate_distinct_customers_within_five_percent(spark, sf001):
     assert joined and all(abs(r["customers_estimate"] - r["exact"]) <= 0.05 * r["exact"] for r in joined)
 
 
+def test_small_groups_of_customers_have_small_sketches(spark):
+    at = dt.datetime(2025, 1, 5, 12)
+    # Made-up customers; an empty text is one, NULL is none.
+    rows = [(f"S{i}", at, c) for i in range(50) for c in ["C1", "C2", "C2", "", None][:i % 6]] + [("none", at, None)]
+    got = analytics.approx_distinct_customers(spark.createDataFrame(rows, "seller_id string, order_purchase_ts timestamp, customer_id string"))
+    customers = {s: {c for t, _, c in rows if t == s and c is not None} for s, _, _ in rows}
+    assert {r["seller_id"]: round(r["customers_estimate"]) for r in got.collect()} == {s: len(c) for s, c in customers.items()}
+    # An aggregate with buffers of fixed size gives every group a full sketch.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
 def test_core_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
     plan = layers.gold_seller_month(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
