@@ -3,6 +3,7 @@ cross-check SQL on the shared tables."""
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 
@@ -210,3 +211,15 @@ def test_table_jobs_write_replace_and_log_their_rows(spark, sf0001, scratch_dir,
     assert written.columns == expected.columns
     same = [c for c in written.columns if c != "_ingested_at"]
     assert written.count() == expected.count() and written.select(same).exceptAll(expected.select(same)).isEmpty()
+
+
+def test_layer_tables_that_need_no_other_are_written_at_the_same_time(spark, sf0001, scratch_dir, monkeypatch):
+    together, write = threading.Barrier(4, timeout=60), layers.write_table
+
+    def write_when_all_are_there(df, root, name, **options):
+        if name.startswith("bronze_"):
+            together.wait()
+        return write(df, root, name, **options)
+
+    monkeypatch.setattr(layers, "write_table", write_when_all_are_there)
+    assert sum(row["rows"] for row in layers.land_bronze(spark, sf0001, scratch_dir).collect()) > 0
