@@ -22,22 +22,36 @@ KEYS = ("seller_id", "month")
 SUMS = {"orders": "_o", "late": "_l", "score": "_ss", "scores": "_sn", "revenue": "_r", "rest": "_x"}
 #: Number of values -> the contribution that it counts.
 COUNTS = {"late_values": "_l", "revenue_values": "_r", "rest_values": "_x"}
+#: First letter of an order's id where it stands for the order before and after an arrival.
+WAS, NOW = "-", "+"
 
 
-def group_totals(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Totals per order or line seller and month; ``items`` are typed lines, those of unknown sellers included."""
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in SUMS.items()]
-    return scorecard_contributions(orders, items, reviews).groupBy(*KEYS).agg(*sums, *(F.count(c).alias(n) for n, c in COUNTS.items()))
+def as_new(rows: DataFrame) -> DataFrame:
+    """Rows that arrived, marked as part of what their orders are now."""
+    return rows.withColumn("order_id", F.concat(F.lit(NOW), "order_id"))
 
 
-def fold_totals(held: DataFrame | None, before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Totals ``held`` so far, with the part ``before`` replaced by ``after``."""
-    parts = [part for part in (held, after) if part is not None]
-    if before is not None:
-        parts.append(before.select(*KEYS, *((-F.col(name)).alias(name) for name in [*SUMS, *COUNTS])))
-    both = parts[0]
-    for part in parts[1:]:
-        both = both.unionByName(part)
+def as_held(rows: DataFrame) -> DataFrame:
+    """Earlier rows of orders that got new ones, each twice: as part of what its order was and of what it is now."""
+    return rows.withColumn("order_id", F.explode(F.array(*(F.concat(F.lit(mark), "order_id") for mark in (WAS, NOW)))))
+
+
+def change_in_totals(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What to add to the totals per order or line seller and month.
+
+    Orders, typed lines (those of unknown sellers included) and reviews come from
+    rows marked by :func:`as_new` and :func:`as_held`, so an order's earlier and
+    present state are worked out side by side, in one pass.
+    """
+    was = F.col("order_id").startswith(WAS)
+    sums = [F.coalesce(F.sum(F.when(was, -F.col(c)).otherwise(F.col(c))), F.lit(0)).alias(name) for name, c in SUMS.items()]
+    counts = [(F.count_if(~was & F.col(c).isNotNull()) - F.count_if(was & F.col(c).isNotNull())).alias(name) for name, c in COUNTS.items()]
+    return scorecard_contributions(orders, items, reviews).groupBy(*KEYS).agg(*sums, *counts)
+
+
+def fold_totals(held: DataFrame | None, change: DataFrame) -> DataFrame:
+    """Totals ``held`` so far with a change added."""
+    both = change if held is None else held.unionByName(change)
     summed = both.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in [*SUMS, *COUNTS]))
     return summed.withColumn("revenue", F.col("revenue").cast(FACT_MONEY_TYPE))
 

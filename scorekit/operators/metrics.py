@@ -174,7 +174,7 @@ def scorecard_contributions(orders: DataFrame, items: DataFrame, reviews: DataFr
     order's seller and month - the count and lateness on the anchor row (or
     the lone row of an order without facts), review totals on the review
     fact - and every line fact also yields a *line* contribution: revenue to
-    the line's own seller in the order's month.  Columns: ``seller_id, month,
+    the line's own seller in the order's month.  Columns: ``order_id, seller_id, month,
     _o`` (orders), ``_l`` (late orders), ``_ss``/``_sn`` (review sum/count),
     ``_r``/``_x`` (revenue as exact decimals, and the rest), ``_n`` (lines with quantity and price) and
     ``_line`` (1 for line contributions).
@@ -196,7 +196,7 @@ def scorecard_contributions(orders: DataFrame, items: DataFrame, reviews: DataFr
         F.lit(None).cast("bigint").alias("_sn"), F.col("_rev").alias("_r"), F.col("_rest").alias("_x"),
         F.col("_lines").alias("_n"), F.lit(1).alias("_line"))
     both = F.when(F.col("_kind") == 1, F.array(as_order, as_line)).otherwise(F.array(as_order))
-    return joined.select(F.explode(both).alias("_c")).select("_c.*")
+    return joined.select("order_id", F.explode(both).alias("_c")).select("order_id", "_c.*")
 
 
 def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame,

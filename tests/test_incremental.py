@@ -82,3 +82,13 @@ def test_a_small_arrival_reads_only_its_orders_buckets(spark, scratch_dir):
     assert "bucket" in held._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("PushedFilters")[0]
     got = read_latest(spark, f"{scratch_dir}/gold").collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in full_gold(spark, [first, second]).collect()])
+
+
+def test_a_landing_period_is_read_without_the_others(spark):
+    raws = {"sellers": raw(spark, "sellers", [seller("S1")]),
+            "order_headers": raw(spark, "order_headers", [order("O1", landed=at(0)), order("O2", landed=at(400)), order("O2", landed=at(400))])}
+    first, last = incremental_jobs.split_by_landing(spark, raws, months=12)
+    assert [row["order_id"] for row in first["order_headers"].collect()] == ["O1"]
+    assert [row["order_id"] for row in last["order_headers"].collect()] == ["O2", "O2"] and last["sellers"].count() == 0
+    plan = last["order_headers"]._jdf.queryExecution().executedPlan().toString()
+    assert "_period" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
