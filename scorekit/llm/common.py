@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +48,21 @@ def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
             start, size = row + 1, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def joined_ids(split: pa.Array, known: dict, learn: Callable[[list], None]) -> Iterator[memoryview]:
+    """The ids of each text, given as a list of its words, one word's after the other.
+
+    ``known`` has the ids of words as bytes; ``learn`` adds those of the words that it lacks.
+    Each distinct word is looked up once.
+    """
+    words = split.flatten().dictionary_encode()
+    distinct = words.dictionary.to_pylist()
+    learn([word for word in distinct if word not in known])
+    ids = pa.array(map(known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
+    _, places, held = ids.buffers()
+    lengths = pc.list_value_length(split).fill_null(0).to_numpy(zero_copy_only=False)
+    stops = np.frombuffer(places, np.int64, len(ids) + 1)[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+    held = memoryview(held or b"")
+    for start, stop in zip(stops, stops[1:]):
+        yield held[start:stop]

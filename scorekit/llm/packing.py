@@ -21,17 +21,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from scorekit.llm.common import slices, stored
+from scorekit.llm.common import joined_ids, slices, stored
 
-TEXT_BYTES = 4_000_000
+TEXT_BYTES = 16_000_000
 CACHED_CHUNKS = 1_000_000
-WORDS_AT_ONCE = 2_000
+#: Short texts encode faster than one long one.
+WORDS_AT_ONCE = 100
 
 #: (how many sequences, [(length, how many pieces of it in each)])
 Pattern = tuple[int, list[tuple[int, int]]]
@@ -50,6 +52,8 @@ class ChunkEncoder:
 
     joined_blanks = re.compile(r"\s\s(?:\s|\Z)")
     plain_word = re.compile(r" ?\S+")
+    #: Marks after a letter or digit have ids of their own too, so words needn't be learnt with each mark.
+    marks_after_word = r"([\pL\pN])([!-/:-@\[-`{-~]+(?:\x00|$))"
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -62,7 +66,7 @@ class ChunkEncoder:
 
     def _learn(self, chunks: list[str]) -> None:
         """Encodes words as the lines of a few texts, which is faster than one by one, and anything else by itself."""
-        words = [chunk for chunk in chunks if self.plain_word.fullmatch(chunk) and not any(t in chunk for t in self.special)]
+        words = list(filter(self.plain_word.fullmatch, chunks))
         parts = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
         for part, ids in zip(parts, self._encode(["\n".join([*part, ""]) for part in parts]), strict=True):
             ends = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end)).tolist()
@@ -70,23 +74,21 @@ class ChunkEncoder:
         others = list(set(chunks).difference(words))
         self.known.update(zip(others, self._encode(others), strict=True))
 
-    def _chunks(self, text: str) -> list[str]:
-        if self.joined_blanks.search(text) or any(token in text for token in self.special):
-            return [text]
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    def _is_split(self, text: str) -> bool:
+        return not (self.joined_blanks.search(text) or any(token in text for token in self.special))
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null texts have none."""
         for low, high in slices(texts, TEXT_BYTES):
-            split = [self._chunks(text.as_py() or "") for text in texts[low:high]]
+            held = [text or "" for text in texts[low:high].to_pylist()]
+            is_split = list(map(self._is_split, held))
+            parted = pa.array([text.replace(" ", "\0 ").replace("\n", "\0\n\0") if split else None
+                               for text, split in zip(held, is_split)], pa.string())
+            chunks = pc.split_pattern(pc.replace_substring_regex(parted, self.marks_after_word, "\\1\0\\2"), "\0")
             if len(self.known) > CACHED_CHUNKS:
                 self.known.clear()
-            self._learn(list(set().union(*split).difference(self.known)))
-            for chunks in split:
-                yield b"".join(map(self.known.__getitem__, chunks))
-            for chunks in split:
-                if len(chunks) == 1:  # whole texts aren't worth remembering
-                    self.known.pop(chunks[0], None)
+            for text, split, ids in zip(held, is_split, joined_ids(chunks, self.known, self._learn)):
+                yield bytes(ids) if split else self._encode([text])[0]
 
 
 @functools.cache

@@ -96,6 +96,16 @@ def test_encoding_equals_the_tokenizer():
         assert np.frombuffer(ids, "<u4").tolist() == expected.ids, repr(text)
 
 
+def test_words_are_learnt_once_whatever_mark_follows():
+    encoder, learnt = ChunkEncoder(TOKENIZER), []
+    learn = encoder._learn
+    encoder._learn = lambda chunks: learnt.extend(chunks) or learn(chunks)
+    texts = ["the word, word. word!", "a word? word; word"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder(pa.array(texts))]
+    assert found == [encoder.tokenizer.encode(text).ids for text in texts]
+    assert [chunk for chunk in learnt if "word" in chunk] == [" word"]
+
+
 def test_every_token_has_one_place(spark):
     draw = random.Random(7)
     texts = [" ".join(draw.choice(["one", "two", "three"]) for _ in range(draw.choice([0, 3, 30, 99, 100, 101, 700]))) for _ in range(300)]
