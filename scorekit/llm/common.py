@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from scorekit.session import workspace_dir
 
@@ -58,11 +59,22 @@ def joined_ids(split: pa.Array, known: dict, learn: Callable[[list], None]) -> I
     """
     words = split.flatten().dictionary_encode()
     distinct = words.dictionary.to_pylist()
-    learn([word for word in distinct if word not in known])
-    ids = pa.array(map(known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
+    found = list(map(known.get, distinct))
+    new = [i for i, ids in enumerate(found) if ids is None]
+    learn([distinct[i] for i in new])
+    for i in new:
+        found[i] = known[distinct[i]]
+    ids = pa.array(found, pa.large_binary()).take(words.indices)
     _, places, held = ids.buffers()
     lengths = pc.list_value_length(split).fill_null(0).to_numpy(zero_copy_only=False)
     stops = np.frombuffer(places, np.int64, len(ids) + 1)[np.concatenate([[0], np.cumsum(lengths)])].tolist()
     held = memoryview(held or b"")
     for start, stop in zip(stops, stops[1:]):
         yield held[start:stop]
+
+
+def encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
+    """The ids of each text, a few texts at a time since what the tokenizer returns takes much room."""
+    for i in range(0, len(texts), 50):
+        for found in tokenizer.encode_batch_fast(texts[i:i + 50], add_special_tokens=False):
+            yield np.array(found.ids, "<u4")

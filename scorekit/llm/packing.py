@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from scorekit.llm.common import joined_ids, slices, stored
+from scorekit.llm.common import encoded, joined_ids, slices, stored
 
-TEXT_BYTES = 16_000_000
+TEXT_BYTES = 4_000_000
 CACHED_CHUNKS = 1_000_000
 #: Short texts encode faster than one long one.
 WORDS_AT_ONCE = 100
@@ -62,7 +62,7 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [ids.tobytes() for ids in encoded(self.tokenizer, texts)]
 
     def _learn(self, chunks: list[str]) -> None:
         """Encodes words as the lines of a few texts, which is faster than one by one, and anything else by itself."""

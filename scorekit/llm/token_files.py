@@ -19,21 +19,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from scorekit.llm.common import slices
+from scorekit.llm.common import encoded, joined_ids, slices
 
 BLOCK_TOKENS = 2_000_000
-TEXT_BYTES = 1_000_000
+TEXT_BYTES = 4_000_000
 #: A rule takes as much room as three ids, so it pays from four uses on.
 MIN_PAIRS = 4
 CACHED_WORDS = 1_000_000
 #: Short texts encode faster than one long one.
-WORDS_AT_ONCE = 2_000
+WORDS_AT_ONCE = 100
 
 
 class WordEncoder:
@@ -44,6 +45,10 @@ class WordEncoder:
     those of its words, one after the other.
     """
 
+    #: Marks after a letter or digit have ids of their own, so words needn't be learnt with each mark.  Clean-up can
+    #: turn other letters than small ones into a letter and an accent, which marks would join.
+    marks_after_word = r"([\p{Ll}\pN])([!-/:-@\[-`{-~]+(?:\s|$))"
+
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         # For words of lower-case letters only, which the file's own clean-up and splitting leave alone.
@@ -54,54 +59,38 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = ["<|", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values() if "<|" not in t.content)]
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[np.ndarray]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
-
-    def _learn(self, words: set[bytes]) -> None:
-        known = self.known
-        plain, marked = [], []
-        for word in words:
-            stem = word if word.isalpha() else word.rstrip(b".,!?")
-            if len(stem) < len(word) and stem[-1:].isalnum():  # the marks are a piece of their own
-                marked.append((word, stem, word[len(stem):]))
-            else:
-                plain.append(word)
-        plain = list({*plain, *(part for _, *parts in marked for part in parts if part not in known)})
-        texts = b" ".join(plain).decode("utf-8", "replace").split(" ") if plain else []
-        is_letters = list(map(str.isalpha, texts))
-        other = list(itertools.compress(range(len(texts)), map(operator.not_, is_letters)))
-        if len(other) < len(texts):
-            joined = " ".join(itertools.compress(texts, is_letters))
-            is_clean = joined == joined.lower() and unicodedata.is_normalized("NFC", joined)
-            letters = joined.split(" ")
+    def _learn(self, words: list[bytes]) -> None:
+        texts = b" ".join(words).decode("utf-8", "replace").split(" ") if words else []
+        is_letters = [text.isalpha() and (text.islower() if text.isascii() else
+                                          text == text.lower() and unicodedata.is_normalized("NFC", text)) for text in texts]
+        letters = list(itertools.compress(texts, is_letters))
+        if letters:
             parts = [" ".join(letters[i:i + WORDS_AT_ONCE]) for i in range(0, len(letters), WORDS_AT_ONCE)]
-            ids = np.concatenate(self._encode(parts, self.letters if is_clean else None))
+            ids = np.concatenate(list(encoded(self.letters, parts)))
             last = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            if len(last) == len(letters):
-                known.update(zip(itertools.compress(plain, is_letters), map(ids.tobytes().__getitem__, map(slice, [0, *last], last))))
-            else:  # lower-casing or composing split a word
-                other = range(len(texts))
-        for i, ids in zip(other, self._encode([texts[i] for i in other]), strict=True):
-            known[plain[i]] = ids.tobytes()
-        for word, stem, marks in marked:
-            known[word] = known[stem] + known[marks]
-
-    def _words(self, text: bytes) -> list[bytes]:
-        return (text if b"<|" in text or any(s in text for s in self.special) else text.lower()).split()
+            held = map(ids.tobytes().__getitem__, map(slice, [0, *last], last))
+            self.known.update(zip(itertools.compress(words, is_letters), held, strict=True))
+        other = list(itertools.compress(range(len(texts)), map(operator.not_, is_letters)))
+        for i, ids in zip(other, encoded(self.tokenizer, [texts[i] for i in other]), strict=True):
+            self.known[words[i]] = ids.tobytes()
+
+    def _words(self, texts: pa.Array) -> pa.Array:
+        """The words of each text, in lower case and without marks after them unless it may name a special token."""
+        texts = texts.cast(pa.binary()).view(pa.string())
+        is_special = functools.reduce(pc.or_, (pc.match_substring(texts, token) for token in self.special))
+        parted = pc.replace_substring_regex(pc.ascii_lower(texts), self.marks_after_word, r"\1 \2")
+        return pc.ascii_split_whitespace(pc.if_else(is_special, texts, parted)).cast(pa.list_(pa.binary()))
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; null texts have none."""
         for low, high in slices(texts, TEXT_BYTES):
-            split = [self._words(text.as_py() or b"") for text in texts[low:high]]
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            self._learn(set().union(*split).difference(self.known))
-            for words in split:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+            for ids in joined_ids(self._words(texts[low:high]), self.known, self._learn):
+                yield np.frombuffer(ids, np.uint32)
 
 
 @functools.cache
@@ -111,14 +100,16 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
     return WordEncoder(tokenizer_file)
 
 
-def _sorted_pairs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both arrays of unsigned 64-bit integers, ordered by key and then by value."""
-    bits = np.uint64(int(values.max(initial=0)).bit_length())
-    if int(keys.max(initial=0)).bit_length() + int(bits) > 64:
-        order = np.lexsort((values, keys))
-        return keys[order], values[order]
-    both = np.sort(keys << bits | values)
-    return both >> bits, both & ((np.uint64(1) << bits) - np.uint64(1))
+def _places_by_pair(pairs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays, ordered by pair and then by place."""
+    bits = int(at[-1]).bit_length()
+    if int(pairs.max()).bit_length() + bits > 63:
+        order = np.argsort(pairs, kind="stable")
+        return pairs[order], at[order]
+    pairs <<= bits
+    pairs |= at
+    pairs.sort()
+    return pairs >> bits, pairs & ((1 << bits) - 1)
 
 
 def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,51 +118,55 @@ def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.
     Rule ``i`` is a pair of symbols and has symbol ``first_rule + i``.  All pairs
     that are frequent in one pass are replaced together.  The next pass counts
     only where a frequent pair can stand: at those left over and beside the new
-    symbols.  When no pair is left, all are counted again with a lower bound on
-    how frequent they must be, until a pass finds none that pays for its rule.  No pair crosses
-    the end of a document.
+    symbols.  When few are left, all are counted again with a lower bound on how
+    frequent they must be; with the lowest bound, until a pass finds none that
+    pays for its rule.  No pair crosses the end of a document.
     """
     rules = [np.empty((0, 2), np.uint32)]
-    n_rules, tokens, ends = 0, tokens.astype(np.uint32), ends.copy()
-    least = max(MIN_PAIRS, len(tokens) // 20_000)
+    n_rules, tokens, ends = 0, tokens.astype(np.int64), ends.copy()
+    least = max(MIN_PAIRS, len(tokens) // 100_000)
     is_open = np.ones(len(tokens), bool)
     while len(tokens) > 1:
         is_open[ends[ends > 0] - 1] = False
         is_open[-1] = False
         at = np.flatnonzero(is_open)
-        n_symbols = np.uint64(first_rule + n_rules)
-        pairs, places = _sorted_pairs(tokens[at] * n_symbols + tokens[at + 1], at.astype(np.uint64))
-        starts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
-        counts = np.diff(starts, append=len(pairs))
-        is_frequent = counts >= least
-        pairs = pairs[starts[is_frequent]]
-        which = np.repeat(np.arange(len(pairs), dtype=np.uint64), counts[is_frequent])
-        at, which = (x.astype(np.int64) for x in _sorted_pairs(places[np.repeat(is_frequent, counts)], which))
         is_open[:] = False
-        is_open[at] = True
-        # Of pairs that overlap, every second one from the left is replaced.
-        starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        is_free = (np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) % 2 == 0
-        at, which = at[is_free], which[is_free]
-        pays = np.bincount(which, minlength=len(pairs)) >= MIN_PAIRS
-        at, which = at[pays[which]], which[pays[which]]
-        if not len(at):
-            if least == MIN_PAIRS:
-                break
+        n_symbols, n_new = first_rule + n_rules, 0
+        if len(at):
+            pairs, places = _places_by_pair(tokens[at] * n_symbols + tokens[at + 1], at)
+            starts = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+            counts = np.diff(starts, append=len(pairs))
+            is_frequent = counts >= least
+            pairs, counts = pairs[starts[is_frequent]], counts[is_frequent]
+            which = np.zeros(len(tokens), np.int32)
+            which[places[np.repeat(is_frequent, np.diff(starts, append=len(places)))]] = np.repeat(np.arange(1, len(pairs) + 1, dtype=np.int32), counts)
+            at = np.flatnonzero(which)
+            is_open[at] = True
+            # Of pairs that overlap, every second one from the left is replaced.
+            starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            is_free = (np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) & 1 == 0
+            at = at[is_free]
+            which = which[at] - 1
+            pays = np.bincount(which, minlength=len(pairs)) >= MIN_PAIRS
+            is_paid = pays[which]
+            at, which = at[is_paid], which[is_paid]
+            n_new = len(at)
+        if n_new:
+            rules.append(np.stack(np.divmod(pairs[pays], n_symbols), axis=1).astype(np.uint32))
+            tokens[at] = (n_symbols + np.cumsum(pays) - 1)[which]
+            n_rules += len(rules[-1])
+            is_open[at] = True
+            is_open[np.maximum(at - 1, 0)] = True
+            is_kept = np.ones(len(tokens), bool)
+            is_kept[at + 1] = False
+            tokens, is_open = tokens[is_kept], is_open[is_kept]
+            ends -= np.searchsorted(at + 1, ends)
+        elif least == MIN_PAIRS:
+            break
+        if least > MIN_PAIRS and n_new <= len(tokens) // 20:
             least = least // 3 if least >= 6 * MIN_PAIRS else MIN_PAIRS
             is_open[:] = True
-            continue
-        rules.append(np.stack(np.divmod(pairs[pays], n_symbols), axis=1).astype(np.uint32))
-        tokens = tokens.copy()
-        tokens[at] = (first_rule + n_rules + np.cumsum(pays) - 1)[which]
-        n_rules += len(rules[-1])
-        is_open[at] = True
-        is_open[np.maximum(at - 1, 0)] = True
-        is_kept = np.ones(len(tokens), bool)
-        is_kept[at + 1] = False
-        tokens, is_open = tokens[is_kept], is_open[is_kept]
-        ends -= np.searchsorted(at + 1, ends)
-    return np.concatenate(rules), tokens, ends
+    return np.concatenate(rules), tokens.astype(np.uint32), ends
 
 
 def expansions(rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
@@ -279,10 +274,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 first_rule = row["first_rule"].as_py()
                 rules, lengths, symbols = (np.frombuffer(row[c].as_buffer(), np.uint32) for c in ("rules", "rule_lengths", "symbols"))
                 flat, starts = expansions(rules.reshape(-1, 2), lengths, first_rule)
-                ends = row["ends"].values.to_numpy()
-                texts = [expand(symbols[a:b], flat, starts, lengths, first_rule).tobytes()
-                         for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
                 sizes = row["sizes"].values.to_numpy()
+                held, stops = memoryview(expand(symbols, flat, starts, lengths, first_rule)).cast("B"), (4 * np.cumsum(sizes)).tolist()
+                texts = [held[start:stop] for start, stop in zip([0, *stops], stops)]
                 fixed = [pa.array(np.full(len(texts), row[c].as_py(), np.int32)) for c in ("part", "block")]
                 yield pa.RecordBatch.from_arrays(
                     [*fixed, row["ids"].values, pa.array(np.cumsum(sizes) - sizes), pa.array(texts, pa.binary())],

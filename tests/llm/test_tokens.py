@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from llm.texts import ODD, documents, prose
 from tokenizers import Tokenizer
 
@@ -28,6 +29,16 @@ def test_token_files_round_trip(spark, scratch_dir, monkeypatch):
         at += len(ids)
 
 
+def test_words_are_learnt_once_whatever_mark_follows():
+    encoder, learnt = token_files.WordEncoder(WORDS), []
+    learn = encoder._learn
+    encoder._learn = lambda words: learnt.extend(words) or learn(words)
+    texts = ["the word, word. Word!", "a word? word; word", "I\u0307! \u0130! e\u0301, \u00e9,"]
+    found = [ids.tolist() for ids in encoder(pa.array(texts))]
+    assert found == [encoder.tokenizer.encode(text).ids for text in texts]
+    assert [word for word in learnt if b"word" in word] == [b"word"]
+
+
 def test_grammar_shortens_repetition_and_keeps_documents_apart():
     tokens = np.array([1, 2, 3] * 400 + [1, 2] * 300, np.uint32)
     rules, symbols, ends = token_files.compress(tokens, np.array([600, 1201, len(tokens)]), 10)
