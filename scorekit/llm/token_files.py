@@ -194,6 +194,16 @@ def expand(symbols: np.ndarray, flat: np.ndarray, starts: np.ndarray, lengths: n
     return out
 
 
+def by_document(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The ids of a block as one binary value per document.
+
+    They stay where they are: Arrow never lets go of memory that it has copied
+    from memory views, so a worker would keep every block it ever read.
+    """
+    places = pa.array(np.concatenate([[0], 4 * np.cumsum(sizes)])).cast(pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, places.buffers()[1], pa.py_buffer(tokens)])
+
+
 def _rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     lengths: list[int] = []
     for left, right in rules.tolist():
@@ -275,11 +285,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 rules, lengths, symbols = (np.frombuffer(row[c].as_buffer(), np.uint32) for c in ("rules", "rule_lengths", "symbols"))
                 flat, starts = expansions(rules.reshape(-1, 2), lengths, first_rule)
                 sizes = row["sizes"].values.to_numpy()
-                held, stops = memoryview(expand(symbols, flat, starts, lengths, first_rule)).cast("B"), (4 * np.cumsum(sizes)).tolist()
-                texts = [held[start:stop] for start, stop in zip([0, *stops], stops)]
-                fixed = [pa.array(np.full(len(texts), row[c].as_py(), np.int32)) for c in ("part", "block")]
+                tokens = by_document(expand(symbols, flat, starts, lengths, first_rule), sizes)
+                fixed = [pa.array(np.full(len(sizes), row[c].as_py(), np.int32)) for c in ("part", "block")]
                 yield pa.RecordBatch.from_arrays(
-                    [*fixed, row["ids"].values, pa.array(np.cumsum(sizes) - sizes), pa.array(texts, pa.binary())],
+                    [*fixed, row["ids"].values, pa.array(np.cumsum(sizes) - sizes), tokens],
                     ["part", "block", "id", "offset", "tokens"])
 
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("block", T.IntegerType()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,16 @@ def test_grammar_has_every_pair_that_pays():
     assert rules.tolist() == [[1, 2]] and len(symbols) == len(tokens) - 10
 
 
+def test_a_read_block_is_let_go_with_its_documents():
+    tokens = np.arange(10, dtype=np.uint32)
+    block, expected = weakref.ref(tokens), [tokens[:4].tobytes(), tokens[4:5].tobytes(), tokens[5:].tobytes()]
+    found = token_files.by_document(tokens, np.array([4, 1, 5]))
+    del tokens
+    assert found.to_pylist() == expected
+    del found
+    assert block() is None
+
+
 def test_odd_rows_and_empty_table(spark, scratch_dir):
     token_files.write_tokens(documents(spark, ODD), f"{scratch_dir}/odd", WORDS, end_id=2)
     assert token_files.read_tokens(spark, f"{scratch_dir}/odd").count() == len(ODD)
